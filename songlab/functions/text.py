@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songlab.functions.porter2 import stem
+from songlab.functions.stopwords import ENGLISH_STOP_WORDS
 
 # Whitespace as the corpus jobs define it: the Unicode White_Space characters
 # plus the information separators U+001C-U+001F, as a Java regex class body.
@@ -76,8 +77,8 @@ def text_tokens(c: Column | str) -> Column:
 
 
 def english_stop_words() -> list[str]:
-    """Spark's built-in English stop-word list (181 words)."""
-    return StopWordsRemover.loadDefaultStopWords("english")
+    """The English stop-word list of the classifier (Spark's default list, 181 words)."""
+    return list(ENGLISH_STOP_WORDS)
 
 
 def remove_stop_words(tokens: Column | str, words: list[str] | None = None) -> Column:
@@ -107,7 +108,7 @@ def _stem_cached(token: str) -> str:
     return hit
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_arrays(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for tokens in batches:
         yield tokens.map(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlab.functions.text import strip_header_line
 from songlab.operators import catalog
+from songlab.plans.sql_text import WS, candidates_cte, hits_cte, match_key
 from songlab.session import materialize, new_run_dir
 from songlab.sources import csv as csv_io
 from songlab.sources import pages as page_io
@@ -81,3 +82,73 @@ def assemble_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Run the collection job over the folder's tables into a fresh output folder."""
     out_dir = new_run_dir(spark, "collection")
     return run_collection(spark, _pages(spark, folder), _lyrics(spark, folder), out_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+
+FLATTEN_TRACK_PAGES_SQL = f"""WITH {hits_cte()}
+SELECT page_id, position, rank, query_genre, track_name, artist_name, release_date FROM hits"""
+
+MALFORMED_PAGES_SQL = """SELECT page_id, query_genre, page_offset,
+  CASE WHEN body IS NULL THEN 'null_body' WHEN NOT json_valid(body) THEN 'invalid_json' ELSE 'no_items' END AS reason
+FROM search_pages
+WHERE body IS NULL OR NOT json_valid(body) OR coalesce(json_type(body, '$.tracks.items'), '') <> 'ARRAY'"""
+
+SELECT_PAGE_RANKS_SQL = f"""WITH {hits_cte()}
+SELECT page_id, position, rank, query_genre FROM hits
+WHERE rank BETWEEN 0 AND 49 OR rank BETWEEN 80 AND 129 OR rank BETWEEN 200 AND 249"""
+
+ATTACH_LYRICS_SQL = f"""WITH {hits_cte()}, {candidates_cte()}
+SELECT h.page_id, h.position, c.lyrics_id FROM hits h
+JOIN candidates c ON {match_key('h.track_name')} = c.tk AND {match_key('h.artist_name')} = c.ak"""
+
+UNMATCHED_TRACKS_SQL = f"""WITH {hits_cte()}, {candidates_cte()}
+SELECT h.page_id, h.position, h.query_genre, h.track_name, h.artist_name FROM hits h
+WHERE NOT EXISTS (SELECT 1 FROM candidates c
+                  WHERE {match_key('h.track_name')} = c.tk AND {match_key('h.artist_name')} = c.ak)"""
+
+STRIP_LYRICS_HEADER_SQL = r"""SELECT lyrics_id, regexp_replace(lyrics, '^[^\n]*\n+', '') AS lyrics FROM lyrics_lookup"""
+
+COLLAPSE_WHITESPACE_SQL = (
+    "SELECT lyrics_id, regexp_replace(regexp_replace(lyrics, '^[^\\n]*\\n+', ''), "
+    f"'[{WS}]+', ' ', 'g') AS lyrics FROM lyrics_lookup"
+)
+
+CATALOG_MATCH_RATE_SQL = f"""WITH {hits_cte()}, {candidates_cte()},
+matched AS (
+  SELECT h.query_genre, count(*) AS hits, count(c.lyrics_id) AS matched FROM hits h
+  LEFT JOIN candidates c ON {match_key('h.track_name')} = c.tk AND {match_key('h.artist_name')} = c.ak
+  GROUP BY h.query_genre
+),
+pages AS (
+  SELECT query_genre, count(*) AS pages,
+         count(*) FILTER (WHERE body IS NULL OR NOT json_valid(body)
+                          OR coalesce(json_type(body, '$.tracks.items'), '') <> 'ARRAY') AS bad_pages
+  FROM search_pages GROUP BY query_genre
+)
+SELECT p.query_genre, p.pages, p.bad_pages, coalesce(m.hits, 0) AS hits, coalesce(m.matched, 0) AS matched,
+       CASE WHEN coalesce(m.hits, 0) > 0 THEN m.matched / m.hits END AS match_rate
+FROM pages p LEFT JOIN matched m USING (query_genre)"""
+
+ASSEMBLE_SONG_CATALOG_SQL = f"""WITH {hits_cte()},
+cand AS (
+  SELECT {match_key('title')} AS tk, {match_key('artist')} AS ak, lyrics_id, lyrics,
+         row_number() OVER (PARTITION BY {match_key('title')}, {match_key('artist')} ORDER BY lyrics_id) AS rn
+  FROM lyrics_lookup WHERE lyrics IS NOT NULL
+),
+songs AS (
+  SELECT h.query_genre AS genre, h.track_name, h.artist_name, h.release_date,
+         regexp_replace(regexp_replace(c.lyrics, '^[^\\n]*\\n+', ''), '[{WS}]+', ' ', 'g') AS lyrics,
+         h.rank, p.fetched_at, h.page_id, c.lyrics_id
+  FROM hits h JOIN search_pages p USING (page_id)
+  JOIN cand c ON c.rn = 1 AND {match_key('h.track_name')} = c.tk AND {match_key('h.artist_name')} = c.ak
+  WHERE h.artist_name IS NOT NULL
+    AND (h.rank BETWEEN 0 AND 49 OR h.rank BETWEEN 80 AND 129 OR h.rank BETWEEN 200 AND 249)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY genre, track_name, artist_name
+                               ORDER BY rank, fetched_at, page_id) AS k
+  FROM songs
+)
+SELECT genre, track_name, artist_name, release_date, lyrics, rank, page_id, lyrics_id FROM ranked WHERE k = 1"""

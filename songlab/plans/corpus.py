@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlab.functions import text
 from songlab.operators import corpus, profile
+from songlab.plans import sql_text as sql
 from songlab.session import materialize, new_run_dir
 from songlab.sources import csv as csv_io
 from songlab.sources.tables import read_table
@@ -170,3 +171,108 @@ def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def join_tokens(spark: SparkSession, folder: str) -> DataFrame:
     joined = text.join_terms(text.text_terms("lyrics"))
     return base_table(spark, folder).select("song_id", joined.alias("text"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+MERGE_SONG_CORPORA_SQL = f"WITH {sql.merged_corpus_cte()} SELECT * FROM merged"
+
+UNION_CORPORA_SQL = """WITH u AS (
+  SELECT song_id AS doc_id, 0 AS o, 'base' AS source, artist_name, track_name,
+         CAST(release_date AS VARCHAR) AS release_date, genre, lyrics FROM base_songs
+  UNION ALL
+  SELECT collected_id, 1, 'supplement', artist_name, track_name, release_date, genre, lyrics
+  FROM supplement_songs
+)
+SELECT doc_id, row_number() OVER (ORDER BY o, doc_id) AS ordinal, source, artist_name, track_name,
+       release_date, genre, lyrics FROM u"""
+
+DEDUP_SONGS_KEEP_FIRST_SQL = f"""WITH o AS ({UNION_CORPORA_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_name, artist_name ORDER BY ordinal) AS k FROM o)
+SELECT doc_id, source, track_name, artist_name, genre FROM r WHERE k = 1"""
+
+BASE_CORPUS_PROJECTION_SQL = """SELECT song_id, artist_name, track_name, release_date, genre, lyrics
+FROM base_songs WHERE release_date IS NOT NULL"""
+
+PARSE_RELEASE_DATES_SQL = (
+    f"SELECT collected_id, release_date, {sql.release_year('release_date')} AS release_year FROM supplement_songs"
+)
+
+INVALID_RELEASE_DATES_SQL = f"""SELECT collected_id, release_date, track_name, artist_name FROM supplement_songs
+WHERE {sql.release_year('release_date')} IS NULL"""
+
+REMAP_GENRES_SQL = """SELECT collected_id, CASE WHEN genre = 'retro' THEN 'country' ELSE genre END AS genre
+FROM supplement_songs"""
+
+SANITIZE_SONG_FIELDS_SQL = f"""SELECT song_id, {sql.sanitized('artist_name')} AS artist_name,
+  {sql.sanitized('track_name')} AS track_name, {sql.sanitized('lyrics')} AS lyrics FROM base_songs"""
+
+CORPUS_SHAPE_SQL = f"""WITH {sql.merged_corpus_cte()},
+c AS (SELECT count(*) FILTER (WHERE source = 'base') AS b, count(*) FILTER (WHERE source = 'supplement') AS s,
+             count(*) AS m FROM merged)
+SELECT 'base' AS table_name, b AS n_rows, 5 AS n_columns FROM c
+UNION ALL SELECT 'supplement', s, 5 FROM c
+UNION ALL SELECT 'merged', m, 5 FROM c
+UNION ALL SELECT 'training_input', m, 2 FROM c"""
+
+DISTINCT_GENRE_COUNT_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT count(*) AS n_genres FROM (SELECT DISTINCT genre FROM merged)"""
+
+GENRE_DISTRIBUTION_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT genre, count(*) AS n_rows FROM merged GROUP BY genre"""
+
+TOP_GENRES_SQL = f"""WITH {sql.merged_corpus_cte()},
+d AS (SELECT genre, count(*) AS n_rows FROM merged GROUP BY genre)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, genre ASC NULLS FIRST) AS INTEGER) AS position,
+       genre, n_rows
+FROM d ORDER BY n_rows DESC, genre ASC NULLS FIRST LIMIT 10"""
+
+RELEASE_DATE_PRECISION_PROFILE_SQL = f"""SELECT genre,
+  CASE WHEN release_date IS NULL THEN 'null'
+       WHEN {sql.release_year('release_date')} IS NULL THEN 'invalid'
+       WHEN length(release_date) = 10 THEN 'day'
+       WHEN length(release_date) = 7 THEN 'month'
+       ELSE 'year' END AS precision,
+  count(*) AS n_rows
+FROM supplement_songs GROUP BY ALL"""
+
+SONGS_PER_DECADE_BY_GENRE_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT CAST(floor(release_date / 10) * 10 AS BIGINT) AS decade, genre, count(*) AS n_songs
+FROM merged GROUP BY ALL"""
+
+GENRE_CONFLICTS_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT track_name, artist_name, count(*) AS n_rows, list_sort(list_distinct(list(genre))) AS genres
+FROM merged WHERE track_name IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY track_name, artist_name HAVING count(DISTINCT genre) >= 2"""
+
+ARTIST_GENRE_SPREAD_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT artist_name, count(*) AS n_songs, CAST(count(DISTINCT genre) AS INTEGER) AS n_genres,
+       list_sort(list_distinct(list(genre))) AS genres
+FROM merged WHERE artist_name IS NOT NULL GROUP BY artist_name HAVING count(DISTINCT genre) >= 2"""
+
+CORPUS_CSV_ROUND_TRIP_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT doc_id, source, nullif(artist_name, '') AS artist_name, nullif(track_name, '') AS track_name,
+       release_date, nullif(genre, '') AS genre, nullif(lyrics, '') AS lyrics FROM merged"""
+
+LOAD_TRAINING_INPUT_SQL = f"""WITH {sql.merged_corpus_cte()}
+SELECT doc_id, nullif(genre, '') AS genre, {sql.normalized("nullif(lyrics, '')")} AS lyrics FROM merged"""
+
+LYRICS_LENGTH_BY_GENRE_SQL = f"""WITH {sql.merged_corpus_cte()},
+n AS (SELECT genre, CASE WHEN lyrics IS NOT NULL THEN len({sql.tokens('lyrics')}) END AS n FROM merged)
+SELECT genre, count(*) AS n_docs, count(*) FILTER (WHERE n IS NULL) AS n_null,
+       CAST(sum(n) AS BIGINT) AS total_tokens, CAST(min(n) AS BIGINT) AS min_tokens,
+       CAST(max(n) AS BIGINT) AS max_tokens, avg(n) AS mean_tokens
+FROM n GROUP BY genre"""
+
+DUPLICATE_LYRICS_GROUPS_SQL = f"""WITH {sql.merged_corpus_cte()},
+k AS (SELECT doc_id, genre, {sql.normalized('lyrics')} AS t FROM merged)
+SELECT min(doc_id) AS first_doc_id, count(*) AS n_docs,
+       CAST(count(DISTINCT genre) AS INTEGER) AS n_genres,
+       list_sort(list_distinct(list(genre) FILTER (WHERE genre IS NOT NULL))) AS genres
+FROM k WHERE t IS NOT NULL AND t <> '' GROUP BY t HAVING count(*) >= 2"""
+
+NORMALIZE_LYRICS_SQL = f"SELECT song_id, {sql.normalized('lyrics')} AS lyrics FROM base_songs"
+
+TOKENIZE_LYRICS_SQL = f"SELECT song_id, {sql.tokens('lyrics')} AS tokens FROM base_songs"
+
+REMOVE_STOP_WORDS_SQL = f"SELECT song_id, {sql.kept_tokens('lyrics')} AS tokens FROM base_songs"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from songlab.functions.text import has_text
 from songlab.operators import scoring, tuning
+from songlab.plans.sql_text import WS
 from songlab.plans.training import fitted_model, train_rows
 from songlab.session import new_run_dir
 from songlab.sources.tables import read_table
@@ -83,3 +84,14 @@ def request_volume_by_client(spark: SparkSession, folder: str) -> DataFrame:
         F.min("first_submitted").alias("first_submitted"),
         F.max("last_submitted").alias("last_submitted"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+DROP_BLANK_REQUESTS_SQL = f"""SELECT request_id, client_id, submitted_at, received_at, lyrics FROM song_requests
+WHERE regexp_matches(lyrics, '[^{WS}]')"""
+
+REQUEST_VOLUME_BY_CLIENT_SQL = f"""SELECT client_id, count(*) AS deliveries, count(DISTINCT request_id) AS requests,
+  count(DISTINCT request_id) FILTER (WHERE lyrics IS NULL OR NOT regexp_matches(lyrics, '[^{WS}]')) AS blank,
+  min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM song_requests GROUP BY client_id"""

@@ -16,6 +16,7 @@ from songlab.operators.model import (
     naive_bayes_weights,
 )
 from songlab.operators.stages import vocabulary_table
+from songlab.plans import sql_text as sql
 from songlab.plans.corpus import base_table, merged_corpus
 from songlab.session import materialize, new_run_dir
 from songlab.sources import csv as csv_io
@@ -225,3 +226,46 @@ def original_corpus_model(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_text_classifier(train, **ORIGINAL_SETTINGS)
     model.write().overwrite().save(new_run_dir(spark, "original_model") + "/genre_model")
     return scoring.accuracy_by_genre(scoring.holdout_predictions(model, test))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+SPLIT_TRAIN_TEST_SQL = f"""WITH {sql.split_cte()}
+SELECT doc_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM labelled"""
+
+ASSIGN_FOLDS_SQL = f"""WITH {sql.split_cte()}
+SELECT doc_id, CAST(('0x' || substr(md5('fold:42:' || CAST(doc_id AS VARCHAR)), 1, 8))::BIGINT % 3 AS INTEGER) AS fold
+FROM train"""
+
+INDEX_GENRES_SQL = f"""WITH {sql.split_cte()}, g AS (SELECT genre, count(*) AS n_docs FROM train GROUP BY genre)
+SELECT genre, CAST(row_number() OVER (ORDER BY n_docs DESC, genre) - 1 AS INTEGER) AS label_index, n_docs FROM g"""
+
+SPLIT_LEAKAGE_SQL = f"""WITH {sql.split_cte()},
+tr AS (SELECT {sql.normalized('lyrics')} AS t, genre FROM train),
+te AS (SELECT doc_id, {sql.normalized('lyrics')} AS t, genre FROM test)
+SELECT te.doc_id, count(*) AS n_train_copies, bool_or(tr.genre = te.genre) AS same_genre
+FROM te JOIN tr ON te.t = tr.t WHERE te.t <> '' GROUP BY te.doc_id"""
+
+FIT_NAIVE_BAYES_SQL = f"""WITH {sql.split_cte()},
+toks AS (SELECT doc_id, genre, unnest({sql.kept_tokens('lyrics')}) AS term FROM train),
+stats AS (SELECT term, count(DISTINCT doc_id) AS df, count(*) AS cf FROM toks GROUP BY term),
+vocab AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY cf DESC, term) - 1 AS INTEGER) AS term_index
+  FROM stats WHERE df >= 5 QUALIFY row_number() OVER (ORDER BY cf DESC, term) <= 10000
+),
+g AS (SELECT genre, count(*) AS n_c FROM train GROUP BY genre),
+gi AS (
+  SELECT genre, n_c, CAST(row_number() OVER (ORDER BY n_c DESC, genre) - 1 AS INTEGER) AS label_index,
+         sum(n_c) OVER () AS n, count(*) OVER () AS k
+  FROM g
+),
+tc AS (SELECT genre, term, count(*) AS t FROM toks JOIN vocab USING (term) GROUP BY ALL),
+cells AS (
+  SELECT gi.genre, gi.label_index, gi.n_c, gi.n, gi.k, v.term, v.term_index, coalesce(tc.t, 0) AS t
+  FROM gi CROSS JOIN vocab v LEFT JOIN tc ON tc.genre = gi.genre AND tc.term = v.term
+),
+tot AS (SELECT genre, sum(t) AS s FROM cells GROUP BY genre)
+SELECT genre, label_index, term, term_index,
+       ln(n_c + 1.0::DOUBLE) - ln(n + k * 1.0::DOUBLE) AS log_prior,
+       ln(t + 1.0::DOUBLE) - ln(s + (SELECT count(*) FROM vocab) * 1.0::DOUBLE) AS log_likelihood
+FROM cells JOIN tot USING (genre)"""
