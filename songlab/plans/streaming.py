@@ -51,7 +51,7 @@ def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
         scored = rs.prediction_stream(model, _stream(spark, folder))
         marker_stream = rs.read_request_stream(spark, markers)
         counts = rs.hourly_prediction_counts(scored, marker_stream)
-        rs.run_to_sink(counts, f"{run}/sink", f"{run}/checkpoint")
+        rs.run_until_drained(counts, f"{run}/sink", f"{run}/checkpoint")
 
     start()
     rs.end_of_input_marker(spark, markers)

@@ -74,6 +74,25 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
+def run_until_drained(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> None:
+    """Process all available input, including the no-data batch that applies a
+    moved watermark, then stop the query. Used for windowed aggregations, whose
+    closed windows are only emitted by the batch after the watermark moves."""
+    query = (
+        stream.writeStream.format("parquet")
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime="0 seconds")
+        .start(sink)
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def prediction_stream(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return score_requests(model, requests)
 
@@ -91,7 +110,7 @@ def hourly_prediction_counts(scored: DataFrame, markers: DataFrame | None = None
 
     ``markers`` is an optional stream of end-of-input rows: their event time
     moves the watermark past every open window, so a bounded input ends with
-    all windows final. They are dropped after the watermark and never counted.
+    all windows final. They are never counted.
     """
     rows = scored.select("submitted_at", "predicted_genre", F.lit(False).alias("is_marker"))
     if markers is not None:
@@ -100,11 +119,14 @@ def hourly_prediction_counts(scored: DataFrame, markers: DataFrame | None = None
                 "submitted_at", F.lit(None).cast("string").alias("predicted_genre"), F.lit(True).alias("is_marker")
             )
         )
+    # Markers are excluded by the count, not by a filter: a filter would be
+    # pushed below the watermark and the markers would never move it. A
+    # marker's own window lies far in the future and never closes.
     counted = (
         rows.withWatermark("submitted_at", WINDOW_LATENESS)
-        .filter(~F.col("is_marker"))
         .groupBy(F.window("submitted_at", "1 hour"), "predicted_genre")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.count_if(~F.col("is_marker")).alias("n_rows"))
+        .filter(F.col("n_rows") > 0)
     )
     return counted.select(F.col("window.start").alias("window_start"), "predicted_genre", "n_rows")
 
