@@ -25,7 +25,7 @@ from songlab.operators.stages import (
     TermStemmer,
     TokenSplitter,
 )
-from songlab.session import materialize
+from songlab.session import materialize, spread
 
 # Settings of the model that serving loads: vocabulary 15,000, min DF 3, smoothing 1.5.
 SAVED_SETTINGS = {"vocab_size": 15000, "min_df": 3, "smoothing": 1.5}
@@ -66,7 +66,7 @@ def fit_text_classifier(
     Genres are indexed by falling frequency (ties by name); an unseen genre
     maps to index K when scoring. Rows with a null label or text are skipped.
     """
-    rows = train.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    rows = spread(train.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()))
     prep = PipelineModel(stages=text_stages(text_col, stemmed))
     terms = materialize(prep.transform(rows).select(label_col, TERMS_COL))
     indexer = StringIndexer(

@@ -91,9 +91,13 @@ def vocabulary_table(docs: DataFrame, terms_col: str, vocab_size: int, min_df: i
     come from one map-side-combined aggregation over two explodes; the ranking
     is a bounded top-k.
     """
+    # explode_outer keeps the optimizer from re-evaluating an upstream UDF for
+    # an inferred non-empty filter; callers pass materialized terms.
     both = docs.select(
-        F.explode(F.array_distinct(terms_col)).alias("term"), F.lit(True).alias("_doc")
-    ).unionByName(docs.select(F.explode(terms_col).alias("term"), F.lit(False).alias("_doc")))
+        F.explode_outer(F.array_distinct(terms_col)).alias("term"), F.lit(True).alias("_doc")
+    ).unionByName(
+        docs.select(F.explode_outer(terms_col).alias("term"), F.lit(False).alias("_doc"))
+    ).filter(F.col("term").isNotNull())
     stats = both.groupBy("term").agg(
         F.count_if("_doc").alias("doc_freq"), F.count_if(~F.col("_doc")).alias("total_count")
     )

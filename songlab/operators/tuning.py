@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlab.functions.text import text_terms
 from songlab.operators.model import fit_text_classifier, model_parts
-from songlab.session import materialize
+from songlab.session import materialize, spread
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -92,34 +93,51 @@ def _other_folds(k: int) -> F.Column:
     return F.filter(F.array(*[F.lit(i) for i in range(k)]), lambda h: h != F.col("fold"))
 
 
-def cross_validate_grid(train_terms: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Mean k-fold accuracy of every grid point, with the per-fold accuracies.
 
-    ``train_terms`` holds the training rows as (doc_id, genre, terms). Each
+    ``train`` holds the training rows (doc_id, genre, lyrics); they are
+    hash-partitioned by doc_id and stemmed once. Each
     fold's model is refit from the other folds' counts: genre index, vocabulary
     (min_df, size) and smoothing, exactly as fit_text_classifier would fit it.
     Held-out rows are scored by prior plus count-weighted log likelihoods;
     exact ties go to the lowest label index and an unseen genre counts wrong.
     """
-    spark = train_terms.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    docs = materialize(
-        assign_folds(train_terms, seed=seed).repartition(parts, "doc_id").select(
-            "doc_id", "fold", "genre", "terms"
-        )
+    spark = train.sparkSession
+    # Term counts per (doc, term), hash-partitioned by doc_id and kept for the whole search: every per-document aggregation below then
+    # runs inside its partition with no further shuffle. A null-term anchor row
+    # per document keeps documents without vocabulary terms (scored by priors).
+    # Cached rather than checkpointed because a checkpoint does not keep the
+    # partitioning; lost blocks are recomputed from the short lineage.
+    stemmed = spread(assign_folds(train, seed=seed)).select(
+        "doc_id", "fold", "genre", text_terms("lyrics").alias("terms")
     )
-    max_vs = max(grid.vocab_sizes)
-
-    # Occurrences per (doc, term), plus one null-term anchor row per document so
-    # that documents without vocabulary terms are still scored (by the priors).
     pairs = (
-        docs.select(
+        # After the UDF: Python evaluation does not report its input's partitioning.
+        stemmed.repartition(_shuffle_partitions(spark), "doc_id")
+        .select(
             "doc_id", "fold", "genre",
-            F.explode(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term"),
+            F.explode_outer(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term"),
         )
         .groupBy("doc_id", "fold", "genre", "term")
         .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        return materialize(_grid_accuracies(pairs, grid, k))
+    finally:
+        pairs.unpersist()
+
+
+def _shuffle_partitions(spark) -> int:
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
+def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int) -> DataFrame:
+    max_vs = max(grid.vocab_sizes)
 
     # Training-side counts of each held-out fold: the sums over the other folds.
     per_fold = (
@@ -135,7 +153,8 @@ def cross_validate_grid(train_terms: DataFrame, grid: Grid = Grid(), k: int = N_
 
     # Genre index per held-out fold (bounded by folds x genres).
     genre_rows = (
-        docs.groupBy("fold", "genre").agg(F.count(F.lit(1)).alias("n"))
+        pairs.filter(F.col("term").isNull())
+        .groupBy("fold", "genre").agg(F.count(F.lit(1)).alias("n"))
         .select(F.explode(_other_folds(k)).alias("held"), "genre", "n")
         .groupBy("held", "genre").agg(F.sum("n").alias("n_c"))
     )
@@ -287,8 +306,3 @@ def refit_best(train: DataFrame, cv: DataFrame) -> tuple[PipelineModel, dict]:
         "n_genres": len(parts.labels),
     }
     return model, summary
-
-
-def training_terms(train: DataFrame) -> DataFrame:
-    """(doc_id, genre, terms) of training rows, stemmed as the classifier does."""
-    return train.select("doc_id", "genre", text_terms("lyrics").alias("terms"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songlab.functions import text
 from songlab.operators import corpus, profile
 from songlab.plans import sql_text as sql
-from songlab.session import materialize, new_run_dir
+from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
 from songlab.sources.tables import read_table
 
@@ -165,12 +165,12 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return base_table(spark, folder).select("song_id", text.text_terms("lyrics").alias("terms"))
+    return spread(base_table(spark, folder)).select("song_id", text.text_terms("lyrics").alias("terms"))
 
 
 def join_tokens(spark: SparkSession, folder: str) -> DataFrame:
     joined = text.join_terms(text.text_terms("lyrics"))
-    return base_table(spark, folder).select("song_id", joined.alias("text"))
+    return spread(base_table(spark, folder)).select("song_id", joined.alias("text"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), for tests

@@ -18,7 +18,7 @@ from songlab.operators.model import (
 from songlab.operators.stages import vocabulary_table
 from songlab.plans import sql_text as sql
 from songlab.plans.corpus import base_table, merged_corpus
-from songlab.session import materialize, new_run_dir
+from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
 
 _MODELS: dict[tuple, PipelineModel] = {}
@@ -54,14 +54,15 @@ def index_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_terms(spark, folder, stemmed=True):
-    return train_rows(spark, folder).select(
+    return spread(train_rows(spark, folder)).select(
         "doc_id", "genre", text_terms("lyrics", stemmed=stemmed).alias("terms")
     )
 
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     s = DEFAULT_SETTINGS
-    return vocabulary_table(_train_terms(spark, folder), "terms", s["vocab_size"], s["min_df"])
+    terms = materialize(_train_terms(spark, folder))
+    return vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"])
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     terms = materialize(_train_terms(spark, folder))
     vocab = vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"]).select("term", "term_index")
     counts = (
-        terms.select("doc_id", F.explode("terms").alias("term"))
+        terms.select("doc_id", F.explode_outer("terms").alias("term"))
+        .filter(F.col("term").isNotNull())
         .groupBy("doc_id", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -89,12 +91,12 @@ def fit_text_classifier_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return tuning.cross_validate_grid(_train_terms(spark, folder))
+    return tuning.cross_validate_grid(train_rows(spark, folder))
 
 
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     train = train_rows(spark, folder)
-    cv = materialize(tuning.cross_validate_grid(_train_terms(spark, folder)))
+    cv = materialize(tuning.cross_validate_grid(train))
     model, summary = tuning.refit_best(train, cv)
     _MODELS[(spark.sparkContext.applicationId, folder, "refit")] = model
     return spark.createDataFrame(
@@ -198,8 +200,7 @@ def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFr
     """
     train, test = tuning.train_test(merged)
     train = materialize(train)
-    terms = train.select("doc_id", "genre", text_terms("lyrics").alias("terms"))
-    cv = materialize(tuning.cross_validate_grid(terms))
+    cv = materialize(tuning.cross_validate_grid(train))
     model, summary = tuning.refit_best(train, cv)
     print(f"best settings: {summary}")
     model.write().overwrite().save(f"{out_dir}/genre_model")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "songlab.output.dir"
@@ -51,4 +52,23 @@ def materialize(df: DataFrame) -> DataFrame:
     The physical partitioning of ``df`` is kept.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing checkpoint files re-runs the plan unless it is persisted, so the
+    # rows are held for the duration of the write and released right after.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores if it has fewer partitions than cores.
+
+    Used before the stemming UDF: a small input stored as one file would
+    otherwise be stemmed by a single task. Large inputs already have more
+    partitions than cores and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

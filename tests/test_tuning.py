@@ -33,8 +33,7 @@ def test_folds_cover_training_rows(train):
 
 
 def test_grid_equals_per_fold_pipeline_fits(spark, train):
-    terms = tuning.training_terms(train)
-    cv = {r.grid_index: r for r in tuning.cross_validate_grid(terms, GRID).collect()}
+    cv = {r.grid_index: r for r in tuning.cross_validate_grid(train, GRID).collect()}
     assert sorted(cv) == list(range(27))
     folded = tuning.assign_folds(train).cache()
     checked = [p for p in GRID.points() if p[0] in (0, 13, 26, 7, 19)]
