@@ -166,3 +166,25 @@ def catalog_match_rate(pages: DataFrame, lyrics: DataFrame) -> DataFrame:
         matched.alias("matched"),
         F.when(hits > 0, matched / hits).alias("match_rate"),
     )
+
+
+def lookup_key_collisions(lyrics: DataFrame) -> DataFrame:
+    """Lookup keys (trimmed, lowercased title and artist) held by two or more rows.
+
+    Shows how often the lookup is ambiguous: rows, rows with lyrics, distinct
+    lyrics texts among them, and the lyrics_id that matching picks. Distinct
+    texts are counted by SHA-256 digest so the shuffle carries digests, not texts.
+    """
+    keyed = lyrics.select(
+        match_key("title").alias("title_key"),
+        match_key("artist").alias("artist_key"),
+        "lyrics_id",
+        "lyrics",
+    )
+    grouped = keyed.groupBy("title_key", "artist_key").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("lyrics").alias("n_with_lyrics"),
+        F.count_distinct(F.sha2("lyrics", 256)).alias("n_distinct_lyrics"),
+        F.min(F.when(F.col("lyrics").isNotNull(), F.col("lyrics_id"))).alias("chosen_lyrics_id"),
+    )
+    return grouped.filter(F.col("n_rows") >= 2)

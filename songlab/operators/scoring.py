@@ -249,3 +249,31 @@ def genre_prior_drift(index_table: DataFrame, predictions: DataFrame) -> DataFra
         request_share.alias("request_share"),
         (request_share - F.col("train_share")).alias("diff"),
     )
+
+
+def confidence_calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Holdout reliability: rows, mean confidence and accuracy per confidence bin.
+
+    Bin b holds predicted_prob in [b/bins, (b+1)/bins); a probability of 1
+    falls in the last bin. A well-calibrated model has accuracy close to the
+    mean confidence in every bin.
+    """
+    b = F.least(F.floor(F.col("predicted_prob") * bins), F.lit(bins - 1)).cast("int")
+    hit = (F.col("label") == F.col("prediction")).cast("int")
+    return (
+        predictions.select(b.alias("bin"), "predicted_prob", hit.alias("hit"))
+        .groupBy("bin")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg("predicted_prob").alias("mean_confidence"),
+            F.avg("hit").alias("accuracy"),
+        )
+        .select(
+            "bin",
+            (F.col("bin") / bins).alias("low"),
+            ((F.col("bin") + 1) / bins).alias("high"),
+            "n_rows",
+            "mean_confidence",
+            "accuracy",
+        )
+    )

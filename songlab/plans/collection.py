@@ -64,6 +64,11 @@ def catalog_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_match_rate(_pages(spark, folder), _lyrics(spark, folder))
 
 
+def lookup_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ambiguous lookup keys: several lyrics rows for one trimmed, lowercased title and artist."""
+    return catalog.lookup_key_collisions(_lyrics(spark, folder))
+
+
 def run_collection(spark: SparkSession, pages: DataFrame, lyrics: DataFrame, out_dir: str) -> DataFrame:
     """The collection job: quarantine bad pages, record misses, write the song table.
 
@@ -152,3 +157,8 @@ ranked AS (
   FROM songs
 )
 SELECT genre, track_name, artist_name, release_date, lyrics, rank, page_id, lyrics_id FROM ranked WHERE k = 1"""
+
+LOOKUP_KEY_COLLISIONS_SQL = f"""SELECT {match_key('title')} AS title_key, {match_key('artist')} AS artist_key,
+  count(*) AS n_rows, count(lyrics) AS n_with_lyrics, count(DISTINCT lyrics) AS n_distinct_lyrics,
+  min(lyrics_id) FILTER (WHERE lyrics IS NOT NULL) AS chosen_lyrics_id
+FROM lyrics_lookup GROUP BY ALL HAVING count(*) >= 2"""

@@ -67,6 +67,24 @@ def genre_prior_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.genre_prior_drift(index, preds)
 
 
+def request_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: deliveries, mean and largest delay from submission to arrival
+    (seconds), and how many arrived more than an hour late."""
+    requests = requests_table(spark, folder)
+    delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
+    return (
+        requests.select("client_id", (delay / 1e6).alias("delay_s"))
+        .groupBy("client_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.avg("delay_s").alias("mean_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
+            F.count_if(F.col("delay_s") > 3600).alias("late_over_1h"),
+        )
+        .withColumn("late_share", F.col("late_over_1h") / F.col("deliveries"))
+    )
+
+
 def request_volume_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """Per client: deliveries, distinct requests, distinct blank requests, submission span."""
     requests = requests_table(spark, folder)
@@ -95,3 +113,11 @@ REQUEST_VOLUME_BY_CLIENT_SQL = f"""SELECT client_id, count(*) AS deliveries, cou
   count(DISTINCT request_id) FILTER (WHERE lyrics IS NULL OR NOT regexp_matches(lyrics, '[^{WS}]')) AS blank,
   min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
 FROM song_requests GROUP BY client_id"""
+
+REQUEST_ARRIVAL_DELAY_SQL = """WITH d AS (
+  SELECT client_id, (epoch_us(received_at) - epoch_us(submitted_at)) / 1e6 AS delay_s FROM song_requests
+)
+SELECT client_id, count(*) AS deliveries, avg(delay_s) AS mean_delay_s, max(delay_s) AS max_delay_s,
+       count(*) FILTER (WHERE delay_s > 3600) AS late_over_1h,
+       count(*) FILTER (WHERE delay_s > 3600) / count(*) AS late_share
+FROM d GROUP BY client_id"""

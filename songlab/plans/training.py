@@ -151,6 +151,11 @@ def distinctive_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.distinctive_terms_by_genre(fit_text_classifier_weights(spark, folder))
 
 
+def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Reliability of the saved-settings model's confidence on the test rows, in ten bins."""
+    return scoring.confidence_calibration(holdout_predictions(spark, folder))
+
+
 def model_save_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the saved-settings model, load it in a new session, and check its scores agree."""
     model = fitted_model(spark, folder)

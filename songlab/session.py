@@ -62,13 +62,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores if it has fewer partitions than cores.
+    """Round-robin a small ``df`` over the cluster's cores before Python work.
 
-    Used before the stemming UDF: a small input stored as one file would
-    otherwise be stemmed by a single task. Large inputs already have more
-    partitions than cores and pass through unchanged (no shuffle).
+    A small input stored as one file would otherwise be stemmed by a single
+    task. "Small" means the optimizer's size estimate (no job runs) is below
+    one ``spark.sql.files.maxPartitionBytes`` split per core, so file
+    splitting alone could not keep the cores busy. Larger inputs already
+    arrive in enough splits and pass through unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate < cores * split:
         return df.repartition(cores)
     return df
+
+
+def _bytes(value: str) -> int:
+    text = value.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)

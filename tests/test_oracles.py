@@ -50,6 +50,8 @@ CASES = {
     "fit_naive_bayes": (training.fit_naive_bayes, training.FIT_NAIVE_BAYES_SQL),
     "drop_blank_requests": (serving.drop_blank_requests, serving.DROP_BLANK_REQUESTS_SQL),
     "request_volume_by_client": (serving.request_volume_by_client, serving.REQUEST_VOLUME_BY_CLIENT_SQL),
+    "lookup_key_collisions": (collection.lookup_key_collisions, collection.LOOKUP_KEY_COLLISIONS_SQL),
+    "request_arrival_delay": (serving.request_arrival_delay, serving.REQUEST_ARRIVAL_DELAY_SQL),
 }
 
 
