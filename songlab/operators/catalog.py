@@ -32,11 +32,15 @@ def match_key(c) -> F.Column:
     return F.lower(trim_whitespace(c))
 
 
-def lyrics_by_key(lyrics: DataFrame) -> DataFrame:
+def lyrics_by_key(lyrics: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One candidate per (title, artist) key: the lowest lyrics_id with non-null lyrics.
 
-    Partial aggregation runs before the shuffle, so a hot artist such as
-    'Traditional' only contributes one row per title and map task.
+    ``wanted`` (title_key, artist_key) limits the lookup to keys some hit
+    needs before any text is shuffled: when AQE can broadcast the wanted keys
+    the lookup is filtered map-side; otherwise the semi-join's key
+    partitioning is reused by the aggregation. Partial aggregation runs
+    before the shuffle, so a hot artist such as 'Traditional' only
+    contributes one row per title and map task.
     """
     keyed = lyrics.filter(F.col("lyrics").isNotNull()).select(
         match_key("title").alias("title_key"),
@@ -44,6 +48,8 @@ def lyrics_by_key(lyrics: DataFrame) -> DataFrame:
         "lyrics_id",
         "lyrics",
     )
+    if wanted is not None:
+        keyed = keyed.join(wanted, ["title_key", "artist_key"], "left_semi")
     best = F.min(F.struct("lyrics_id", "lyrics"))
     return keyed.groupBy("title_key", "artist_key").agg(best.alias("best")).select(
         "title_key", "artist_key", "best.lyrics_id", "best.lyrics"
@@ -111,7 +117,9 @@ def assemble_song_catalog(pages: DataFrame, lyrics: DataFrame, ranges=COLLECTED_
     hits = select_page_ranks(flatten_track_pages(pages), ranges).filter(
         F.col("artist_name").isNotNull()
     )
-    matched = _keyed_hits(hits).join(lyrics_by_key(lyrics), ["title_key", "artist_key"], "inner")
+    keyed_hits = _keyed_hits(hits)
+    wanted = keyed_hits.select("title_key", "artist_key").distinct()
+    matched = keyed_hits.join(lyrics_by_key(lyrics, wanted), ["title_key", "artist_key"], "inner")
     songs = matched.select(
         F.col("query_genre").alias("genre"),
         "track_name",
