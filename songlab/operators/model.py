@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer, StringIndexerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,13 +76,49 @@ def fit_text_classifier(
     vocabulary = RankedVocabulary(
         inputCol=TERMS_COL, outputCol=FEATURES_COL, vocabSize=vocab_size, minDF=min_df
     ).fit(terms)
-    featured = vocabulary.transform(indexer.transform(terms))
+    per_genre = class_term_totals(indexer.transform(terms), vocabulary.vocabulary)
     bayes = NaiveBayes(
-        featuresCol=FEATURES_COL, labelCol=LABEL_COL, smoothing=smoothing, modelType="multinomial"
-    ).fit(featured)
+        featuresCol=FEATURES_COL,
+        labelCol=LABEL_COL,
+        weightCol="n_docs",
+        smoothing=smoothing,
+        modelType="multinomial",
+    ).fit(per_genre)
     return PipelineModel(stages=[*prep.stages, indexer, vocabulary, bayes])
 
 
+def class_term_totals(indexed: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """One weighted row per genre holding what multinomial Naive Bayes learns from.
+
+    Naive Bayes needs only each genre's document count N_c and its per-term
+    occurrence totals T_c. They are summed sparsely, (label, term) pairs with
+    map-side combining, instead of adding dense vocabulary-length vectors in
+    every partition. The row for genre c has features T_c / N_c and weight N_c,
+    so the weighted sums Naive Bayes forms are exactly N_c and T_c.
+    """
+    spark = indexed.sparkSession
+    size = len(vocabulary)
+    # The vocabulary is capped by the vocabulary size: a bounded broadcast.
+    vocab = F.broadcast(
+        spark.createDataFrame(list(enumerate(vocabulary)), "term_index int, term string")
+    )
+    docs = indexed.groupBy(LABEL_COL).agg(F.count(F.lit(1)).cast("double").alias("n_docs"))
+    counts = (
+        indexed.select(LABEL_COL, F.explode_outer(TERMS_COL).alias("term"))
+        .join(vocab, "term")
+        .groupBy(LABEL_COL, "term_index")
+        .agg(F.count(F.lit(1)).cast("double").alias("n"))
+        .groupBy(LABEL_COL)
+        .agg(F.map_from_entries(F.collect_list(F.struct("term_index", "n"))).alias("totals"))
+    )
+    per_genre = docs.join(counts, LABEL_COL, "left")
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)),
+        lambda i: F.coalesce(F.try_element_at(F.col("totals"), i), F.lit(0.0)) / F.col("n_docs"),
+    )
+    return per_genre.select(LABEL_COL, "n_docs", array_to_vector(dense).alias(FEATURES_COL))
+
+
 @dataclass(frozen=True)
 class ModelParts:
     """The fitted pieces of a classifier, found by type rather than position."""

@@ -103,3 +103,21 @@ def test_saved_model_scores_the_same_in_a_new_process(spark, hand_model):
     assert [round(p, 6) for p in probs] == [0.182297, 0.248024, 0.569679]
     loaded = PipelineModel.load(path)
     assert model_parts(loaded).vocabulary == model_parts(hand_model).vocabulary
+
+
+def test_per_genre_totals_fit_equals_plain_fit(spark):
+    """Fitting on one weighted row per genre gives the weights of a fit on every row."""
+    from pyspark.ml.classification import NaiveBayes
+
+    from songlab.plans.training import train_rows
+    from tests.conftest import folder
+
+    model = fit_text_classifier(train_rows(spark, folder("sf0.01")), vocab_size=3000, min_df=3, smoothing=1.5)
+    stages = model.stages
+    rows = train_rows(spark, folder("sf0.01"))
+    prep = PipelineModel(stages=stages[:4])
+    featured = stages[5].transform(stages[4].transform(prep.transform(rows)))
+    plain = NaiveBayes(smoothing=1.5, modelType="multinomial").fit(featured)
+    ours = model.stages[-1]
+    assert ours.pi.toArray() == pytest.approx(plain.pi.toArray(), rel=1e-12, abs=1e-12)
+    assert ours.theta.toArray().ravel() == pytest.approx(plain.theta.toArray().ravel(), rel=1e-12, abs=1e-12)
