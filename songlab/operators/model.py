@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer, StringIndexerModel
@@ -100,7 +101,9 @@ def class_term_totals(indexed: DataFrame, vocabulary: list[str]) -> DataFrame:
     size = len(vocabulary)
     # The vocabulary is capped by the vocabulary size: a bounded broadcast.
     vocab = F.broadcast(
-        spark.createDataFrame(list(enumerate(vocabulary)), "term_index int, term string")
+        spark.createDataFrame(
+            pa.table({"term_index": pa.array(range(size), pa.int32()), "term": pa.array(vocabulary, pa.string())})
+        )
     )
     docs = indexed.groupBy(LABEL_COL).agg(F.count(F.lit(1)).cast("double").alias("n_docs"))
     counts = (
@@ -108,15 +111,22 @@ def class_term_totals(indexed: DataFrame, vocabulary: list[str]) -> DataFrame:
         .join(vocab, "term")
         .groupBy(LABEL_COL, "term_index")
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
-        .groupBy(LABEL_COL)
-        .agg(F.map_from_entries(F.collect_list(F.struct("term_index", "n"))).alias("totals"))
     )
-    per_genre = docs.join(counts, LABEL_COL, "left")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.try_element_at(F.col("totals"), i), F.lit(0.0)) / F.col("n_docs"),
+    # Every (genre, term) slot, genres x vocabulary rows: bounded by the vocabulary size.
+    slots = docs.select(
+        LABEL_COL, "n_docs", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("term_index")
     )
-    return per_genre.select(LABEL_COL, "n_docs", array_to_vector(dense).alias(FEATURES_COL))
+    entries = (
+        slots.join(counts, [LABEL_COL, "term_index"], "left")
+        .groupBy(LABEL_COL, "n_docs")
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct("term_index", F.coalesce("n", F.lit(0.0)).alias("n")))
+            ).alias("entries")
+        )
+    )
+    dense = F.transform("entries", lambda e: e["n"] / F.col("n_docs"))
+    return entries.select(LABEL_COL, "n_docs", array_to_vector(dense).alias(FEATURES_COL))
 
 
 @dataclass(frozen=True)
@@ -162,6 +172,6 @@ def naive_bayes_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
         }
     )
     return spark.createDataFrame(
-        frame,
+        pa.Table.from_pandas(frame, preserve_index=False),
         "genre string, label_index int, term string, term_index int, log_prior double, log_likelihood double",
     )
