@@ -123,10 +123,12 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
         .agg(F.count(F.lit(1)).alias("n"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    held: list[DataFrame] = [pairs]
     try:
-        return materialize(_grid_accuracies(pairs, grid, k))
+        return materialize(_grid_accuracies(pairs, grid, k, held))
     finally:
-        pairs.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def _shuffle_partitions(spark) -> int:
@@ -136,7 +138,14 @@ def _shuffle_partitions(spark) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int) -> DataFrame:
+def _keep(df: DataFrame, held: list[DataFrame]) -> DataFrame:
+    """Cache a small table reused within the search; released when the search ends."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(df)
+    return df
+
+
+def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]) -> DataFrame:
     max_vs = max(grid.vocab_sizes)
 
     # Training-side counts of each held-out fold: the sums over the other folds.
@@ -145,10 +154,11 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int) -> DataFrame:
         .groupBy("fold", "genre", "term")
         .agg(F.sum("n").alias("T"), F.count(F.lit(1)).alias("D"))
     )
-    train_counts = materialize(
+    train_counts = _keep(
         per_fold.select(F.explode(_other_folds(k)).alias("held"), "genre", "term", "T", "D")
         .groupBy("held", "genre", "term")
-        .agg(F.sum("T").alias("T"), F.sum("D").alias("D"))
+        .agg(F.sum("T").alias("T"), F.sum("D").alias("D")),
+        held,
     )
 
     # Genre index per held-out fold (bounded by folds x genres).
@@ -159,12 +169,13 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int) -> DataFrame:
         .groupBy("held", "genre").agg(F.sum("n").alias("n_c"))
     )
     by_held = Window.partitionBy("held")
-    labels = materialize(
+    labels = _keep(
         genre_rows.withColumn(
             "c", (F.row_number().over(by_held.orderBy(F.desc("n_c"), F.asc("genre"))) - 1).cast("int")
         )
         .withColumn("n_total", F.sum("n_c").over(by_held))
-        .withColumn("n_genres", F.count(F.lit(1)).over(by_held))
+        .withColumn("n_genres", F.count(F.lit(1)).over(by_held)),
+        held,
     )
     n_genres = {r.held: r.n_genres for r in labels.select("held", "n_genres").distinct().collect()}
     max_genres = max(n_genres.values(), default=0)
@@ -207,7 +218,7 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int) -> DataFrame:
         for i in range(len(grid.vocab_sizes)):
             total = F.coalesce(F.col(f"S{i}"), F.lit(0)) + F.coalesce(F.col(f"V{i}"), F.lit(0)) * s
             cols.append(F.log(total).alias(f"den{i}_{j}"))
-    params = materialize(params.select("held", "md", "c", *cols))
+    params = _keep(params.select("held", "md", "c", *cols), held)
 
     # Weights per (fold, min_df, term): the term's count in each class.
     weights = ranked_counts.groupBy("held", "md", "term", "rank").agg(

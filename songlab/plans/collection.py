@@ -89,7 +89,7 @@ def assemble_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return run_collection(spark, _pages(spark, folder), _lyrics(spark, folder), out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), for tests
 
 
 FLATTEN_TRACK_PAGES_SQL = f"""WITH {hits_cte()}

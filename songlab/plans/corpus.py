@@ -173,7 +173,7 @@ def join_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spread(base_table(spark, folder)).select("song_id", joined.alias("text"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), for tests
 
 MERGE_SONG_CORPORA_SQL = f"WITH {sql.merged_corpus_cte()} SELECT * FROM merged"
 

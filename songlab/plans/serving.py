@@ -104,7 +104,7 @@ def request_volume_by_client(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), for tests
 
 DROP_BLANK_REQUESTS_SQL = f"""SELECT request_id, client_id, submitted_at, received_at, lyrics FROM song_requests
 WHERE regexp_matches(lyrics, '[^{WS}]')"""

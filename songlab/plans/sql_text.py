@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) used to test the jobs.
+"""Shared fragments of the expected-result SQL (DuckDB dialect) used to test the jobs.
 
 The jobs themselves never run this SQL; tests run it in DuckDB over the same
 tables and compare the results with the Spark output.

@@ -234,7 +234,7 @@ def original_corpus_model(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.accuracy_by_genre(scoring.holdout_predictions(model, test))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected-result SQL (DuckDB), for tests
 
 SPLIT_TRAIN_TEST_SQL = f"""WITH {sql.split_cte()}
 SELECT doc_id, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM labelled"""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what DuckDB computes from it."""
+"""Every job that has expected-result SQL returns exactly what DuckDB computes from it."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     path = folder(scale)
     actual = rows_of_spark(job(spark, path))
