@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
@@ -54,6 +54,32 @@ def text_stages(text_col: str = "lyrics", stemmed: bool = True) -> list:
     return stages
 
 
+def text_classifier_pipeline(
+    vocab_size: int = SAVED_SETTINGS["vocab_size"],
+    min_df: int = SAVED_SETTINGS["min_df"],
+    smoothing: float = SAVED_SETTINGS["smoothing"],
+    text_col: str = "lyrics",
+    label_col: str = "genre",
+    stemmed: bool = True,
+) -> Pipeline:
+    """The classifier as an unfitted Pipeline, for Spark's own tuning tools.
+
+    Fitting it gives the same model as :func:`fit_text_classifier`, which is
+    the faster path for a single fit (it stems once and fits Naive Bayes from
+    sparse per-genre totals).
+    """
+    return Pipeline(
+        stages=[
+            *text_stages(text_col, stemmed),
+            StringIndexer(
+                inputCol=label_col, outputCol=LABEL_COL, handleInvalid="keep", stringOrderType="frequencyDesc"
+            ),
+            RankedVocabulary(inputCol=TERMS_COL, outputCol=FEATURES_COL, vocabSize=vocab_size, minDF=min_df),
+            NaiveBayes(featuresCol=FEATURES_COL, labelCol=LABEL_COL, smoothing=smoothing, modelType="multinomial"),
+        ]
+    )
+
+
 def fit_text_classifier(
     train: DataFrame,
     vocab_size: int = SAVED_SETTINGS["vocab_size"],

@@ -11,6 +11,7 @@ from songlab.operators import scoring, tuning
 from songlab.plans.sql_text import WS
 from songlab.plans.training import fitted_model, train_rows
 from songlab.session import new_run_dir
+from songlab.sources.models import load_model, save_model
 from songlab.sources.tables import read_table
 
 
@@ -21,8 +22,8 @@ def requests_table(spark: SparkSession, folder: str) -> DataFrame:
 def serving_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved-settings model, saved to and loaded from a model folder as serving does."""
     path = new_run_dir(spark, "serving_model") + "/genre_model"
-    fitted_model(spark, folder).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    save_model(fitted_model(spark, folder), path)
+    return load_model(path)
 
 
 def predict_batch(model: PipelineModel, requests: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from songlab.plans import sql_text as sql
 from songlab.plans.corpus import base_table, merged_corpus
 from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
+from songlab.sources.models import load_model, save_model
 
 _MODELS: dict[tuple, PipelineModel] = {}
 
@@ -160,9 +161,9 @@ def model_save_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the saved-settings model, load it in a new session, and check its scores agree."""
     model = fitted_model(spark, folder)
     path = new_run_dir(spark, "model") + "/genre_model"
-    model.write().overwrite().save(path)
+    save_model(model, path)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = load_model(path)
     test = test_rows(other, folder)
     after = materialize(scoring.score_documents(loaded, test))
     before = scoring.score_documents(model, test_rows(spark, folder))
@@ -208,7 +209,7 @@ def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFr
     cv = materialize(tuning.cross_validate_grid(train))
     model, summary = tuning.refit_best(train, cv)
     print(f"best settings: {summary}")
-    model.write().overwrite().save(f"{out_dir}/genre_model")
+    save_model(model, f"{out_dir}/genre_model")
     predictions = materialize(scoring.holdout_predictions(model, test))
     write_holdout_predictions(predictions, f"{out_dir}/holdout_predictions")
     per_genre = materialize(scoring.accuracy_by_genre(predictions))
@@ -230,7 +231,7 @@ def original_corpus_model(spark: SparkSession, folder: str) -> DataFrame:
     )
     train, test = tuning.train_test(base)
     model = fit_text_classifier(train, **ORIGINAL_SETTINGS)
-    model.write().overwrite().save(new_run_dir(spark, "original_model") + "/genre_model")
+    save_model(model, new_run_dir(spark, "original_model") + "/genre_model")
     return scoring.accuracy_by_genre(scoring.holdout_predictions(model, test))
 
 

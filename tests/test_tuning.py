@@ -56,3 +56,27 @@ def test_refit_best_picks_highest_mean_then_lowest_index(spark, train):
         "grid_index int, vocab_size int, min_df int, smoothing double, mean_accuracy double",
     )
     assert tuning.best_point(cv)["grid_index"] == 1
+
+
+def test_grid_equals_spark_cross_validator(spark, train):
+    """Spark's CrossValidator over the unfitted pipeline, with the same folds, agrees."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from songlab.operators.model import text_classifier_pipeline
+    from songlab.operators.stages import RankedVocabulary
+
+    small = tuning.Grid(vocab_sizes=(200,), min_dfs=(1, 3), smoothings=(0.5,))
+    ours = sorted(tuning.cross_validate_grid(train, small).collect(), key=lambda r: r.grid_index)
+    pipeline = text_classifier_pipeline(vocab_size=200, smoothing=0.5)
+    vocab = next(s for s in pipeline.getStages() if isinstance(s, RankedVocabulary))
+    grid = ParamGridBuilder().addGrid(vocab.minDF, [1, 3]).build()
+    cv = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        foldCol="fold",
+    )
+    folded = tuning.assign_folds(train).withColumn("fold", F.col("fold").cast("int"))
+    metrics = cv.fit(folded).avgMetrics
+    assert [r.mean_accuracy for r in ours] == pytest.approx(metrics, abs=1e-12)
