@@ -224,9 +224,15 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
     weights = ranked_counts.groupBy("held", "md", "term", "rank").agg(
         F.map_from_entries(F.collect_list(F.struct("c", "T"))).alias("tc")
     )
+    # Broadcast only tables whose size is bounded by the grid and the genres
+    # actually found, and only below the cell limit; otherwise let Spark join.
     weight_cells = k * len(grid.min_dfs) * max_vs * max(max_genres, 1)
     if weight_cells <= MAX_BROADCAST_CELLS:
         weights = F.broadcast(weights)
+    if k * len(grid.min_dfs) * max(max_genres, 1) <= MAX_BROADCAST_CELLS:
+        params, labels_side = F.broadcast(params), F.broadcast(labels)
+    else:
+        labels_side = labels
 
     # Score held-out rows: every (doc, min_df, class) gets its prior plus, per
     # grid point, the count-weighted log likelihood of its vocabulary terms.
@@ -238,7 +244,7 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
         )
         .filter(F.col("rank").isNotNull() | F.col("term").isNull())
         .withColumn("c", F.explode(F.sequence(F.lit(0), F.element_at(genre_counts, F.col("fold") + 1) - 1)))
-        .join(F.broadcast(params.withColumnRenamed("held", "fold")), ["fold", "md", "c"])
+        .join(params.withColumnRenamed("held", "fold"), ["fold", "md", "c"])
     )
     t_c = F.coalesce(F.try_element_at(F.col("tc"), F.col("c")), F.lit(0)).cast("double")
     sums = []
@@ -256,8 +262,8 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
             score = F.col(f"prior{j}") + F.col(f"a{i}_{j}")
             best.append(F.max(F.struct(score.alias("s"), (-F.col("c")).alias("neg_c"))).alias(f"b{i}_{j}"))
     predicted = class_scores.groupBy("doc_id", "fold", "genre", "md").agg(*best)
-    truth = labels.select(F.col("held").alias("fold"), "genre", F.col("c").alias("true_c"))
-    judged = predicted.join(F.broadcast(truth), ["fold", "genre"], "left")
+    truth = labels_side.select(F.col("held").alias("fold"), "genre", F.col("c").alias("true_c"))
+    judged = predicted.join(truth, ["fold", "genre"], "left")
     hits = [
         F.count_if(-F.col(f"b{i}_{j}.neg_c") == F.col("true_c")).alias(f"h{i}_{j}")
         for i in range(len(grid.vocab_sizes))
