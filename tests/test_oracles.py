@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from songlab.plans import collection, corpus, serving, training
@@ -60,6 +62,8 @@ CASES = {
 def test_matches_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     path = folder(scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     actual = rows_of_spark(job(spark, path))
     expected = rows_of_duck(duck_for(path), sql)
     assert_same_rows(actual, expected)
