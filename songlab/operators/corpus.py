@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from songlab.functions.dates import date_precision, release_year
 from songlab.functions.text import sanitize_field
+from songlab.session import materialize
 
 SONG_COLUMNS = ("artist_name", "track_name", "release_date", "genre", "lyrics")
 SANITIZED_COLUMNS = ("artist_name", "track_name", "lyrics")
@@ -26,8 +27,17 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal") ->
     offset by the sizes of the partitions before them (a table with one row per
     partition). ``order_cols`` must be a total order.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        parts = spark.sparkContext.defaultParallelism
+    # The range boundaries come from a sample that differs between executions,
+    # so each row's partition is recorded once and both the numbering and the
+    # partition sizes are read from that stored copy.
+    ranged = materialize(
+        df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     )
