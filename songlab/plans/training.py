@@ -98,8 +98,7 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     train = train_rows(spark, folder)
     cv = materialize(tuning.cross_validate_grid(train))
-    model, summary = tuning.refit_best(train, cv)
-    _MODELS[(spark.sparkContext.applicationId, folder, "refit")] = model
+    _, summary = tuning.refit_best(train, cv)
     return spark.createDataFrame(
         [summary],
         "grid_index int, vocab_size int, min_df int, smoothing double, mean_accuracy double, n_terms int, n_genres int",
