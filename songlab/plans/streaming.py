@@ -12,11 +12,8 @@ from songlab.plans.serving import serving_model
 from songlab.session import new_run_dir
 from songlab.streaming import requests as rs
 
-REQUEST_FILES = "song_requests.parquet"
-
-
 def _stream(spark, folder):
-    return rs.read_request_stream(spark, folder, REQUEST_FILES)
+    return rs.read_request_stream(spark, f"{folder.rstrip('/')}/song_requests.parquet")
 
 
 def predict_requests_stream(spark: SparkSession, folder: str) -> DataFrame:

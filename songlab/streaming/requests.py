@@ -39,15 +39,31 @@ END_OF_INPUT = "9000-01-01 00:00:00"
 
 
 def read_request_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The request files of ``folder`` as a stream with the declared request schema."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
+    """The request table at ``path`` as a stream with the declared request schema.
+
+    ``path`` may be a folder of Parquet files (new files are picked up as they
+    land) or a single Parquet file, which is read through its folder filtered
+    to that file name, since a file stream needs a folder.
+    """
+    folder, pattern = _stream_location(spark, path)
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str]:
+    path = path.rstrip("/")
+    parent, _, name = path.rpartition("/")
+    parent = parent or "."
+    files = spark.read.schema(REQUEST_SCHEMA).parquet(path).inputFiles()
+    if any(f.rstrip("/").rsplit("/", 1)[-1] == name for f in files):
+        return parent, name
+    return path, "*.parquet"
+
+
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Each non-blank request row with its predicted genre and confidence (stateless)."""
     scored = scored_columns(model, drop_blank_requests(requests))
