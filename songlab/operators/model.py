@@ -54,6 +54,18 @@ def text_stages(text_col: str = "lyrics", stemmed: bool = True) -> list:
     return stages
 
 
+def prepare_terms(
+    rows: DataFrame, text_col: str = "lyrics", label_col: str = "genre", stemmed: bool = True
+) -> DataFrame:
+    """Labelled rows with their classifier ``terms`` (the model's text stages applied).
+
+    Rows with a null label or text are dropped; small inputs are spread over
+    the cores first so the stemming UDF runs in parallel.
+    """
+    kept = spread(rows.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()))
+    return PipelineModel(stages=text_stages(text_col, stemmed)).transform(kept)
+
+
 def text_classifier_pipeline(
     vocab_size: int = SAVED_SETTINGS["vocab_size"],
     min_df: int = SAVED_SETTINGS["min_df"],
@@ -88,15 +100,20 @@ def fit_text_classifier(
     text_col: str = "lyrics",
     label_col: str = "genre",
     stemmed: bool = True,
+    prepared: bool = False,
 ) -> PipelineModel:
     """Fit the text-to-genre PipelineModel on labelled rows.
 
     Genres are indexed by falling frequency (ties by name); an unseen genre
     maps to index K when scoring. Rows with a null label or text are skipped.
+    With ``prepared=True`` the rows already carry the ``terms`` column made by
+    :func:`prepare_terms`, so the text is not processed again.
     """
-    rows = spread(train.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()))
     prep = PipelineModel(stages=text_stages(text_col, stemmed))
-    terms = materialize(prep.transform(rows).select(label_col, TERMS_COL))
+    if prepared:
+        terms = train.filter(F.col(label_col).isNotNull()).select(label_col, TERMS_COL)
+    else:
+        terms = materialize(prepare_terms(train, text_col, label_col, stemmed).select(label_col, TERMS_COL))
     indexer = StringIndexer(
         inputCol=label_col, outputCol=LABEL_COL, handleInvalid="keep", stringOrderType="frequencyDesc"
     ).fit(terms)

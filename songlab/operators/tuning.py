@@ -96,8 +96,9 @@ def _other_folds(k: int) -> F.Column:
 def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Mean k-fold accuracy of every grid point, with the per-fold accuracies.
 
-    ``train`` holds the training rows (doc_id, genre, lyrics); they are
-    hash-partitioned by doc_id and stemmed once. Each
+    ``train`` holds the training rows (doc_id, genre, lyrics), or already
+    their classifier ``terms``; rows are stemmed once and hash-partitioned by
+    doc_id. Each
     fold's model is refit from the other folds' counts: genre index, vocabulary
     (min_df, size) and smoothing, exactly as fit_text_classifier would fit it.
     Held-out rows are scored by prior plus count-weighted log likelihoods;
@@ -109,9 +110,12 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
     # per document keeps documents without vocabulary terms (scored by priors).
     # Cached rather than checkpointed because a checkpoint does not keep the
     # partitioning; lost blocks are recomputed from the short lineage.
-    stemmed = spread(assign_folds(train, seed=seed)).select(
-        "doc_id", "fold", "genre", text_terms("lyrics").alias("terms")
-    )
+    if "terms" in train.columns:
+        stemmed = assign_folds(train, seed=seed).select("doc_id", "fold", "genre", "terms")
+    else:
+        stemmed = spread(assign_folds(train, seed=seed)).select(
+            "doc_id", "fold", "genre", text_terms("lyrics").alias("terms")
+        )
     pairs = (
         # After the UDF: Python evaluation does not report its input's partitioning.
         stemmed.repartition(_shuffle_partitions(spark), "doc_id")
@@ -307,10 +311,17 @@ def best_point(cv: DataFrame) -> dict:
 
 
 def refit_best(train: DataFrame, cv: DataFrame) -> tuple[PipelineModel, dict]:
-    """Refit the best grid point's model on all training rows; return it and its summary."""
+    """Refit the best grid point's model on all training rows; return it and its summary.
+
+    ``train`` may already carry the classifier ``terms`` (see prepare_terms).
+    """
     point = best_point(cv)
     model = fit_text_classifier(
-        train, vocab_size=point["vocab_size"], min_df=point["min_df"], smoothing=point["smoothing"]
+        train,
+        vocab_size=point["vocab_size"],
+        min_df=point["min_df"],
+        smoothing=point["smoothing"],
+        prepared="terms" in train.columns,
     )
     parts = model_parts(model)
     summary = {

@@ -12,8 +12,10 @@ from songlab.operators.model import (
     DEFAULT_SETTINGS,
     ORIGINAL_SETTINGS,
     SAVED_SETTINGS,
+    TERMS_COL,
     fit_text_classifier,
     naive_bayes_weights,
+    prepare_terms,
 )
 from songlab.operators.stages import vocabulary_table
 from songlab.plans import sql_text as sql
@@ -204,9 +206,10 @@ def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFr
     returns correct/total/accuracy per true genre of the test rows.
     """
     train, test = tuning.train_test(merged)
-    train = materialize(train)
-    cv = materialize(tuning.cross_validate_grid(train))
-    model, summary = tuning.refit_best(train, cv)
+    # Stemmed once: the grid search and the refit both read these terms.
+    terms = materialize(prepare_terms(train).select("doc_id", "genre", TERMS_COL))
+    cv = materialize(tuning.cross_validate_grid(terms))
+    model, summary = tuning.refit_best(terms, cv)
     print(f"best settings: {summary}")
     save_model(model, f"{out_dir}/genre_model")
     predictions = materialize(scoring.holdout_predictions(model, test))
