@@ -189,6 +189,7 @@ def _stage(model: PipelineModel, kind: type):
 
 
 def model_parts(model: PipelineModel) -> ModelParts:
+    """Genre labels, vocabulary and Naive Bayes stage of a fitted classifier."""
     indexer: StringIndexerModel = _stage(model, StringIndexerModel)
     vectorizer: CountVectorizerModel = _stage(model, CountVectorizerModel)
     return ModelParts(list(indexer.labels), list(vectorizer.vocabulary), _stage(model, NaiveBayesModel))

@@ -62,6 +62,7 @@ def labelled_rows(merged: DataFrame) -> DataFrame:
 
 
 def train_test(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of a merged corpus (labelled rows only), split by key hash."""
     split = split_train_test(labelled_rows(merged))
     return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 

@@ -13,10 +13,12 @@ from songlab.sources.tables import read_table
 
 
 def base_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The base corpus table of ``folder``."""
     return read_table(spark, folder, "base_songs")
 
 
 def supplement_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The collected supplement table of ``folder``."""
     return read_table(spark, folder, "supplement_songs")
 
 
@@ -49,63 +51,78 @@ def merge_song_corpora(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """Base rows then supplement rows, unchanged, numbered by a stable ordinal."""
     return corpus.union_corpora(base_table(spark, folder), supplement_table(spark, folder))
 
 
 def dedup_songs_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first row (lowest ordinal) of each exact track and artist pair."""
     return corpus.dedup_songs_keep_first(union_corpora(spark, folder))
 
 
 def base_corpus_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus narrowed to the song columns, rows without a release year dropped."""
     return corpus.base_corpus_projection(base_table(spark, folder))
 
 
 def parse_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collected song's raw release date and the year it gives, or null."""
     return corpus.parse_release_dates(supplement_table(spark, folder))
 
 
 def invalid_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected songs whose release date is missing or unreadable, to be fixed at the source."""
     return corpus.invalid_release_dates(supplement_table(spark, folder))
 
 
 def remap_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected genre with 'retro' relabelled 'country'."""
     return corpus.remap_genres(supplement_table(spark, folder))
 
 
 def sanitize_song_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus text fields with whitespace and comma runs turned into single spaces."""
     base = base_table(spark, folder).select("song_id", "artist_name", "track_name", "lyrics")
     return corpus.sanitize_fields(base)
 
 
 def corpus_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of the corpus parts and the training input."""
     return corpus.corpus_shape(merged_corpus(spark, folder))
 
 
 def distinct_genre_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct genre labels in the merged corpus (null counts as one)."""
     return corpus.distinct_genre_count(merged_corpus(spark, folder))
 
 
 def genre_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged-corpus rows per genre label."""
     return corpus.genre_distribution(merged_corpus(spark, folder))
 
 
 def top_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent genre labels of the merged corpus."""
     return corpus.top_genres(merged_corpus(spark, folder))
 
 
 def release_date_precision_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected rows per genre and release-date precision (day, month, year, invalid, null)."""
     return corpus.release_date_precision_profile(supplement_table(spark, folder))
 
 
 def songs_per_decade_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged-corpus songs per release decade and genre."""
     return corpus.songs_per_decade_by_genre(merged_corpus(spark, folder))
 
 
 def genre_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact (track, artist) pairs labelled with more than one genre."""
     return corpus.genre_conflicts(merged_corpus(spark, folder))
 
 
 def artist_genre_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists labelled with several genres, with song counts."""
     return corpus.artist_genre_spread(merged_corpus(spark, folder))
 
 
@@ -125,26 +142,32 @@ def load_training_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lyrics_length_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-length statistics of lyrics per genre."""
     return profile.lyrics_length_by_genre(merged_corpus(spark, folder))
 
 
 def top_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent classifier terms of each genre."""
     return profile.top_terms_by_genre(merged_corpus(spark, folder))
 
 
 def duplicate_lyrics_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of songs with identical normalized lyrics and the genres they carry."""
     return profile.duplicate_lyrics_groups(merged_corpus(spark, folder))
 
 
 def approx_distinct_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct classifier terms per genre."""
     return profile.approx_distinct_terms_by_genre(merged_corpus(spark, folder))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lyric length per genre."""
     return profile.approx_length_quantiles(merged_corpus(spark, folder))
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent classifier terms of the merged corpus."""
     return profile.approx_top_terms(merged_corpus(spark, folder))
 
 
@@ -152,23 +175,28 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_lyrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus lyrics reduced to lowercase ASCII words separated by single spaces."""
     return base_table(spark, folder).select("song_id", text.normalize_text("lyrics").alias("lyrics"))
 
 
 def tokenize_lyrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus lyrics as ordered token lists."""
     return base_table(spark, folder).select("song_id", text.text_tokens("lyrics").alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus tokens without English stop words."""
     tokens = text.remove_stop_words(text.text_tokens("lyrics"))
     return base_table(spark, folder).select("song_id", tokens.alias("tokens"))
 
 
 def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus classifier terms: tokens without stop words, stemmed."""
     return spread(base_table(spark, folder)).select("song_id", text.text_terms("lyrics").alias("terms"))
 
 
 def join_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Base corpus classifier terms joined into one string per song."""
     joined = text.join_terms(text.text_terms("lyrics"))
     return spread(base_table(spark, folder)).select("song_id", joined.alias("text"))
 

@@ -16,6 +16,7 @@ from songlab.sources.tables import read_table
 
 
 def requests_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The submitted-request table of ``folder``."""
     return read_table(spark, folder, "song_requests")
 
 
@@ -34,10 +35,12 @@ def predict_batch(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 
 def predict_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre, confidence and full distribution for every non-blank request, from the saved model."""
     return predict_batch(serving_model(spark, folder), requests_table(spark, folder))
 
 
 def drop_blank_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Request rows whose text holds something other than whitespace."""
     return scoring.drop_blank_requests(requests_table(spark, folder))
 
 
@@ -46,23 +49,28 @@ def _scorable(spark, folder):
 
 
 def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request and model genre: probability and winner flag (distribution chart data)."""
     return scoring.class_probabilities(fitted_model(spark, folder), _scorable(spark, folder))
 
 
 def top_vs_other(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: winning genre's probability against all others (pie chart data)."""
     return scoring.top_vs_other(fitted_model(spark, folder), _scorable(spark, folder))
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: 'genre (xx.xx%)' display text."""
     preds = scoring.predict_requests(fitted_model(spark, folder), _scorable(spark, folder))
     return scoring.prediction_summary(preds)
 
 
 def request_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: terms, terms the model knows, and their share."""
     return scoring.request_vocabulary_coverage(fitted_model(spark, folder), _scorable(spark, folder))
 
 
 def genre_prior_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of predictions against its share of training rows."""
     index = tuning.index_genres(train_rows(spark, folder))
     preds = scoring.predict_requests(fitted_model(spark, folder), _scorable(spark, folder))
     return scoring.genre_prior_drift(index, preds)

@@ -28,10 +28,12 @@ _MODELS: dict[tuple, PipelineModel] = {}
 
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows (80% by key hash) of the folder's merged corpus."""
     return tuning.train_test(merged_corpus(spark, folder))[0]
 
 
 def test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows (20% by key hash) of the folder's merged corpus."""
     return tuning.train_test(merged_corpus(spark, folder))[1]
 
 
@@ -44,15 +46,18 @@ def fitted_model(spark: SparkSession, folder: str, settings: dict = SAVED_SETTIN
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash bucket and train/test assignment of every labelled merged row."""
     labelled = tuning.labelled_rows(merged_corpus(spark, folder))
     return tuning.split_train_test(labelled).select("doc_id", "bucket", "split")
 
 
 def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation fold (0-2) of every training row."""
     return tuning.assign_folds(train_rows(spark, folder)).select("doc_id", "fold")
 
 
 def index_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """The label dictionary: genres of the training rows numbered by falling frequency."""
     return tuning.index_genres(train_rows(spark, folder))
 
 
@@ -63,6 +68,7 @@ def _train_terms(spark, folder, stemmed=True):
 
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Default-settings vocabulary of the training terms, with document frequency and total count."""
     s = DEFAULT_SETTINGS
     terms = materialize(_train_terms(spark, folder))
     return vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"])
@@ -94,10 +100,12 @@ def fit_text_classifier_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-fold cross-validated accuracy of the 27 settings."""
     return tuning.cross_validate_grid(train_rows(spark, folder))
 
 
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
+    """The best grid point, refit on all training rows, with its vocabulary and genre counts."""
     train = train_rows(spark, folder)
     cv = materialize(tuning.cross_validate_grid(train))
     _, summary = tuning.refit_best(train, cv)
@@ -126,30 +134,37 @@ def split_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw scores, probabilities and predicted index of every test row."""
     return scoring.score_documents(fitted_model(spark, folder), test_rows(spark, folder))
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-column prediction table of the test rows."""
     return scoring.holdout_predictions(fitted_model(spark, folder), test_rows(spark, folder))
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall share of test rows predicted right."""
     return scoring.holdout_accuracy(score_documents(spark, folder))
 
 
 def accuracy_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct, total and accuracy (recall) per true genre of the test rows."""
     return scoring.accuracy_by_genre(holdout_predictions(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows per (true genre, predicted genre) pair."""
     return scoring.confusion_matrix(holdout_predictions(spark, folder))
 
 
 def precision_recall_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per genre on the test rows."""
     return scoring.precision_recall_by_genre(holdout_predictions(spark, folder))
 
 
 def distinctive_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms that most favour each genre, to explain predictions."""
     return scoring.distinctive_terms_by_genre(fit_text_classifier_weights(spark, folder))
 
 
@@ -193,6 +208,7 @@ def first_predictions(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
 
 
 def predictions_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prediction table as CSV and show the first ten rows read back as text."""
     path = new_run_dir(spark, "predictions") + "/holdout"
     write_holdout_predictions(holdout_predictions(spark, folder), path)
     return first_predictions(spark, path)
@@ -223,6 +239,7 @@ def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFr
 
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune, refit, save and evaluate the classifier into a fresh output folder."""
     return run_training(spark, merged_corpus(spark, folder), new_run_dir(spark, "training"))
 
 

@@ -110,6 +110,7 @@ def run_until_drained(stream: DataFrame, sink: str, checkpoint: str, output_mode
 
 
 def prediction_stream(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Stateless stream of scored non-blank requests (see score_requests)."""
     return score_requests(model, requests)
 
 
@@ -189,4 +190,5 @@ def end_of_input_marker(spark: SparkSession, folder: str) -> None:
 
 
 def empty_marker_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty end-of-input marker folder, so its stream can start before any marker."""
     spark.createDataFrame([], REQUEST_SCHEMA).write.mode("append").parquet(folder)
