@@ -7,6 +7,7 @@ where it lies, with no shuffle. Outputs use arrays rather than ML vectors.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -277,3 +278,28 @@ def confidence_calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
             "accuracy",
         )
     )
+
+
+def unknown_request_terms(model: PipelineModel, requests: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent request terms that the model's vocabulary lacks.
+
+    Counts every occurrence (term, occurrences, requests holding it); ties go
+    to the smaller term. Terms come from the model's own text stages, and the
+    vocabulary (bounded by its size) is broadcast for the anti-join.
+    """
+    spark = requests.sparkSession
+    vocab = F.broadcast(
+        spark.createDataFrame(pa.table({"term": pa.array(model_parts(model).vocabulary, pa.string())}))
+    )
+    prep = PipelineModel(stages=[s for s in model.stages if _is_text_stage(s)])
+    terms = (
+        prep.transform(requests)
+        .select("request_id", F.explode_outer(TERMS_COL).alias("term"))
+        .filter(F.col("term").isNotNull())
+        .join(vocab, "term", "left_anti")
+    )
+    per_request = terms.groupBy("term", "request_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_request.groupBy("term").agg(
+        F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("requests")
+    )
+    return counts.orderBy(F.desc("occurrences"), F.asc("term")).limit(k)

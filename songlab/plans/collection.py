@@ -64,6 +64,11 @@ def catalog_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_match_rate(_pages(spark, folder), _lyrics(spark, folder))
 
 
+def page_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched genre and page offset: how often it was fetched, how often unreadably, and when."""
+    return page_io.page_fetch_history(_pages(spark, folder))
+
+
 def lookup_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Ambiguous lookup keys: several lyrics rows for one trimmed, lowercased title and artist."""
     return catalog.lookup_key_collisions(_lyrics(spark, folder))
@@ -162,3 +167,11 @@ LOOKUP_KEY_COLLISIONS_SQL = f"""SELECT {match_key('title')} AS title_key, {match
   count(*) AS n_rows, count(lyrics) AS n_with_lyrics, count(DISTINCT lyrics) AS n_distinct_lyrics,
   min(lyrics_id) FILTER (WHERE lyrics IS NOT NULL) AS chosen_lyrics_id
 FROM lyrics_lookup GROUP BY ALL HAVING count(*) >= 2"""
+
+PAGE_FETCH_HISTORY_SQL = """SELECT query_genre, page_offset, count(*) AS fetches,
+  count(*) FILTER (WHERE body IS NULL OR NOT json_valid(body)
+                   OR coalesce(json_type(body, '$.tracks.items'), '') <> 'ARRAY') AS bad_fetches,
+  min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+  CAST(max(CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body, '$.tracks.items') = 'ARRAY'
+           THEN json_array_length(body, '$.tracks.items') END) AS BIGINT) AS max_hits
+FROM search_pages GROUP BY query_genre, page_offset"""

@@ -76,6 +76,11 @@ def genre_prior_drift(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.genre_prior_drift(index, preds)
 
 
+def unknown_request_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent terms of scorable requests that the saved model does not know."""
+    return scoring.unknown_request_terms(fitted_model(spark, folder), _scorable(spark, folder))
+
+
 def request_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per client: deliveries, mean and largest delay from submission to arrival
     (seconds), and how many arrived more than an hour late."""

@@ -90,3 +90,18 @@ def malformed_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("page_id", "query_genre", "page_offset", "reason")
     )
+
+
+def page_fetch_history(pages: DataFrame, body_col: str = "body") -> DataFrame:
+    """Per searched genre and page offset: fetches, unreadable fetches, first and
+    last fetch time, and the most hits any fetch returned (repeated fetches of a
+    page may differ)."""
+    parsed = parse_pages(pages, body_col)
+    hits = F.when(F.col("reason").isNull(), F.size("parsed.tracks.items"))
+    return parsed.groupBy("query_genre", "page_offset").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad_fetches"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.max(hits).cast("long").alias("max_hits"),
+    )

@@ -54,6 +54,7 @@ CASES = {
     "request_volume_by_client": (serving.request_volume_by_client, serving.REQUEST_VOLUME_BY_CLIENT_SQL),
     "lookup_key_collisions": (collection.lookup_key_collisions, collection.LOOKUP_KEY_COLLISIONS_SQL),
     "request_arrival_delay": (serving.request_arrival_delay, serving.REQUEST_ARRIVAL_DELAY_SQL),
+    "page_fetch_history": (collection.page_fetch_history, collection.PAGE_FETCH_HISTORY_SQL),
 }
 
 

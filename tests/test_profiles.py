@@ -108,3 +108,20 @@ def test_request_vocabulary_coverage(spark):
         known = sum(1 for t in terms if t in vocab)
         assert (got[rid].n_terms, got[rid].n_known) == (len(terms), known)
     assert set(got) == seen
+
+
+def test_unknown_request_terms(spark):
+    vocab = set(model_parts(fitted_model(spark, folder("sf0.01"))).vocabulary)
+    requests = serving.requests_table(spark, folder("sf0.01")).toPandas()
+    occurrences, holders, seen = Counter(), Counter(), set()
+    for rid, lyrics in zip(requests["request_id"], requests["lyrics"]):
+        if lyrics is None or not re.search(r"[^\s\x1c-\x1f]", lyrics) or rid in seen:
+            continue
+        seen.add(rid)
+        unknown = [t for t in py_terms(lyrics) if t not in vocab]
+        occurrences.update(unknown)
+        holders.update(set(unknown))
+    expect = sorted(occurrences.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    got = serving.unknown_request_terms(spark, folder("sf0.01")).collect()
+    assert [(r.term, r.occurrences) for r in got] == expect
+    assert all(r.requests == holders[r.term] for r in got)
