@@ -98,3 +98,39 @@ def test_hourly_counts_within_watermark_bounds(spark, model):
         n = got.get((key[0].to_pydatetime().replace(tzinfo=None), key[1]), 0)
         assert low <= n <= total, (key, low, n, total)
     assert sum(got.values()) <= len(scored)
+
+
+def test_hourly_counts_survive_restart(spark, model, request_parts):
+    base, chunks, requests = request_parts
+    src = f"{base}/counts_src"
+    markers = f"{base}/counts_markers"
+    run = tempfile.mkdtemp(prefix="songlab-counts-")
+    rs.empty_marker_folder(spark, markers)
+
+    def run_once():
+        scored = rs.prediction_stream(model, rs.read_request_stream(spark, src, max_files_per_trigger=1))
+        counts = rs.hourly_prediction_counts(scored, rs.read_request_stream(spark, markers))
+        rs.run_until_drained(counts, f"{run}/sink", f"{run}/ckpt")
+
+    for chunk in chunks[:2]:
+        spark.createDataFrame(chunk, rs.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_once()
+    for chunk in chunks[2:]:
+        spark.createDataFrame(chunk, rs.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_once()
+    rs.end_of_input_marker(spark, markers)
+    run_once()
+
+    got = spark.read.parquet(f"{run}/sink").toPandas()
+    assert not got.duplicated(["window_start", "predicted_genre"]).any()
+    scored = rs.score_requests(model, spark.createDataFrame(requests, rs.REQUEST_SCHEMA)).toPandas()
+    scored = scored.sort_values("received_at", kind="stable")
+    latest = scored["submitted_at"].cummax().shift(1)
+    scored["late"] = scored["submitted_at"] < latest - pd.Timedelta(hours=2)
+    scored["window"] = scored["submitted_at"].dt.floor("h")
+    total = scored.groupby(["window", "predicted_genre"]).size()
+    on_time = scored[~scored["late"]].groupby(["window", "predicted_genre"]).size()
+    emitted = {(r.window_start, r.predicted_genre): r.n_rows for r in got.itertuples()}
+    for key, n_all in total.items():
+        n = emitted.get((key[0], key[1]), 0)
+        assert on_time.get(key, 0) <= n <= n_all, (key, n)
