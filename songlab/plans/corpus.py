@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songlab.functions import text
 from songlab.operators import corpus, profile
 from songlab.plans import sql_text as sql
-from songlab.session import materialize, new_run_dir, spread
+from songlab.session import new_run_dir, spread
 from songlab.sources import csv as csv_io
 from songlab.sources.tables import read_table
 
@@ -37,7 +37,9 @@ def run_merge(spark: SparkSession, base: DataFrame, supplement: DataFrame, out_d
     csv_io.write_corpus_csv(corpus.clean_supplement(supplement), f"{out_dir}/supplement_clean")
     invalid = corpus.invalid_release_dates(supplement)
     invalid.write.mode("overwrite").parquet(f"{out_dir}/invalid_release_dates")
-    merged = materialize(corpus.merge_song_corpora(base, supplement))
+    # Not checkpointed: the merge is narrow, and the shape counts below read
+    # only the date and genre columns, so recomputing beats rewriting the corpus.
+    merged = corpus.merge_song_corpora(base, supplement)
     csv_io.write_corpus_csv(merged, f"{out_dir}/merged")
     for row in corpus.corpus_shape(merged).collect():
         print(f"{row.table_name}: {row.n_rows} rows x {row.n_columns} columns")

@@ -107,8 +107,7 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
     """The best grid point, refit on all training rows, with its vocabulary and genre counts."""
     train = train_rows(spark, folder)
-    cv = materialize(tuning.cross_validate_grid(train))
-    _, summary = tuning.refit_best(train, cv)
+    _, summary = tuning.refit_best(train, tuning.cross_validate_grid(train))
     return spark.createDataFrame(
         [summary],
         "grid_index int, vocab_size int, min_df int, smoothing double, mean_accuracy double, n_terms int, n_genres int",
@@ -224,13 +223,13 @@ def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFr
     train, test = tuning.train_test(merged)
     # Stemmed once: the grid search and the refit both read these terms.
     terms = materialize(prepare_terms(train).select("doc_id", "genre", TERMS_COL))
-    cv = materialize(tuning.cross_validate_grid(terms))
+    cv = tuning.cross_validate_grid(terms)
     model, summary = tuning.refit_best(terms, cv)
     print(f"best settings: {summary}")
     save_model(model, f"{out_dir}/genre_model")
     predictions = materialize(scoring.holdout_predictions(model, test))
     write_holdout_predictions(predictions, f"{out_dir}/holdout_predictions")
-    per_genre = materialize(scoring.accuracy_by_genre(predictions))
+    per_genre = scoring.accuracy_by_genre(predictions)
     overall = per_genre.agg(F.sum("correct").alias("c"), F.sum("total").alias("t")).collect()[0]
     if overall.t:
         print(f"test accuracy: {overall.c / overall.t:.4f} ({overall.c} of {overall.t})")
