@@ -149,30 +149,38 @@ def assemble_song_catalog(pages: DataFrame, lyrics: DataFrame, ranges=COLLECTED_
 
 
 def catalog_match_rate(pages: DataFrame, lyrics: DataFrame) -> DataFrame:
-    """Per searched genre: pages, unreadable pages, hits, hits with lyrics and the rate."""
-    parsed = parse_pages(pages)
-    page_counts = parsed.groupBy("query_genre").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_pages"),
+    """Per searched genre: pages, unreadable pages, hits, hits with lyrics and the rate.
+
+    Each page body is parsed once: ``posexplode_outer`` gives every page at
+    least one row (position null when it has no hits or cannot be read), so
+    pages, unreadable pages, hits and matches all come from one aggregation.
+    """
+    rows = parse_pages(pages).select(
+        "page_id",
+        "query_genre",
+        "reason",
+        F.posexplode_outer("parsed.tracks.items").alias("position", "hit"),
     )
-    hit_counts = (
-        match_hits(flatten_track_pages(pages), lyrics)
-        .groupBy("query_genre")
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.count("lyrics_id").alias("matched"),
-        )
+    hits = rows.select(
+        "query_genre",
+        "reason",
+        "position",
+        F.col("hit.name").alias("track_name"),
+        F.get(F.col("hit.artists"), 0)["name"].alias("artist_name"),
+    )
+    counts = match_hits(hits, lyrics).groupBy("query_genre").agg(
+        F.count_if(F.col("position").isNull() | (F.col("position") == 0)).alias("pages"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad_pages"),
+        F.count("position").alias("hits"),
+        F.count("lyrics_id").alias("matched"),
     )
-    joined = page_counts.join(hit_counts, "query_genre", "left")
-    hits = F.coalesce(F.col("hits"), F.lit(0)).cast("long")
-    matched = F.coalesce(F.col("matched"), F.lit(0)).cast("long")
-    return joined.select(
+    return counts.select(
         "query_genre",
         "pages",
         "bad_pages",
-        hits.alias("hits"),
-        matched.alias("matched"),
-        F.when(hits > 0, matched / hits).alias("match_rate"),
+        "hits",
+        "matched",
+        F.when(F.col("hits") > 0, F.col("matched") / F.col("hits")).alias("match_rate"),
     )
 
 
