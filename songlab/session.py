@@ -61,20 +61,25 @@ def materialize(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+# Inputs smaller than this many file splits are spread over the cores.
+SPREAD_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a small ``df`` over the cluster's cores before Python work.
 
     A small input stored as one file would otherwise be stemmed by a single
     task. "Small" means the optimizer's size estimate (no job runs) is below
-    one ``spark.sql.files.maxPartitionBytes`` split per core, so file
-    splitting alone could not keep the cores busy. Larger inputs already
-    arrive in enough splits and pass through unchanged, with no shuffle.
+    ``SPREAD_SPLITS`` file splits (``spark.sql.files.maxPartitionBytes``
+    each), i.e. an input that file splitting would read with only a few tasks;
+    spreading it shuffles at most that much, whatever the cluster size.
+    Larger inputs already arrive in many splits and pass through unchanged.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate < cores * split:
+    if estimate < SPREAD_SPLITS * split:
         return df.repartition(cores)
     return df
 
