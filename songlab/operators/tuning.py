@@ -99,17 +99,18 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
 
     ``train`` holds the training rows (doc_id, genre, lyrics), or already
     their classifier ``terms``; rows are stemmed once and hash-partitioned by
-    doc_id. Each
-    fold's model is refit from the other folds' counts: genre index, vocabulary
-    (min_df, size) and smoothing, exactly as fit_text_classifier would fit it.
+    doc_id. Each fold's model is refit from the other folds' counts: genre
+    index, vocabulary (min_df, size) and smoothing, exactly as
+    fit_text_classifier would fit it.
     Held-out rows are scored by prior plus count-weighted log likelihoods;
     exact ties go to the lowest label index and an unseen genre counts wrong.
     """
     spark = train.sparkSession
-    # Term counts per (doc, term), hash-partitioned by doc_id and kept for the whole search: every per-document aggregation below then
-    # runs inside its partition with no further shuffle. A null-term anchor row
-    # per document keeps documents without vocabulary terms (scored by priors).
-    # Cached rather than checkpointed because a checkpoint does not keep the
+    # Term counts per (doc, term), hash-partitioned by doc_id and kept for the
+    # whole search: every per-document aggregation below then runs inside its
+    # partition with no further shuffle. A null-term anchor row per document
+    # keeps documents without vocabulary terms (scored by priors). Cached
+    # rather than checkpointed because a checkpoint does not keep the
     # partitioning; lost blocks are recomputed from the short lineage.
     if "terms" in train.columns:
         stemmed = assign_folds(train, seed=seed).select("doc_id", "fold", "genre", "terms")
