@@ -144,6 +144,40 @@ def _shuffle_partitions(spark) -> int:
         return spark.sparkContext.defaultParallelism
 
 
+def _top_terms(term_stats: DataFrame, min_df_values: F.Column, max_vs: int) -> DataFrame:
+    """(held, md, term, rank): the ``max_vs`` highest-count terms of each
+    (fold, min_df) with their 1-based rank (count descending, then term).
+
+    A histogram of counts per (fold, min_df) gives, for every count value, how
+    many eligible terms rank above it; only count values that reach into the
+    top ``max_vs`` are kept (at most ``max_vs`` per group, a bounded
+    broadcast), and terms are ranked within (fold, min_df, count). No task
+    sorts a whole fold's vocabulary; the largest group is the set of terms
+    tied at the cutoff count.
+    """
+    eligible = term_stats.select(
+        "held", "term", "cf",
+        F.explode(F.filter(min_df_values, lambda md: md <= F.col("df"))).alias("md"),
+    )
+    above = Window.partitionBy("held", "md").orderBy(F.desc("cf")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cutoffs = (
+        eligible.groupBy("held", "md", "cf")
+        .agg(F.count(F.lit(1)).alias("n_terms"))
+        .withColumn("higher", F.sum("n_terms").over(above) - F.col("n_terms"))
+        .filter(F.col("higher") < max_vs)
+        .select("held", "md", "cf", "higher")
+    )
+    within = F.row_number().over(Window.partitionBy("held", "md", "cf").orderBy("term"))
+    return (
+        eligible.join(F.broadcast(cutoffs), ["held", "md", "cf"])
+        .withColumn("rank", F.col("higher") + within)
+        .filter(F.col("rank") <= max_vs)
+        .select("held", "md", "term", "rank")
+    )
+
+
 def _keep(df: DataFrame, held: list[DataFrame]) -> DataFrame:
     """Cache a small table reused within the search; released when the search ends."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -191,17 +225,7 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
         F.sum("T").alias("cf"), F.sum("D").alias("df")
     )
     min_df_values = F.array(*[F.lit(md) for md in grid.min_dfs])
-    rank = F.row_number().over(
-        Window.partitionBy("held", "md").orderBy(F.desc("cf"), F.asc("term"))
-    )
-    ranks = (
-        term_stats.select(
-            "held", "term", "cf", F.explode(F.filter(min_df_values, lambda md: md <= F.col("df"))).alias("md")
-        )
-        .withColumn("rank", rank)
-        .filter(F.col("rank") <= max_vs)
-        .select("held", "md", "term", "rank")
-    )
+    ranks = _top_terms(term_stats, min_df_values, max_vs)
     ranked_counts = ranks.join(train_counts.select("held", "term", "genre", "T"), ["held", "term"])
     ranked_counts = ranked_counts.join(labels.select("held", "genre", "c"), ["held", "genre"])
 
