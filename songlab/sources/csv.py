@@ -2,7 +2,11 @@
 
 Quotes are escaped by doubling them, edge spaces are written as they are, and
 null and empty strings are both written as an empty field, which reads back as
-null. Fields may hold line breaks, so readers parse multi-line records.
+null. Fields may hold line breaks, so readers parse multi-line records by
+default; a multi-line file is read by one task, so parallelism comes from the
+number of files. Tables whose fields hold no line breaks (the merged corpus,
+whose text fields are sanitized) can be read with ``multi_line=False``, which
+lets Spark split large files.
 """
 
 from __future__ import annotations
@@ -59,9 +63,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read header CSV written by :func:`write_csv` with a declared schema."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_corpus_csv(df: DataFrame, path: str) -> None:
@@ -69,9 +74,11 @@ def write_corpus_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
+def read_corpus_csv(
+    spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA, multi_line: bool = True
+) -> DataFrame:
     """Read a corpus CSV back with its declared column types."""
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, multi_line)
 
 
 def write_predictions(df: DataFrame, path: str) -> None:

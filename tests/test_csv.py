@@ -19,3 +19,14 @@ def test_corpus_round_trip_edge_fields(spark):
     back = sorted(csv_io.read_corpus_csv(spark, path).collect())
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert [tuple(r) for r in back] == expected
+
+
+def test_sanitized_corpus_reads_the_same_without_multiline(spark):
+    from songlab.plans.corpus import merged_corpus
+    from tests.conftest import folder
+
+    path = tempfile.mkdtemp(prefix="songlab-csv-") + "/merged"
+    csv_io.write_corpus_csv(merged_corpus(spark, folder("sf0.01")), path)
+    split = sorted(csv_io.read_corpus_csv(spark, path, multi_line=False).collect())
+    whole = sorted(csv_io.read_corpus_csv(spark, path).collect())
+    assert split == whole
