@@ -152,10 +152,17 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    # Walk the key's rows batch by batch, keeping only the earliest one, so a
+    # request id delivered many times never sits in memory all at once.
+    first = None
+    for rows in batches:
+        if state.exists or rows.empty:
+            continue
+        candidate = rows.loc[[rows["received_at"].idxmin()]]
+        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
+            first = candidate
+    if first is None:
         return
-    first = rows.sort_values("received_at", kind="stable").head(1)
     received = pd.Timestamp(first["received_at"].iloc[0])
     state.update((received.to_pydatetime(),))
     state.setTimeoutTimestamp(int(received.timestamp() * 1000) + REDELIVERY_SECONDS * 1000)
