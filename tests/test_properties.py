@@ -4,7 +4,9 @@ distributions, and Python evaluation confined to the stemmer."""
 from __future__ import annotations
 
 import math
+import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -45,8 +47,13 @@ def test_matched_and_unmatched_hits_partition_all_hits(spark):
     assert not matched & unmatched
 
 
-def test_request_probabilities_sum_to_one(spark):
-    rows = serving.predict_requests_batch(spark, folder("sf0.01")).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_probabilities_sum_to_one(spark, scale):
+    if not os.path.isdir(folder(scale)):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    rows = serving.predict_requests_batch(spark, folder(scale)).collect()
+    ids = [r.request_id for r in rows]
+    assert len(ids) == len(set(ids))
     assert rows
     for r in rows:
         assert math.isclose(sum(r.probabilities.values()), 1.0, rel_tol=1e-9)
