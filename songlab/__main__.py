@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m songlab JOB FOLDER [--out PATH] [--rows N]
+    python -m songlab JOB FOLDER [--model PATH] [--out PATH] [--rows N]
     python -m songlab --list
 
 FOLDER holds the Parquet tables. The result is written as Parquet to PATH when
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("--out", help="write the result as Parquet here (overwriting)")
+    parser.add_argument("--model", help="saved model folder for prediction jobs, which then train nothing")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -50,10 +51,13 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"songlab-{args.job}").getOrCreate()
+    if args.model:
+        spark.conf.set(serving.MODEL_DIR_CONF, args.model)
     try:
         result = available[args.job](spark, args.folder)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
+            print(f"result: {args.out}")
         else:
             result.show(args.rows, truncate=80)
     finally:

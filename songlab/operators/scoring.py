@@ -103,7 +103,7 @@ def precision_recall_by_genre(predictions: DataFrame) -> DataFrame:
                 F.struct(F.col("genre").alias("g"), F.lit(1).alias("t"), F.lit(0).alias("p"), hit.alias("tp")),
                 F.struct(
                     F.col("predicted_genre").alias("g"), F.lit(0).alias("t"), F.lit(1).alias("p"),
-                    F.lit(None).cast("long").alias("tp"),
+                    F.lit(0).cast("long").alias("tp"),
                 ),
             )
         ).alias("s")
@@ -125,7 +125,9 @@ def precision_recall_by_genre(predictions: DataFrame) -> DataFrame:
 
 def distinctive_terms_by_genre(weights: DataFrame, k: int = 10) -> DataFrame:
     """Per genre, the ``k`` terms whose likelihood most exceeds their mean over genres."""
-    mean = F.avg("log_likelihood").over(Window.partitionBy("term"))
+    # Added up in one fixed order, so that terms with equal weights get equal lifts.
+    values = F.sort_array(F.collect_list("log_likelihood").over(Window.partitionBy("term")))
+    mean = F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
     lifted = weights.withColumn("lift", F.col("log_likelihood") - mean)
     rank = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("lift"), F.asc("term")))
     return (

@@ -14,6 +14,8 @@ from songlab.session import new_run_dir
 from songlab.sources.models import load_model, save_model
 from songlab.sources.tables import read_table
 
+MODEL_DIR_CONF = "songlab.model.dir"
+
 
 def requests_table(spark: SparkSession, folder: str) -> DataFrame:
     """The submitted-request table of ``folder``."""
@@ -21,9 +23,12 @@ def requests_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serving_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved-settings model, saved to and loaded from a model folder as serving does."""
-    path = new_run_dir(spark, "serving_model") + "/genre_model"
-    save_model(fitted_model(spark, folder), path)
+    """The model folder that ``songlab.model.dir`` names; if it is unset, a model fitted on the
+    folder's corpus, saved and loaded again."""
+    path = spark.conf.get(MODEL_DIR_CONF, None)
+    if not path:
+        path = new_run_dir(spark, "serving_model") + "/genre_model"
+        save_model(fitted_model(spark, folder), path)
     return load_model(path)
 
 
@@ -50,35 +55,35 @@ def _scorable(spark, folder):
 
 def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Per request and model genre: probability and winner flag (distribution chart data)."""
-    return scoring.class_probabilities(fitted_model(spark, folder), _scorable(spark, folder))
+    return scoring.class_probabilities(serving_model(spark, folder), _scorable(spark, folder))
 
 
 def top_vs_other(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: winning genre's probability against all others (pie chart data)."""
-    return scoring.top_vs_other(fitted_model(spark, folder), _scorable(spark, folder))
+    return scoring.top_vs_other(serving_model(spark, folder), _scorable(spark, folder))
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: 'genre (xx.xx%)' display text."""
-    preds = scoring.predict_requests(fitted_model(spark, folder), _scorable(spark, folder))
+    preds = scoring.predict_requests(serving_model(spark, folder), _scorable(spark, folder))
     return scoring.prediction_summary(preds)
 
 
 def request_vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: terms, terms the model knows, and their share."""
-    return scoring.request_vocabulary_coverage(fitted_model(spark, folder), _scorable(spark, folder))
+    return scoring.request_vocabulary_coverage(serving_model(spark, folder), _scorable(spark, folder))
 
 
 def genre_prior_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's share of predictions against its share of training rows."""
     index = tuning.index_genres(train_rows(spark, folder))
-    preds = scoring.predict_requests(fitted_model(spark, folder), _scorable(spark, folder))
+    preds = scoring.predict_requests(serving_model(spark, folder), _scorable(spark, folder))
     return scoring.genre_prior_drift(index, preds)
 
 
 def unknown_request_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent terms of scorable requests that the saved model does not know."""
-    return scoring.unknown_request_terms(fitted_model(spark, folder), _scorable(spark, folder))
+    return scoring.unknown_request_terms(serving_model(spark, folder), _scorable(spark, folder))
 
 
 def request_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:

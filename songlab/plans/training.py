@@ -24,8 +24,6 @@ from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
 from songlab.sources.models import load_model, save_model
 
-_MODELS: dict[tuple, PipelineModel] = {}
-
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows (80% by key hash) of the folder's merged corpus."""
@@ -38,11 +36,8 @@ def test_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, folder: str, settings: dict = SAVED_SETTINGS, stemmed: bool = True) -> PipelineModel:
-    """The classifier fitted on the folder's training rows, fitted once per process."""
-    key = (spark.sparkContext.applicationId, folder, tuple(sorted(settings.items())), stemmed)
-    if key not in _MODELS:
-        _MODELS[key] = fit_text_classifier(train_rows(spark, folder), stemmed=stemmed, **settings)
-    return _MODELS[key]
+    """The classifier fitted on the folder's training rows."""
+    return fit_text_classifier(train_rows(spark, folder), stemmed=stemmed, **settings)
 
 
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,9 +100,12 @@ def cross_validate_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
-    """The best grid point, refit on all training rows, with its vocabulary and genre counts."""
+    """The best grid point, refit on all training rows and saved, with its vocabulary and genre counts."""
     train = train_rows(spark, folder)
-    _, summary = tuning.refit_best(train, tuning.cross_validate_grid(train))
+    model, summary = tuning.refit_best(train, tuning.cross_validate_grid(train))
+    path = new_run_dir(spark, "refit") + "/genre_model"
+    save_model(model, path)
+    print(f"refit model: {path}")
     return spark.createDataFrame(
         [summary],
         "grid_index int, vocab_size int, min_df int, smoothing double, mean_accuracy double, n_terms int, n_genres int",
@@ -137,11 +135,19 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_documents(fitted_model(spark, folder), test_rows(spark, folder))
 
 
-def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven-column prediction table of the test rows."""
+def _predictions(spark, folder):
     return scoring.holdout_predictions(fitted_model(spark, folder), test_rows(spark, folder))
 
 
+def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-column prediction table of the test rows, also written as header CSV."""
+    predictions = materialize(_predictions(spark, folder))
+    path = new_run_dir(spark, "predictions") + "/holdout"
+    write_holdout_predictions(predictions, path)
+    print(f"holdout predictions: {path}")
+    return predictions
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Overall share of test rows predicted right."""
     return scoring.holdout_accuracy(score_documents(spark, folder))
@@ -149,17 +155,17 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def accuracy_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Correct, total and accuracy (recall) per true genre of the test rows."""
-    return scoring.accuracy_by_genre(holdout_predictions(spark, folder))
+    return scoring.accuracy_by_genre(_predictions(spark, folder))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows per (true genre, predicted genre) pair."""
-    return scoring.confusion_matrix(holdout_predictions(spark, folder))
+    return scoring.confusion_matrix(_predictions(spark, folder))
 
 
 def precision_recall_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 per genre on the test rows."""
-    return scoring.precision_recall_by_genre(holdout_predictions(spark, folder))
+    return scoring.precision_recall_by_genre(_predictions(spark, folder))
 
 
 def distinctive_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +175,7 @@ def distinctive_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Reliability of the saved-settings model's confidence on the test rows, in ten bins."""
-    return scoring.confidence_calibration(holdout_predictions(spark, folder))
+    return scoring.confidence_calibration(_predictions(spark, folder))
 
 
 def model_save_and_reload(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +215,7 @@ def first_predictions(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
 def predictions_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prediction table as CSV and show the first ten rows read back as text."""
     path = new_run_dir(spark, "predictions") + "/holdout"
-    write_holdout_predictions(holdout_predictions(spark, folder), path)
+    write_holdout_predictions(_predictions(spark, folder), path)
     return first_predictions(spark, path)
 
 

@@ -61,32 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
-# Inputs smaller than this many file splits are spread over the cores.
-SPREAD_SPLITS = 8
+PYTHON_PARTITIONS_CONF = "songlab.python.partitions"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small ``df`` over the cluster's cores before Python work.
-
-    A small input stored as one file would otherwise be stemmed by a single
-    task. "Small" means the optimizer's size estimate (no job runs) is below
-    ``SPREAD_SPLITS`` file splits (``spark.sql.files.maxPartitionBytes``
-    each), i.e. an input that file splitting would read with only a few tasks;
-    spreading it shuffles at most that much, whatever the cluster size.
-    Larger inputs already arrive in many splits and pass through unchanged.
+    """Deal ``df`` out to the number of tasks that ``songlab.python.partitions`` names.
+
+    Python work such as stemming runs once per input split. Where a table lies in fewer
+    files than the cluster has cores, set the number to use them all; if it is unset, the
+    rows stay as they were read.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate < SPREAD_SPLITS * split:
-        return df.repartition(cores)
-    return df
-
-
-def _bytes(value: str) -> int:
-    text = value.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
+    partitions = df.sparkSession.conf.get(PYTHON_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -1,57 +1,37 @@
-"""Stored track-search responses: parse against a declared schema, flatten, quarantine."""
+"""Stored track-search responses: parse, flatten, quarantine."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT_COLUMN = "_corrupt_body"
-
-# The part of a search response the collector reads. Extra fields are ignored.
-HIT_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("artists", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
-        T.StructField("album", T.StructType([T.StructField("release_date", T.StringType())])),
-    ]
-)
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "tracks",
-            T.StructType(
-                [
-                    T.StructField("offset", T.LongType()),
-                    T.StructField("total", T.LongType()),
-                    T.StructField("items", T.ArrayType(HIT_SCHEMA)),
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
 
 
 def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``parsed`` (the page struct) and ``reason`` (null for a readable page).
+    """Add ``parsed`` (the part of the page that the collector reads) and ``reason`` (null for a readable page).
 
     ``reason`` is 'null_body', 'invalid_json' or 'no_items' (valid JSON without
-    an array at tracks.items). An empty items array is a readable page.
+    an array at tracks.items). An empty items array is a readable page, and an
+    item that is no object is a hit without fields.
     """
-    parsed = F.from_json(
-        F.col(body_col),
-        PAGE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
+    # The parser ignores text after a value. In brackets, a body must be an array of one value.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    hit = lambda v: F.struct(
+        F.try_variant_get(v, "$.name", "string").alias("name"),
+        F.transform(
+            F.try_variant_get(v, "$.artists", "array<variant>"),
+            lambda a: F.struct(F.try_variant_get(a, "$.name", "string").alias("name")),
+        ).alias("artists"),
+        F.struct(F.try_variant_get(v, "$.album.release_date", "string").alias("release_date")).alias("album"),
+    )
+    items = F.transform(F.try_variant_get(wrapped, "$[0].tracks.items", "array<variant>"), hit)
+    values = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
+    with_page = pages.withColumns(
+        {"parsed": F.struct(F.struct(items.alias("items")).alias("tracks")), "reason": F.coalesce(values == 1, F.lit(False))}
     )
-    with_page = pages.withColumn("parsed", parsed)
-    items = F.col("parsed.tracks.items")
-    corrupt = F.col(f"parsed.{CORRUPT_COLUMN}")
     reason = (
         F.when(F.col(body_col).isNull(), "null_body")
-        # Only bodies that failed to parse are re-checked for JSON validity.
-        .when(corrupt.isNotNull() & F.get_json_object(body_col, "$").isNull(), "invalid_json")
-        .when(items.isNull(), "no_items")
+        .when(~F.col("reason"), "invalid_json")
+        .when(F.col("parsed.tracks.items").isNull(), "no_items")
     )
     return with_page.withColumn("reason", reason)
 

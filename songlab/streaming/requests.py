@@ -148,7 +148,7 @@ def hourly_prediction_counts(scored: DataFrame, markers: DataFrame | None = None
     return counted.select(F.col("window.start").alias("window_start"), "predicted_genre", "n_rows")
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_arrival(batches: Iterator[pd.DataFrame], state: GroupState, zone: str) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
@@ -165,7 +165,9 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         return
     received = pd.Timestamp(first["received_at"].iloc[0])
     state.update((received.to_pydatetime(),))
-    state.setTimeoutTimestamp(int(received.timestamp() * 1000) + REDELIVERY_SECONDS * 1000)
+    # Rows carry the session's local time. The later reading of a repeated hour is never too early.
+    instant = received.tz_localize(zone, ambiguous=False, nonexistent="shift_forward")
+    state.setTimeoutTimestamp(int(instant.timestamp() * 1000) + REDELIVERY_SECONDS * 1000)
     yield first
 
 
@@ -175,11 +177,12 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
     Keyed state holds one timestamp per request id and expires once the
     received_at watermark passes the redelivery window.
     """
+    zone = requests.sparkSession.conf.get("spark.sql.session.timeZone")
     return (
         requests.withWatermark("received_at", REDELIVERY_WINDOW)
         .groupBy("request_id")
         .applyInPandasWithState(
-            _first_arrival,
+            lambda key, batches, state: _first_arrival(batches, state, zone),
             outputStructType=REQUEST_SCHEMA,
             stateStructType="first_received timestamp",
             outputMode="append",
