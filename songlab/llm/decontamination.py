@@ -37,6 +37,7 @@ COPIED = 0.7
 PARAPHRASED = 0.5
 #: Where a benchmark has no answers, an item's rarest words stand for its answer.
 ANSWER_WORDS = 5
+PART_DOCUMENTS = 500
 HITS = "doc_id long, doc long, item_id long, share double, answered boolean"
 
 
@@ -97,6 +98,12 @@ def encoded(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
             done += len(texts)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most PART_DOCUMENTS, which bound the memory for their passages."""
+    for batch in batches:
+        yield from (batch.slice(i, PART_DOCUMENTS) for i in range(0, batch.num_rows, PART_DOCUMENTS))
+
+
 def document_counts(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     """For each code, the number of documents that have it."""
     counts = np.zeros(len(items.vocabulary) + 1, dtype=np.int64)
@@ -139,7 +146,7 @@ def gram_sketch(
     """This task's part of A'A T for the passage matrix A and the random test matrix T."""
     total = np.zeros(test.shape)
     space = (weights[:, None] * test).astype(np.float32)
-    for batch in batches:
+    for batch in parts(batches):
         vectors, own, start, codes, segment = passages(items.stored(batch), weights, space)
         if not len(vectors):
             continue
@@ -201,21 +208,19 @@ def item_hits(
     length = np.maximum(np.linalg.norm(wanted, axis=1), 1e-6)
     wanted = (wanted / length[:, None]).T.astype(np.float32)
     answers = [a if a is not None else rare_words(w, weights) for w, a in zip(items.words, items.answers, strict=True)]
-    for batch in batches:
+    for batch in parts(batches):
         texts = items.stored(batch)
         vectors, own, start, _, _ = passages(texts, weights, space)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
-        for a in range(0, len(vectors), 10_000):
-            part = vectors[a : a + 10_000]
-            along = part @ wanted
-            near = (along >= min_cosine * np.linalg.norm(part, axis=1, keepdims=True)) & (along >= MIN_REACH * length)
-            for p, q in zip(*np.nonzero(near), strict=True):
-                doc, item = int(own[a + p]), int(of[q])
-                words, at = items.words[item], int(start[a + p])
-                around = texts[doc][max(0, at - len(words)) : at + 2 * SEGMENT + len(words)]
-                share = common_length(words, around) / len(words)
-                answered = share >= PARAPHRASED and bool(np.isin(answers[item], around).mean() >= 0.8)
-                best[doc, item] = max(best.get((doc, item), (0.0, False)), (share, answered))
+        along = vectors @ wanted
+        near = (along >= min_cosine * np.linalg.norm(vectors, axis=1, keepdims=True)) & (along >= MIN_REACH * length)
+        for p, q in zip(*np.nonzero(near), strict=True):
+            doc, item, at = int(own[p]), int(of[q]), int(start[p])
+            words = items.words[item]
+            around = texts[doc][max(0, at - len(words)) : at + 2 * SEGMENT + len(words)]
+            share = common_length(words, around) / len(words)
+            answered = share >= PARAPHRASED and bool(np.isin(answers[item], around).mean() >= 0.8)
+            best[doc, item] = max(best.get((doc, item), (0.0, False)), (share, answered))
         which = pa.array([d for d, _ in best], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
