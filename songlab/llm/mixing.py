@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from songlab.llm.common import packed, unpacked, words
+from songlab.llm.common import packed, unpacked, words, written
 
 #: Key cells per natural-log unit. An exponential key has a log density of at most 1/e whatever
 #: its weight, so one cell holds at most 1 / (e * 4096), about 0.009%, of a source's documents.
@@ -86,23 +86,25 @@ def mix_sources(
     rows = docs.select(
         packed(docs),
         F.col(source).alias("source"),
+        # Never null, so that the join below finds rows where the window has put them.
+        F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("name"),
         F.size(words(body)).cast("long").alias("size"),
         (-F.log(uniform) / quality_weight(F.col(text))).alias("key"),
         F.col(doc_id).alias("id"),
     ).withColumn("cell", F.floor(F.log("key") * CELLS_PER_LOG))
 
     # Running sums in two levels: over the cells of a source, then within one cell.
-    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
+    cells = written(rows.groupBy("name", "source", "cell").agg(F.sum("size").alias("cell_size")), "key-cells")
     targets = source_targets(cells, "source", "cell_size", weights, budget, max_epochs)
     by_cell = W.partitionBy("source").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
     starts = cells.select(
-        F.col("source").alias("s"), F.col("cell").alias("c"), F.coalesce(F.sum("cell_size").over(by_cell), F.lit(0)).alias("start")
-    ).join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source")
+        F.col("name").alias("n"), F.col("source").alias("s"), F.col("cell").alias("c"), F.coalesce(F.sum("cell_size").over(by_cell), F.lit(0)).alias("start")
+    ).join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("s", "source")
 
-    within = W.partitionBy("source", "cell").orderBy("key", "id", "size").rowsBetween(W.unboundedPreceding, W.currentRow)
+    within = W.partitionBy("name", "cell").orderBy("key", "id", "size").rowsBetween(W.unboundedPreceding, W.currentRow)
     placed = (
         rows.withColumn("upto", F.sum("size").over(within))
-        .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c")))
+        .join(starts, (F.col("name") == F.col("n")) & (F.col("cell") == F.col("c")))
     )
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from songlab.llm.common import packed, unpacked
+from songlab.llm.common import packed, unpacked, written
 
 BITS = 5
 #: A cell is numbered in so many parts, so that one full cell isn't sorted by one task.
@@ -78,14 +78,15 @@ def log_cell(value: Column, bits: int = BITS) -> Column:
 def with_ordinal_cell(rows: DataFrame, column: str, cell: str, bits: int = BITS) -> DataFrame:
     """Add a label's place among all distinct labels, scaled to the grid; null comes first.
 
-    The window sorts the distinct labels only.
+    The window sorts the distinct labels only. They are written first, so that Spark knows their
+    size and need not shuffle the rows to join a few of them.
     """
     labels = rows.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     place = F.row_number().over(W.orderBy(F.col("label").asc_nulls_first())) - 1
     cells = labels.select(
         "label", F.floor(place * (1 << bits) / F.count(F.lit(1)).over(W.partitionBy())).cast("int").alias(cell)
     )
-    return rows.join(cells, F.col(column).eqNullSafe(F.col("label"))).drop("label")
+    return rows.join(written(cells, "label-cells"), F.col(column).eqNullSafe(F.col("label"))).drop("label")
 
 
 def shard_documents(
