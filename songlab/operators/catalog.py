@@ -2,8 +2,8 @@
 
 The collector reads three pages per searched genre, looks every hit's lyrics up
 by title and first artist, cleans the lyrics text and keeps one row per song.
-Here that is one declarative plan: a narrow flatten, one aggregation of the
-lookup to a row per key, an equi-join and a keep-first aggregation.
+Here that is a narrow flatten, a keep-first aggregation of the hits, one aggregation
+of the lookup to a row per key, and an equi-join that fetches each text once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songlab.functions.text import collapse_whitespace, strip_header_line, trim_whitespace
+from songlab.session import materialize
 from songlab.sources.pages import flatten_track_pages, parse_pages
 
 # Rank ranges of the three pages the collector reads per genre (bounds included).
@@ -32,38 +33,36 @@ def match_key(c) -> F.Column:
     return F.lower(trim_whitespace(c))
 
 
-def lyrics_by_key(lyrics: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """One candidate per (title, artist) key: the lowest lyrics_id with non-null lyrics.
-
-    ``wanted`` (title_key, artist_key) limits the lookup to keys some hit
-    needs before any text is shuffled: when AQE can broadcast the wanted keys
-    the lookup is filtered map-side; otherwise the semi-join's key
-    partitioning is reused by the aggregation. Partial aggregation runs
-    before the shuffle, so a hot artist such as 'Traditional' only
-    contributes one row per title and map task.
-    """
-    keyed = lyrics.filter(F.col("lyrics").isNotNull()).select(
-        match_key("title").alias("title_key"),
-        match_key("artist").alias("artist_key"),
-        "lyrics_id",
-        "lyrics",
-    )
-    if wanted is not None:
-        keyed = keyed.join(wanted, ["title_key", "artist_key"], "left_semi")
-    best = F.min(F.struct("lyrics_id", "lyrics"))
-    return keyed.groupBy("title_key", "artist_key").agg(best.alias("best")).select(
-        "title_key", "artist_key", "best.lyrics_id", "best.lyrics"
+def _keyed_lyrics(lyrics: DataFrame) -> DataFrame:
+    return lyrics.filter(F.col("lyrics").isNotNull()).select(
+        match_key("title").alias("title_key"), match_key("artist").alias("artist_key"), "lyrics_id", "lyrics"
     )
 
 
 def lyrics_ids_by_key(lyrics: DataFrame) -> DataFrame:
-    """Like :func:`lyrics_by_key` but without the text, for match-only questions."""
-    keyed = lyrics.filter(F.col("lyrics").isNotNull()).select(
-        match_key("title").alias("title_key"),
-        match_key("artist").alias("artist_key"),
-        "lyrics_id",
+    """The lowest lyrics_id with a text per (title, artist) key, without the text.
+
+    Partial aggregation runs before the shuffle, so a hot artist such as
+    'Traditional' only contributes one row per title and map task.
+    """
+    return _keyed_lyrics(lyrics).groupBy("title_key", "artist_key").agg(F.min("lyrics_id").alias("lyrics_id"))
+
+
+def attach_texts(matches: DataFrame, lyrics: DataFrame) -> DataFrame:
+    """``matches`` (title_key, artist_key, lyrics_id and more) with the text of their lookup row.
+
+    Lookup rows that no match needs go before the aggregation, which has the partitioning
+    of both joins, so that a text is shuffled once at most. Of several texts under one id
+    and key the lowest counts.
+    """
+    row = ["title_key", "artist_key", "lyrics_id"]
+    texts = (
+        _keyed_lyrics(lyrics)
+        .join(matches.select(*row).distinct(), row, "left_semi")
+        .groupBy(*row)
+        .agg(F.min("lyrics").alias("lyrics"))
     )
-    return keyed.groupBy("title_key", "artist_key").agg(F.min("lyrics_id").alias("lyrics_id"))
+    return matches.join(texts, row)
 
 
 def _keyed_hits(hits: DataFrame) -> DataFrame:
@@ -117,35 +116,22 @@ def assemble_song_catalog(pages: DataFrame, lyrics: DataFrame, ranges=COLLECTED_
     hits = select_page_ranks(flatten_track_pages(pages), ranges).filter(
         F.col("artist_name").isNotNull()
     )
-    keyed_hits = _keyed_hits(hits)
-    wanted = keyed_hits.select("title_key", "artist_key").distinct()
-    matched = keyed_hits.join(lyrics_by_key(lyrics, wanted), ["title_key", "artist_key"], "inner")
-    songs = matched.select(
-        F.col("query_genre").alias("genre"),
+    # Hits of one song have equal names and so match the same lyrics: the song's hit is
+    # chosen before any lyrics are looked up.
+    first = F.min(F.struct("rank", "fetched_at", "page_id", "release_date"))
+    songs = hits.groupBy(F.col("query_genre").alias("genre"), "track_name", "artist_name").agg(first.alias("first"))
+    # Stored, because the texts are first reduced to those that these rows need.
+    matches = materialize(_keyed_hits(songs).join(lyrics_ids_by_key(lyrics), ["title_key", "artist_key"]))
+    return attach_texts(matches, lyrics).select(
+        "genre",
         "track_name",
         "artist_name",
-        "release_date",
+        "first.release_date",
         clean_lyrics("lyrics").alias("lyrics"),
-        "rank",
-        "fetched_at",
-        "page_id",
+        "first.rank",
+        "first.page_id",
         "lyrics_id",
     )
-    first = F.min(F.struct("rank", "fetched_at", "page_id", "release_date", "lyrics", "lyrics_id"))
-    return (
-        songs.groupBy("genre", "track_name", "artist_name")
-        .agg(first.alias("first"))
-        .select(
-            "genre",
-            "track_name",
-            "artist_name",
-            "first.release_date",
-            "first.lyrics",
-            "first.rank",
-            "first.page_id",
-            "first.lyrics_id",
-        )
-    )
 
 
 def catalog_match_rate(pages: DataFrame, lyrics: DataFrame) -> DataFrame:

@@ -23,34 +23,31 @@ GENRE_REMAP = {"retro": "country"}
 def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order without moving them to one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and
-    offset by the sizes of the partitions before them (a table with one row per
-    partition). ``order_cols`` must be a total order.
+    Rows are range-partitioned and sorted on the order, numbered inside each
+    partition, and offset by the sizes of the partitions before them (a table with
+    one row per partition). ``order_cols`` must be a total order.
     """
-    spark = df.sparkSession
-    try:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        parts = spark.sparkContext.defaultParallelism
-    # The range boundaries come from a sample that differs between executions,
-    # so each row's partition is recorded once and both the numbering and the
-    # partition sizes are read from that stored copy.
-    ranged = materialize(
-        df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    # The range boundaries come from a sample that differs between executions, so
+    # each row's place is stored once; numbers and partition sizes both come from it.
+    placed = materialize(
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    # The upper bits of the id are the partition, the lower 33 the row inside it.
+    located = placed.withColumn("_part", F.shiftright("_place", 33)).withColumn(
+        "_local", F.col("_place").bitwiseAND(2**33 - 1) + 1
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
     # One row per partition: a broadcast of known, tiny size.
     return (
-        local.join(F.broadcast(offsets), "_part")
+        located.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        .drop("_part", "_place", "_local", "_offset")
     )
 
 
@@ -80,16 +77,20 @@ def supplement_rows(supplement: DataFrame) -> DataFrame:
     )
 
 
+def _appended(base: DataFrame, supplement: DataFrame) -> DataFrame:
+    """All base and supplement rows; ``source_order`` puts the base first."""
+    return base_rows(base).unionByName(supplement_rows(supplement)).withColumn(
+        "source_order", F.when(F.col("source") == "base", 0).otherwise(1)
+    )
+
+
 def union_corpora(base: DataFrame, supplement: DataFrame) -> DataFrame:
     """All base rows then all supplement rows, unchanged, with a stable ordinal.
 
     The ordinal numbers base rows by song_id first, then supplement rows by
     collected_id. Duplicates are kept.
     """
-    both = base_rows(base).unionByName(supplement_rows(supplement)).withColumn(
-        "_source_order", F.when(F.col("source") == "base", 0).otherwise(1)
-    )
-    numbered = with_ordinal(both, ["_source_order", "doc_id"])
+    numbered = with_ordinal(_appended(base, supplement), ["source_order", "doc_id"])
     return numbered.select(
         "doc_id", "ordinal", "source", "artist_name", "track_name", "release_date", "genre", "lyrics"
     )
@@ -107,10 +108,11 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order_col: str, keep: list[
     )
 
 
-def dedup_songs_keep_first(unioned: DataFrame) -> DataFrame:
-    """First row of each exact (track_name, artist_name) pair in ordinal order."""
+def dedup_songs_keep_first(base: DataFrame, supplement: DataFrame) -> DataFrame:
+    """First row of each exact (track_name, artist_name) pair: base rows by song_id, then
+    supplement rows by collected_id. Needs neither row numbers nor lyrics."""
     kept = dedup_keep_first(
-        unioned, ["track_name", "artist_name"], "ordinal", ["doc_id", "source", "genre"]
+        _appended(base, supplement), ["track_name", "artist_name"], "source_order", ["doc_id", "source", "genre"]
     )
     return kept.select("doc_id", "source", "track_name", "artist_name", "genre")
 

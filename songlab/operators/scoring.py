@@ -10,11 +10,12 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlab.functions.text import has_text
 from songlab.operators.model import NORMALIZED_COL, TERMS_COL, model_parts
+from songlab.operators.profile import document_terms
 from songlab.operators.stages import TextColumnStage
 
 
@@ -210,23 +211,33 @@ def prediction_summary(predictions: DataFrame) -> DataFrame:
     )
 
 
-def request_vocabulary_coverage(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Per request: classifier terms, how many the vocabulary knows, and the share."""
-    vocab = model_parts(model).vocabulary
-    prep = PipelineModel(stages=[s for s in model.stages if _is_text_stage(s)])
-    terms = prep.transform(requests).select("request_id", F.col(TERMS_COL).alias("terms"))
-    n_terms = F.size("terms").cast("long")
-    n_known = F.size(F.filter("terms", lambda t: t.isin(vocab))).cast("long")
-    return terms.select(
-        "request_id",
-        n_terms.alias("n_terms"),
-        n_known.alias("n_known"),
-        F.when(n_terms > 0, n_known / n_terms).alias("coverage"),
+def _request_terms(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """request_id and terms, made by the model's own text stages."""
+    prep = PipelineModel(stages=[s for s in model.stages if isinstance(s, TextColumnStage)])
+    return prep.transform(requests).select("request_id", F.col(TERMS_COL).alias("terms"))
+
+
+def _known_terms(model: PipelineModel, spark: SparkSession) -> DataFrame:
+    """The model's vocabulary as a broadcast table; its size is a setting of the model."""
+    return F.broadcast(
+        spark.createDataFrame(pa.table({"term": pa.array(model_parts(model).vocabulary, pa.string())}))
     )
 
 
-def _is_text_stage(stage) -> bool:
-    return isinstance(stage, TextColumnStage)
+def request_vocabulary_coverage(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Per request: classifier terms, how many the vocabulary knows, and the share.
+
+    A request's terms lie in one task, so each is counted there and shuffled as one row.
+    """
+    known = _known_terms(model, requests.sparkSession).withColumn("is_known", F.lit(True))
+    counts = (
+        _request_terms(model, requests)
+        .select("request_id", F.explode_outer("terms").alias("term"))
+        .join(known, "term", "left")
+        .groupBy("request_id")
+        .agg(F.count("term").alias("n_terms"), F.count("is_known").alias("n_known"))
+    )
+    return counts.withColumn("coverage", F.when(F.col("n_terms") > 0, F.col("n_known") / F.col("n_terms")))
 
 
 def genre_prior_drift(index_table: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -289,19 +300,10 @@ def unknown_request_terms(model: PipelineModel, requests: DataFrame, k: int = 10
     to the smaller term. Terms come from the model's own text stages, and the
     vocabulary (bounded by its size) is broadcast for the anti-join.
     """
-    spark = requests.sparkSession
-    vocab = F.broadcast(
-        spark.createDataFrame(pa.table({"term": pa.array(model_parts(model).vocabulary, pa.string())}))
-    )
-    prep = PipelineModel(stages=[s for s in model.stages if _is_text_stage(s)])
-    terms = (
-        prep.transform(requests)
-        .select("request_id", F.explode_outer(TERMS_COL).alias("term"))
-        .filter(F.col("term").isNotNull())
-        .join(vocab, "term", "left_anti")
+    terms = document_terms(_request_terms(model, requests)).join(
+        _known_terms(model, requests.sparkSession), "term", "left_anti"
     )
-    per_request = terms.groupBy("term", "request_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_request.groupBy("term").agg(
+    counts = terms.groupBy("term").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("requests")
     )
     return counts.orderBy(F.desc("occurrences"), F.asc("term")).limit(k)

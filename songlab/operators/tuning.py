@@ -103,7 +103,6 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
     Held-out rows are scored by prior plus count-weighted log likelihoods;
     exact ties go to the lowest label index and an unseen genre counts wrong.
     """
-    spark = train.sparkSession
     # Term counts per (doc, term), hash-partitioned by doc_id and kept for the
     # whole search: every per-document aggregation below then runs inside its
     # partition with no further shuffle. A null-term anchor row per document
@@ -118,7 +117,7 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
         )
     pairs = (
         # After the UDF: Python evaluation does not report its input's partitioning.
-        stemmed.repartition(_shuffle_partitions(spark), "doc_id")
+        stemmed.repartition("doc_id")
         .select(
             "doc_id", "fold", "genre",
             F.explode_outer(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term"),
@@ -135,13 +134,6 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
             df.unpersist()
 
 
-def _shuffle_partitions(spark) -> int:
-    try:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
-
-
 def _top_terms(term_stats: DataFrame, min_df_values: F.Column, max_vs: int) -> DataFrame:
     """(held, md, term, rank): the ``max_vs`` highest-count terms of each
     (fold, min_df) with their 1-based rank (count descending, then term).
@@ -247,9 +239,11 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
             cols.append(F.log(total).alias(f"den{i}_{j}"))
     params = _keep(params.select("held", "md", "c", *cols), held)
 
-    # Weights per (fold, min_df, term): the term's count in each class.
+    # Weights per (fold, min_df, term): for each class that has the term, the logarithm of
+    # its smoothed count under every smoothing.
+    logs = F.array(*[F.log(F.col("T") + s) for s in grid.smoothings])
     weights = ranked_counts.groupBy("held", "md", "term", "rank").agg(
-        F.map_from_entries(F.collect_list(F.struct("c", "T"))).alias("tc")
+        F.map_from_entries(F.collect_list(F.struct("c", logs.alias("logs")))).alias("class_logs")
     )
 
     # Score held-out rows: every (doc, min_df, class) gets its prior plus, per
@@ -264,11 +258,12 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
         .withColumn("c", F.explode(F.sequence(F.lit(0), F.element_at(genre_counts, F.col("fold") + 1) - 1)))
         .join(params.withColumnRenamed("held", "fold"), ["fold", "md", "c"])
     )
-    t_c = F.coalesce(F.try_element_at(F.col("tc"), F.col("c")), F.lit(0)).cast("double")
+    unseen = F.array(*[F.log(F.lit(float(s))) for s in grid.smoothings])
+    rows = rows.withColumn("logs", F.coalesce(F.try_element_at("class_logs", F.col("c")), unseen))
     sums = []
     for i, vs in enumerate(grid.vocab_sizes):
-        for j, s in enumerate(grid.smoothings):
-            term = F.col("n") * (F.log(t_c + s) - F.col(f"den{i}_{j}"))
+        for j in range(len(grid.smoothings)):
+            term = F.col("n") * (F.get("logs", F.lit(j)) - F.col(f"den{i}_{j}"))
             sums.append(F.sum(F.when(F.col("rank") <= vs, term).otherwise(0.0)).alias(f"a{i}_{j}"))
     priors = [F.first(f"prior{j}").alias(f"prior{j}") for j in range(len(grid.smoothings))]
     class_scores = rows.groupBy("doc_id", "fold", "genre", "md", "c").agg(*sums, *priors)

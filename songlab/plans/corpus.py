@@ -58,8 +58,8 @@ def union_corpora(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_songs_keep_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The first row (lowest ordinal) of each exact track and artist pair."""
-    return corpus.dedup_songs_keep_first(union_corpora(spark, folder))
+    """The first row of each exact track and artist pair, base corpus first."""
+    return corpus.dedup_songs_keep_first(base_table(spark, folder), supplement_table(spark, folder))
 
 
 def base_corpus_projection(spark: SparkSession, folder: str) -> DataFrame:

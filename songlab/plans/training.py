@@ -17,6 +17,7 @@ from songlab.operators.model import (
     naive_bayes_weights,
     prepare_terms,
 )
+from songlab.operators.profile import document_terms
 from songlab.operators.stages import vocabulary_table
 from songlab.plans import sql_text as sql
 from songlab.plans.corpus import base_table, merged_corpus
@@ -74,14 +75,10 @@ def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     s = DEFAULT_SETTINGS
     terms = materialize(_train_terms(spark, folder))
     vocab = vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"]).select("term", "term_index")
-    counts = (
-        terms.select("doc_id", F.explode_outer("terms").alias("term"))
-        .filter(F.col("term").isNotNull())
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     # The vocabulary is capped at vocab_size rows, so it can be broadcast.
-    return counts.join(F.broadcast(vocab), "term").select("doc_id", "term_index", "n")
+    return document_terms(terms.select("doc_id", "terms")).join(F.broadcast(vocab), "term").select(
+        "doc_id", "term_index", "n"
+    )
 
 
 def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
