@@ -190,6 +190,24 @@ def merge_song_corpora(base: DataFrame, supplement: DataFrame) -> DataFrame:
     return sanitize_fields(clean_base(base).unionByName(clean_supplement(supplement)))
 
 
+def new_songs(merged: DataFrame, songs: DataFrame) -> DataFrame:
+    """Collected ``songs`` in the merged corpus's layout, without those it already holds.
+
+    ``songs`` is the collected song table. Songs without a readable release date are left
+    out; 'retro' becomes 'country' and text fields are sanitized. Of songs alike in genre,
+    track and artist the one with the lowest rank stays, then the lowest page_id. A song
+    is held already if any merged row has its track and artist, whatever the genre.
+    """
+    dated = sanitize_fields(
+        songs.withColumns({"release_date": release_year("release_date"), "genre": remap_labels("genre")})
+    ).filter(F.col("release_date").isNotNull())
+    names = ["track_name", "artist_name"]
+    unheld = dated.join(merged.select(*names).distinct(), names, "left_anti")
+    return dedup_keep_first(unheld, ["genre", *names], "rank", ["page_id", "release_date", "lyrics"]).select(
+        F.lit("collected").alias("source"), *SONG_COLUMNS
+    )
+
+
 def corpus_shape(merged: DataFrame) -> DataFrame:
     """Row and column counts of the base part, cleaned supplement, merged corpus and training input."""
     counts = merged.agg(

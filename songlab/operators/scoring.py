@@ -138,6 +138,22 @@ def distinctive_terms_by_genre(weights: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def contradicted_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows whose genre the model contradicts, with the margin between both raw scores.
+
+    ``rows`` (doc_id, fold, genre, terms) must not have taken part in the model's fit.
+    The margin is null for a genre that the model does not know.
+    """
+    fitted = PipelineModel(stages=[s for s in model.stages if not isinstance(s, TextColumnStage)])
+    scored = scored_columns(fitted, rows)
+    margin = F.get("raw_score", F.col("prediction_idx")) - F.get("raw_score", F.col("label").cast("int"))
+    return scored.select(
+        "doc_id", "fold", "genre",
+        decode_label(F.col("prediction_idx"), model).alias("predicted_genre"),
+        margin.alias("margin"),
+    ).filter(F.col("genre") != F.col("predicted_genre"))
+
+
 # ---------------------------------------------------------------- requests
 
 
@@ -160,6 +176,38 @@ def scorable_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """request_id, confirmed genre and text of every labelled request with a non-blank text.
+
+    The text is that of the delivery received first (then submitted first, then the lowest
+    text, null first), so redeliveries don't count.
+    """
+    first = F.min(F.struct("received_at", "submitted_at", "lyrics"))
+    texts = requests.groupBy("request_id").agg(first.alias("first")).select("request_id", "first.lyrics")
+    confirmed = labels.filter(F.col("genre").isNotNull()).select("request_id", "genre")
+    return drop_blank_requests(confirmed.join(texts, "request_id"))
+
+
+def predict_genre(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``lyrics``) plus predicted_genre and its probability as confidence."""
+    pred = F.col("prediction_idx")
+    return scored_columns(model, rows).select(
+        *rows.columns,
+        decode_label(pred, model).alias("predicted_genre"),
+        F.get("probability_arr", pred).alias("confidence"),
+    )
+
+
+def served_accuracy(predicted: DataFrame) -> DataFrame:
+    """Per confirmed genre: requests, those predicted right, accuracy and mean confidence."""
+    counts = predicted.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("genre") == F.col("predicted_genre")).alias("correct"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+    return counts.select("genre", "total", "correct", (F.col("correct") / F.col("total")).alias("accuracy"), "mean_confidence")
+
+
 def predict_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """request_id, predicted_genre, confidence and the genre -> probability map."""
     scored = scored_columns(model, requests)

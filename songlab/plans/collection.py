@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from songlab.functions import dates
 from songlab.functions.text import strip_header_line
-from songlab.operators import catalog
-from songlab.plans.sql_text import WS, candidates_cte, hits_cte, match_key
+from songlab.operators import catalog, corpus
+from songlab.plans.corpus import merged_corpus
+from songlab.plans.sql_text import WS, candidates_cte, hits_cte, match_key, merged_corpus_cte, release_year, sanitized
 from songlab.session import materialize, new_run_dir
 from songlab.sources import csv as csv_io
 from songlab.sources import pages as page_io
@@ -94,6 +97,31 @@ def assemble_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return run_collection(spark, _pages(spark, folder), _lyrics(spark, folder), out_dir)
 
 
+def extend_corpus(merged: DataFrame, songs: DataFrame, path: str) -> DataFrame:
+    """``merged`` with the collected ``songs`` it lacks, also written as header CSV to ``path``.
+
+    Prints how many songs were added, and how many had no valid date. The others repeat a
+    song that the corpus or the collection already has.
+    """
+    added = materialize(corpus.new_songs(merged, songs))
+    extended = merged.select(*added.columns).unionByName(added)
+    csv_io.write_corpus_csv(extended, path)
+    undated = F.count_if(dates.release_year("release_date").isNull())
+    total = songs.agg(F.count(F.lit(1)).alias("songs"), undated.alias("undated")).first()
+    n_added = added.count()
+    print(
+        f"extended corpus: {path}\n{n_added} songs added, {total.undated} without a valid date, "
+        f"{total.songs - total.undated - n_added} already held"
+    )
+    return extended
+
+
+def refresh_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged corpus extended with the songs newly collected from search pages."""
+    songs = materialize(catalog.assemble_song_catalog(_pages(spark, folder), _lyrics(spark, folder)))
+    return extend_corpus(merged_corpus(spark, folder), songs, new_run_dir(spark, "refresh") + "/corpus")
+
+
 # ---------------------------------------------------------------- expected-result SQL (DuckDB), for tests
 
 
@@ -175,3 +203,19 @@ PAGE_FETCH_HISTORY_SQL = """SELECT query_genre, page_offset, count(*) AS fetches
   CAST(max(CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body, '$.tracks.items') = 'ARRAY'
            THEN json_array_length(body, '$.tracks.items') END) AS BIGINT) AS max_hits
 FROM search_pages GROUP BY query_genre, page_offset"""
+
+REFRESH_CORPUS_SQL = f"""WITH {merged_corpus_cte()},
+collected AS ({ASSEMBLE_SONG_CATALOG_SQL}),
+fresh AS (
+  SELECT {sanitized('artist_name')} AS artist_name, {sanitized('track_name')} AS track_name,
+         {release_year('release_date')} AS release_date,
+         CASE WHEN genre = 'retro' THEN 'country' ELSE genre END AS genre, {sanitized('lyrics')} AS lyrics, rank, page_id
+  FROM collected WHERE {release_year('release_date')} IS NOT NULL
+)
+SELECT source, artist_name, track_name, release_date, genre, lyrics FROM merged
+UNION ALL
+SELECT 'collected', artist_name, track_name, release_date, genre, lyrics FROM (
+  SELECT * FROM fresh f
+  WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.track_name = f.track_name AND m.artist_name = f.artist_name)
+  QUALIFY row_number() OVER (PARTITION BY genre, track_name, artist_name ORDER BY rank, page_id) = 1
+)"""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from songlab.functions.text import has_text
+from songlab.functions.text import has_text, strip_header_line
 from songlab.operators import scoring, tuning
+from songlab.operators.model import SAVED_SETTINGS, fit_text_classifier
 from songlab.plans.sql_text import WS
 from songlab.plans.training import fitted_model, train_rows
-from songlab.session import new_run_dir
-from songlab.sources.models import load_model, save_model
+from songlab.session import materialize, new_run_dir
+from songlab.sources.csv import write_csv
+from songlab.sources.models import load_any_model, save_model
 from songlab.sources.tables import read_table
 
 MODEL_DIR_CONF = "songlab.model.dir"
@@ -29,7 +31,7 @@ def serving_model(spark: SparkSession, folder: str) -> PipelineModel:
     if not path:
         path = new_run_dir(spark, "serving_model") + "/genre_model"
         save_model(fitted_model(spark, folder), path)
-    return load_model(path)
+    return load_any_model(spark, path)
 
 
 def predict_batch(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -86,6 +88,79 @@ def unknown_request_terms(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.unknown_request_terms(serving_model(spark, folder), _scorable(spark, folder))
 
 
+def label_texts(model: PipelineModel, lyrics: DataFrame, path: str) -> DataFrame:
+    """Predict a genre for every text of a lyrics table and write the result to ``path``.
+
+    Header lines are removed first. Rows without text get no prediction; their number is
+    printed with the path.
+    """
+    texts = lyrics.select("lyrics_id", "title", "artist", strip_header_line("lyrics").alias("lyrics"))
+    seen = Observation()
+    blank = F.count_if(~F.coalesce(has_text("lyrics"), F.lit(False)))
+    labelled = scoring.predict_genre(model, scoring.drop_blank_requests(texts.observe(seen, blank.alias("blank"))))
+    labelled.drop("lyrics").write.mode("overwrite").parquet(path)
+    print(f"labelled lyrics: {path}\nrows without text: {seen.get['blank']}")
+    return lyrics.sparkSession.read.parquet(path)
+
+
+def label_lyrics_library(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted genre and confidence for every text of the lyrics lookup, from the saved model."""
+    lyrics = read_table(spark, folder, "lyrics_lookup")
+    return label_texts(serving_model(spark, folder), lyrics, new_run_dir(spark, "lyrics_labels") + "/labelled")
+
+
+def confirmed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's requests with a confirmed genre and a text."""
+    return scoring.confirmed_requests(requests_table(spark, folder), read_table(spark, folder, "request_labels"))
+
+
+def evaluate_on_requests(model: PipelineModel, confirmed: DataFrame, path: str) -> DataFrame:
+    """Accuracy and mean confidence of ``model`` per confirmed genre.
+
+    Writes the scored requests as header CSV to ``path`` and prints the overall accuracy.
+    """
+    predicted = materialize(scoring.predict_genre(model, confirmed))
+    write_csv(predicted, path)
+    total, correct = predicted.agg(
+        F.count(F.lit(1)), F.count_if(F.col("genre") == F.col("predicted_genre"))
+    ).first()
+    print(f"scored requests: {path}\naccuracy: {correct} of {total}")
+    return scoring.served_accuracy(predicted)
+
+
+def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model's accuracy and confidence per genre on requests with a confirmed genre."""
+    path = new_run_dir(spark, "evaluation") + "/scored_requests"
+    return evaluate_on_requests(serving_model(spark, folder), confirmed_requests(spark, folder), path)
+
+
+def retrain_with_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Right predictions on held-out confirmed requests, before and after training on the others.
+
+    The new model is saved to its own folder; the old one stays as it is.
+    """
+    feedback = materialize(tuning.split_train_test(confirmed_requests(spark, folder).withColumnRenamed("request_id", "doc_id")))
+    row = ["doc_id", "genre", "lyrics"]
+    old = serving_model(spark, folder)
+    more = feedback.filter(F.col("split") == "train").select(*row)
+    new = fit_text_classifier(train_rows(spark, folder).select(*row).unionByName(more), **SAVED_SETTINGS)
+    path = new_run_dir(spark, "retrained_model") + "/genre_model"
+    save_model(new, path)
+    test = feedback.filter(F.col("split") == "test").select(*row)
+    before = scoring.predict_genre(old, test).select(*row, F.col("predicted_genre").alias("before"))
+    after = scoring.predict_genre(new, before)
+    per_genre = materialize(
+        after.groupBy("genre").agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("before") == F.col("genre")).alias("correct_before"),
+            F.count_if(F.col("predicted_genre") == F.col("genre")).alias("correct_after"),
+        )
+    )
+    total, was, now = per_genre.agg(F.sum("total"), F.sum("correct_before"), F.sum("correct_after")).first()
+    print(f"retrained model: {path}\nright before: {was} of {total}, after: {now}")
+    return per_genre
+
+
 def request_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per client: deliveries, mean and largest delay from submission to arrival
     (seconds), and how many arrived more than an hour late."""

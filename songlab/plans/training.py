@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,8 @@ def index_genres(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.index_genres(train_rows(spark, folder))
 
 
-def _train_terms(spark, folder, stemmed=True):
+def train_terms(spark: SparkSession, folder: str, stemmed: bool = True) -> DataFrame:
+    """The classifier terms of the folder's training rows."""
     return spread(train_rows(spark, folder)).select(
         "doc_id", "genre", text_terms("lyrics", stemmed=stemmed).alias("terms")
     )
@@ -66,14 +69,14 @@ def _train_terms(spark, folder, stemmed=True):
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Default-settings vocabulary of the training terms, with document frequency and total count."""
     s = DEFAULT_SETTINGS
-    terms = materialize(_train_terms(spark, folder))
+    terms = materialize(train_terms(spark, folder))
     return vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"])
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse (doc_id, term_index, n) entries of the training rows over the vocabulary."""
     s = DEFAULT_SETTINGS
-    terms = materialize(_train_terms(spark, folder))
+    terms = materialize(train_terms(spark, folder))
     vocab = vocabulary_table(terms, "terms", s["vocab_size"], s["min_df"]).select("term", "term_index")
     # The vocabulary is capped at vocab_size rows, so it can be broadcast.
     return document_terms(terms.select("doc_id", "terms")).join(F.broadcast(vocab), "term").select(
@@ -175,6 +178,17 @@ def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.confidence_calibration(_predictions(spark, folder))
 
 
+def audit_genre_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Training songs whose genre is contradicted by a model that was not fitted on them."""
+    folded = tuning.assign_folds(train_rows(spark, folder))
+    terms = materialize(prepare_terms(folded).select("doc_id", "fold", "genre", TERMS_COL))
+    audits = []
+    for fold in range(tuning.N_FOLDS):
+        model = fit_text_classifier(terms.filter(F.col("fold") != fold), prepared=True, **SAVED_SETTINGS)
+        audits.append(scoring.contradicted_labels(model, terms.filter(F.col("fold") == fold)))
+    return reduce(DataFrame.unionByName, audits)
+
+
 def model_save_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the saved-settings model, load it in a new session, and check its scores agree."""
     model = fitted_model(spark, folder)
