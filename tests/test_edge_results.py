@@ -53,7 +53,7 @@ def test_spreading_follows_its_setting_alone(spark):
 
 
 def test_a_named_model_folder_is_loaded_without_training(spark, monkeypatch):
-    monkeypatch.setattr(serving, "load_model", lambda path: path)
+    monkeypatch.setattr(serving, "load_any_model", lambda spark, path: path)
     spark.conf.set(serving.MODEL_DIR_CONF, "/models/genre")
     try:
         assert serving.serving_model(spark, "/no/such/tables") == "/models/genre"
