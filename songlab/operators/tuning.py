@@ -32,6 +32,8 @@ N_FOLDS = 3
 VOCAB_SIZES = (5000, 10000, 15000)
 MIN_DFS = (3, 5, 7)
 SMOOTHINGS = (0.5, 1.0, 1.5)
+# Mean accuracies closer than this differ by rounding only.
+TIED_WITHIN = 1e-9
 
 
 def hash_bucket(key: F.Column, prefix: str, modulo: int) -> F.Column:
@@ -97,7 +99,7 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
 
     ``train`` holds the training rows (doc_id, genre, lyrics), or already
     their classifier ``terms``; rows are stemmed once and hash-partitioned by
-    doc_id. Each fold's model is refit from the other folds' counts: genre
+    doc_id, which must be unique. A ``fold`` column is used as it is. Each fold's model is refit from the other folds' counts: genre
     index, vocabulary (min_df, size) and smoothing, exactly as
     fit_text_classifier would fit it.
     Held-out rows are scored by prior plus count-weighted log likelihoods;
@@ -109,10 +111,11 @@ def cross_validate_grid(train: DataFrame, grid: Grid = Grid(), k: int = N_FOLDS,
     # keeps documents without vocabulary terms (scored by priors). Cached
     # rather than checkpointed because a checkpoint does not keep the
     # partitioning; lost blocks are recomputed from the short lineage.
+    folded = train if "fold" in train.columns else assign_folds(train, k=k, seed=seed)
     if "terms" in train.columns:
-        stemmed = assign_folds(train, seed=seed).select("doc_id", "fold", "genre", "terms")
+        stemmed = folded.select("doc_id", "fold", "genre", "terms")
     else:
-        stemmed = spread(assign_folds(train, seed=seed)).select(
+        stemmed = spread(folded).select(
             "doc_id", "fold", "genre", text_terms("lyrics").alias("terms")
         )
     pairs = (
@@ -314,9 +317,11 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
 
 
 def best_point(cv: DataFrame) -> dict:
-    """The grid point with the highest mean accuracy; ties to the lowest grid_index."""
-    row = cv.orderBy(F.desc("mean_accuracy"), F.asc("grid_index")).limit(1).collect()[0]
-    return row.asDict()
+    """The grid point with the highest mean accuracy; ties, to within rounding, to the lowest grid_index."""
+    points = cv.collect()
+    highest = max(p.mean_accuracy for p in points)
+    tied = [p for p in points if p.mean_accuracy >= highest - TIED_WITHIN]
+    return min(tied, key=lambda p: p.grid_index).asDict()
 
 
 def refit_best(train: DataFrame, cv: DataFrame) -> tuple[PipelineModel, dict]:

@@ -6,12 +6,15 @@ Each function runs its stream until the available input is processed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from songlab.plans.serving import serving_model
 from songlab.session import new_run_dir
 from songlab.streaming import requests as rs
 
+
 def _stream(spark, folder):
     return rs.read_request_stream(spark, f"{folder.rstrip('/')}/song_requests.parquet")
 
@@ -32,23 +35,18 @@ def stream_low_confidence_requests(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{run}/sink")
 
 
-def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Final hourly counts per predicted genre from the request stream.
+def _run_to_end(spark: SparkSession, run: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run the stream that ``build`` makes from an end-of-input stream, until all its rows are final.
 
-    The stream runs over the available requests, then an end-of-input marker
-    is appended and the same checkpointed query runs again, which closes the
-    windows still open.
+    The stream runs over the available requests, then an end-of-input marker is appended and
+    the same checkpointed query runs again, which closes the windows still open.
     """
-    model = serving_model(spark, folder)
-    run = new_run_dir(spark, "hourly_counts")
     markers = f"{run}/end_of_input"
     rs.empty_marker_folder(spark, markers)
 
     def start():
-        scored = rs.prediction_stream(model, _stream(spark, folder))
-        marker_stream = rs.read_request_stream(spark, markers)
-        counts = rs.hourly_prediction_counts(scored, marker_stream)
-        rs.run_until_drained(counts, f"{run}/sink", f"{run}/checkpoint")
+        stream = build(rs.read_request_stream(spark, markers))
+        rs.run_until_drained(stream, f"{run}/sink", f"{run}/checkpoint")
 
     start()
     rs.end_of_input_marker(spark, markers)
@@ -56,8 +54,17 @@ def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/sink")
 
 
+def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Final hourly counts per predicted genre from the request stream."""
+    model = serving_model(spark, folder)
+
+    def counts(markers: DataFrame) -> DataFrame:
+        return rs.hourly_prediction_counts(rs.prediction_stream(model, _stream(spark, folder)), markers)
+
+    return _run_to_end(spark, new_run_dir(spark, "hourly_counts"), counts)
+
+
 def dedup_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The request stream with redeliveries dropped (first arrival per request_id)."""
     run = new_run_dir(spark, "dedup_stream")
-    rs.run_to_sink(rs.dedup_requests(_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink")
+    return _run_to_end(spark, run, lambda markers: rs.dedup_requests(_stream(spark, folder), markers))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import reduce
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +27,15 @@ from songlab.operators.profile import document_terms
 from songlab.operators.stages import vocabulary_table
 from songlab.plans import sql_text as sql
 from songlab.plans.corpus import base_table, merged_corpus
-from songlab.session import materialize, new_run_dir, spread
+from songlab.session import materialize, new_run_dir, output_root, spread
 from songlab.sources import csv as csv_io
 from songlab.sources.models import load_model, save_model
 
+RUN_REPORT_SCHEMA = (
+    "run string, n_train long, n_test long, vocab_size int, min_df int, smoothing double, mean_accuracy double, n_terms int, "
+    "accuracy double, started_at timestamp, tune_seconds double, refit_seconds double, evaluate_seconds double"
+)
+
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows (80% by key hash) of the folder's merged corpus."""
@@ -230,41 +239,111 @@ def predictions_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return first_predictions(spark, path)
 
 
-def run_training(spark: SparkSession, merged: DataFrame, out_dir: str) -> DataFrame:
-    """Tune, refit, save and evaluate the genre classifier on a merged corpus.
+def tune_and_evaluate(train: DataFrame, test: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
+    """Tune and refit the genre classifier on ``train``, and evaluate it on ``test``.
 
-    Writes the refit model and the holdout prediction CSV under ``out_dir``,
-    prints the overall accuracy and the first ten saved predictions, and
-    returns correct/total/accuracy per true genre of the test rows.
+    Writes the model and the prediction CSV to the given paths, replacing what is there, and
+    prints both paths and the overall accuracy. Returns correct/total/accuracy per true genre.
     """
-    train, test = tuning.train_test(merged)
     # Stemmed once: the grid search and the refit both read these terms.
-    terms = materialize(prepare_terms(train).select("doc_id", "genre", TERMS_COL))
-    cv = tuning.cross_validate_grid(terms)
-    model, summary = tuning.refit_best(terms, cv)
+    keys = [c for c in ("doc_id", "fold", "genre") if c in train.columns]
+    terms = materialize(prepare_terms(train).select(*keys, TERMS_COL))
+    model, summary = tuning.refit_best(terms, tuning.cross_validate_grid(terms))
     print(f"best settings: {summary}")
-    save_model(model, f"{out_dir}/genre_model")
+    save_model(model, model_path)
+    print(f"model: {model_path}")
     predictions = materialize(scoring.holdout_predictions(model, test))
-    write_holdout_predictions(predictions, f"{out_dir}/holdout_predictions")
+    write_holdout_predictions(predictions, predictions_path)
+    print(f"predictions: {predictions_path}")
     per_genre = scoring.accuracy_by_genre(predictions)
     overall = per_genre.agg(F.sum("correct").alias("c"), F.sum("total").alias("t")).collect()[0]
     if overall.t:
         print(f"test accuracy: {overall.c / overall.t:.4f} ({overall.c} of {overall.t})")
-    first_predictions(spark, f"{out_dir}/holdout_predictions").show(truncate=60)
     return per_genre
 
 
 def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Tune, refit, save and evaluate the classifier into a fresh output folder."""
-    return run_training(spark, merged_corpus(spark, folder), new_run_dir(spark, "training"))
+    run = new_run_dir(spark, "training")
+    train, test = tuning.train_test(merged_corpus(spark, folder))
+    per_genre = tune_and_evaluate(train, test, f"{run}/genre_model", f"{run}/holdout_predictions")
+    first_predictions(spark, f"{run}/holdout_predictions").show(truncate=60)
+    return per_genre
 
 
-def original_corpus_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and evaluate on the base corpus alone with the first model's settings."""
-    base = base_table(spark, folder).filter(F.col("release_date").isNotNull()).select(
+def train_on_csv(spark: SparkSession, path: str, model_path: str, predictions_path: str) -> DataFrame:
+    """Tune, save and evaluate the classifier on a header CSV of genre and lyrics without row ids.
+
+    Rows without a genre or lyrics are dropped; repeated rows all count. Split and folds hash a
+    row's genre and normalized lyrics, so equal rows stay together, and neither the order of the
+    rows nor the number of files matters. That hash is the doc_id of the saved predictions.
+    """
+    rows = tuning.labelled_rows(csv_io.read_labelled_texts(spark, path)).withColumn("lyrics", normalize_text("lyrics"))
+    keyed = rows.withColumn("row_key", F.md5(F.concat_ws("\n", "genre", "lyrics")))
+    split = tuning.split_train_test(keyed, key="row_key")
+    train = tuning.assign_folds(split.filter("split = 'train'"), key="row_key")
+    return tune_and_evaluate(
+        train.withColumn("doc_id", F.monotonically_increasing_id()),
+        split.filter("split = 'test'").withColumn("doc_id", F.col("row_key")),
+        model_path,
+        predictions_path,
+    )
+
+
+def train_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged corpus as CSV without ids, and train and evaluate on that file."""
+    run = new_run_dir(spark, "csv_training")
+    csv_io.write_corpus_csv(merged_corpus(spark, folder).select("genre", "lyrics"), f"{run}/songs")
+    return train_on_csv(spark, f"{run}/songs", f"{run}/genre_model", f"{run}/holdout_predictions")
+
+
+def timed(work: Callable[[], Any]) -> tuple[Any, float]:
+    """The result of ``work`` and the seconds it took."""
+    start = time.monotonic()
+    return work(), time.monotonic() - start
+
+
+def training_run(name: str, songs: DataFrame, model_path: str) -> tuple:
+    """Tune, refit, save and evaluate on ``songs``; one row of the run report."""
+    started_at = datetime.now(timezone.utc)
+    train, test = tuning.train_test(songs)
+
+    def tune() -> tuple[DataFrame, DataFrame]:
+        terms = materialize(prepare_terms(train).select("doc_id", "genre", TERMS_COL))
+        return terms, tuning.cross_validate_grid(terms)
+
+    (terms, cv), tune_seconds = timed(tune)
+    (model, best), refit_seconds = timed(lambda: tuning.refit_best(terms, cv))
+    save_model(model, model_path)
+    result, evaluate_seconds = timed(lambda: scoring.holdout_accuracy(scoring.score_documents(model, test)).collect()[0])
+    settings = [best[c] for c in ("vocab_size", "min_df", "smoothing", "mean_accuracy", "n_terms")]
+    seconds = [tune_seconds, refit_seconds, evaluate_seconds]
+    return (name, terms.count(), result.n_test, *settings, result.accuracy, started_at, *seconds)
+
+
+def training_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Settings, accuracy and timings of a model tuned on the base corpus and one on the merged corpus.
+
+    The rows are also appended to the lasting table ``training_runs`` in the output folder.
+    """
+    run = new_run_dir(spark, "training_runs_models")
+    corpora = {"original": base_songs(spark, folder), "merged": merged_corpus(spark, folder)}
+    rows = [training_run(name, songs, f"{run}/{name}") for name, songs in corpora.items()]
+    report = spark.createDataFrame(rows, RUN_REPORT_SCHEMA)
+    report.write.mode("append").parquet(f"{output_root(spark)}/training_runs")
+    return report
+
+
+def base_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs of the base corpus that have a release year, as training input."""
+    return base_table(spark, folder).filter(F.col("release_date").isNotNull()).select(
         F.col("song_id").alias("doc_id"), "genre", "lyrics"
     )
-    train, test = tuning.train_test(base)
+
+
+def original_corpus_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and evaluate on the base corpus alone with the first model's settings."""
+    train, test = tuning.train_test(base_songs(spark, folder))
     model = fit_text_classifier(train, **ORIGINAL_SETTINGS)
     save_model(model, new_run_dir(spark, "original_model") + "/genre_model")
     return scoring.accuracy_by_genre(scoring.holdout_predictions(model, test))

@@ -81,6 +81,11 @@ def read_corpus_csv(
     return read_csv(spark, path, schema, multi_line)
 
 
+def read_labelled_texts(spark: SparkSession, path: str) -> DataFrame:
+    """(genre, lyrics) of any header CSV that has these columns, in any order."""
+    return spark.read.options(**_READ_OPTIONS).csv(path).select("genre", "lyrics")
+
+
 def write_predictions(df: DataFrame, path: str) -> None:
     """Write the prediction table (doc_id plus the seven prediction columns), overwriting."""
     write_csv(df.select(*PREDICTION_COLUMNS), path)

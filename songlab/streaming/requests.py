@@ -9,14 +9,10 @@ boundaries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from songlab.operators.scoring import drop_blank_requests, scored_columns, decode_label
 
@@ -33,7 +29,8 @@ REQUEST_SCHEMA = T.StructType(
 WINDOW_LATENESS = "2 hours"
 # Redeliveries arrive within this long of the first delivery.
 REDELIVERY_WINDOW = "10 minutes"
-REDELIVERY_SECONDS = 600
+# A session ends before this gap, so it is a little longer than the window.
+REDELIVERY_GAP = "10 minutes 1 second"
 # Event time of the end-of-input marker: far past any real submission.
 END_OF_INPUT = "9000-01-01 00:00:00"
 
@@ -148,46 +145,20 @@ def hourly_prediction_counts(scored: DataFrame, markers: DataFrame | None = None
     return counted.select(F.col("window.start").alias("window_start"), "predicted_genre", "n_rows")
 
 
-def _first_arrival(batches: Iterator[pd.DataFrame], state: GroupState, zone: str) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    # Walk the key's rows batch by batch, keeping only the earliest one, so a
-    # request id delivered many times never sits in memory all at once.
-    first = None
-    for rows in batches:
-        if state.exists or rows.empty:
-            continue
-        candidate = rows.loc[[rows["received_at"].idxmin()]]
-        if first is None or candidate["received_at"].iloc[0] < first["received_at"].iloc[0]:
-            first = candidate
-    if first is None:
-        return
-    received = pd.Timestamp(first["received_at"].iloc[0])
-    state.update((received.to_pydatetime(),))
-    # Rows carry the session's local time. The later reading of a repeated hour is never too early.
-    instant = received.tz_localize(zone, ambiguous=False, nonexistent="shift_forward")
-    state.setTimeoutTimestamp(int(instant.timestamp() * 1000) + REDELIVERY_SECONDS * 1000)
-    yield first
-
-
-def dedup_requests(requests: DataFrame) -> DataFrame:
+def dedup_requests(requests: DataFrame, markers: DataFrame | None = None) -> DataFrame:
     """First arrival of each request_id; later redeliveries are dropped.
 
-    Keyed state holds one timestamp per request id and expires once the
-    received_at watermark passes the redelivery window.
+    The deliveries of a request form one session, which is final once the received_at
+    watermark passes its end; then its earliest row is emitted and its state is dropped.
+    ``markers`` is an optional stream of end-of-input rows, which close the last sessions of
+    a bounded input; requests that arrive after a marker are too late to count.
     """
-    zone = requests.sparkSession.conf.get("spark.sql.session.timeZone")
+    rows = requests if markers is None else requests.unionByName(markers)
     return (
-        requests.withWatermark("received_at", REDELIVERY_WINDOW)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            lambda key, batches, state: _first_arrival(batches, state, zone),
-            outputStructType=REQUEST_SCHEMA,
-            stateStructType="first_received timestamp",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+        rows.withWatermark("received_at", REDELIVERY_WINDOW)
+        .groupBy("request_id", F.session_window("received_at", REDELIVERY_GAP))
+        .agg(F.min(F.struct("received_at", "submitted_at", "client_id", "lyrics")).alias("first"))
+        .select("request_id", "first.client_id", "first.submitted_at", "first.received_at", "first.lyrics")
     )
 
 
@@ -195,7 +166,7 @@ def end_of_input_marker(spark: SparkSession, folder: str) -> None:
     """Append one end-of-input marker row to a marker folder."""
     row = spark.createDataFrame(
         [(None, None, None, None, None)], REQUEST_SCHEMA
-    ).withColumn("submitted_at", F.to_timestamp(F.lit(END_OF_INPUT)))
+    ).withColumns({c: F.to_timestamp(F.lit(END_OF_INPUT)) for c in ("submitted_at", "received_at")})
     row.write.mode("append").parquet(folder)
 
 

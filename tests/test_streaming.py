@@ -65,14 +65,29 @@ def test_stream_equals_batch_across_restart(spark, model, request_parts):
     assert bad.count() == 0
 
 
-def test_dedup_stream_keeps_first_arrival(spark, request_parts):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_dedup_stream_keeps_first_arrival_across_restarts(spark, request_parts, zone):
     base, chunks, requests = request_parts
-    src = f"{base}/dedup_src"
+    src = tempfile.mkdtemp(prefix="songlab-dedup-src-")
     run = tempfile.mkdtemp(prefix="songlab-dedup-")
-    for chunk in chunks:
-        spark.createDataFrame(chunk, rs.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    stream = rs.read_request_stream(spark, src, max_files_per_trigger=1)
-    rs.run_to_sink(rs.dedup_requests(stream), f"{run}/sink", f"{run}/ckpt")
+    markers = f"{run}/markers"
+    rs.empty_marker_folder(spark, markers)
+
+    def run_once():
+        stream = rs.read_request_stream(spark, src, max_files_per_trigger=1)
+        deduped = rs.dedup_requests(stream, rs.read_request_stream(spark, markers))
+        rs.run_until_drained(deduped, f"{run}/sink", f"{run}/ckpt")
+
+    parts = [spark.createDataFrame(chunk, rs.REQUEST_SCHEMA).coalesce(1) for chunk in chunks]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for part in parts:
+            part.write.mode("append").parquet(src)
+            run_once()
+        rs.end_of_input_marker(spark, markers)
+        run_once()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = spark.read.parquet(f"{run}/sink").toPandas()
     assert got["request_id"].is_unique
     first = requests.sort_values("received_at", kind="stable").groupby("request_id").head(1)
