@@ -33,22 +33,23 @@ ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 SPAN = T.StructType().add("start", T.IntegerType()).add("kind_order", T.IntegerType()).add("end", T.IntegerType()).add("kind", T.StringType())
 
 
-def der_end(data: bytes, at: int = 0, depth: int = 0) -> int | None:
-    """End of the ASN.1 element at ``at`` if its length, and those nested in it, fit; else None."""
-    if at + 2 > len(data) or depth > 16:
+def der_end(data: bytes, at: int = 0, limit: int | None = None, depth: int = 0) -> int | None:
+    """End of the ASN.1 element at ``at`` if its length, and those nested in it, fit before ``limit``; else None."""
+    limit = len(data) if limit is None else limit
+    if at + 2 > limit or depth > 16:
         return None
     tag, length, start = data[at], data[at + 1], at + 2
     if length & 0x80:
         size = length & 0x7F
-        if not 1 <= size <= 4 or start + size > len(data):
+        if not 1 <= size <= 4 or start + size > limit:
             return None
         length, start = int.from_bytes(data[start : start + size], "big"), start + size
     end = start + length
-    if end > len(data):
+    if end > limit:
         return None
     if tag & 0x20:  # holds other elements
         while start < end:
-            inner = der_end(data[:end], start, depth + 1)
+            inner = der_end(data, start, end, depth + 1)
             if inner is None:
                 return None
             start = inner

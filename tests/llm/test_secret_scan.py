@@ -38,6 +38,8 @@ def test_structures_are_confirmed_and_look_alikes_are_not():
     assert (KEY.hex().upper(), "private_key") in kinds(KEY.hex().upper())
     assert kinds("Supercalifragilisticexpialidocious" * 3) == []
     assert der_end(KEY) == len(KEY) and der_end(KEY[:-1]) is None
+    # The inner element says that it is longer than the one around it.
+    assert der_end(der(0x30, b"\x02\x05\0") + bytes(20)) is None
 
 
 def test_odd_rows(spark):
