@@ -17,6 +17,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+#: Four-word passages that stand for a line when edited lines are looked for.
+MARKS = 8
 #: A line in more unrelated documents of a host than this is boilerplate.
 MAX_DOCUMENTS = 20
 #: A document is rejected if less than this share of its characters is left.
@@ -31,7 +33,7 @@ def next_to(values: Column, distance: int) -> Column:
 
 
 def text_features(rows: DataFrame) -> DataFrame:
-    """Counts over ``body``, its line keys and lengths, and a sketch that near copies share.
+    """Counts over ``body``, and the keys, lengths and marks of its lines, which edited copies of a line share.
 
     Eight-word windows are hashed by doubling: pairs of words, pairs of pairs, and again.
     """
@@ -39,20 +41,25 @@ def text_features(rows: DataFrame) -> DataFrame:
     has_word = lambda line: F.length(F.translate(line, SEPARATORS, "")) > 0
     plain = lambda line: F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
     rows = rows.withColumns({
-        "w": words(body),
         "lines": F.filter(F.split(body, "\n"), has_word),
         "word_chars": F.length(F.translate(body, SEPARATORS, "")).cast("long"),
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
+        "text_key": F.xxhash64(host, body),
     }).drop("body")
     rows = rows.withColumns({
-        "n_words": F.size("w").cast("long"),
-        "h": F.transform("w", lambda w: F.xxhash64(w)),
+        "line_words": F.transform("lines", lambda line: F.transform(words(line), lambda w: F.xxhash64(w))),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "line_keys": F.transform("lines", lambda line: F.xxhash64(host, plain(line))),
         "line_chars": F.transform("lines", F.length),
-    }).drop("w", "lines")
-    rows = rows.withColumn("pairs", next_to(F.col("h"), 1)).drop("h")
-    rows = rows.withColumns({"fours": next_to(F.col("pairs"), 2), "sketch": F.array_min("pairs")}).drop("pairs")
+        "host_key": F.xxhash64(host),
+    }).drop("lines")
+    passages = lambda w: F.slice(next_to(next_to(w, 1), 2), 1, F.greatest(F.size(w) - 3, F.lit(1)))
+    rows = rows.withColumns({
+        "h": F.flatten("line_words"),
+        "line_marks": F.transform("line_words", lambda w: F.slice(F.array_sort(F.array_distinct(passages(w))), 1, MARKS)),
+    }).drop("line_words")
+    rows = rows.withColumns({"n_words": F.size("h").cast("long"), "pairs": next_to(F.col("h"), 1)}).drop("h")
+    rows = rows.withColumn("fours", next_to(F.col("pairs"), 2)).drop("pairs")
     rows = rows.withColumn("eights", next_to(F.col("fours"), 4)).drop("fours")
     windows = F.slice("eights", 1, F.greatest(F.col("n_words") - (WINDOW - 1), F.lit(0)).cast("int"))
     rows = rows.withColumn("windows", windows).drop("eights")
@@ -72,15 +79,48 @@ def text_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0).cast("long"))).drop("starts")
 
 
-def boilerplate_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """Keys of lines in more than ``max_documents`` unrelated documents, from rows (line, sketch).
+def boilerplate_lines(features: DataFrame, max_documents: int) -> DataFrame:
+    """Keys of lines in more than ``max_documents`` unrelated documents of a host.
 
-    Documents with one sketch are copies of each other and count once. A line that mostly
-    copies share is not boilerplate: it belongs to the text that was copied.
+    Equal texts count once. Other documents are told apart by their own lines: those that few texts
+    hold and that are no edited form of a widely held line. So neither long notices make pages look
+    alike, nor small edits make copies look different. Documents without own lines are told apart by
+    the rarest line they hold.
     """
-    per_sketch = lines.groupBy("line", "sketch").agg(F.count(F.lit(1)).alias("n"))
-    per_line = per_sketch.groupBy("line").agg(F.count(F.lit(1)).alias("unrelated"), F.sum("n").alias("n"))
-    return per_line.filter((F.col("unrelated") > max_documents) & (2 * F.col("unrelated") >= F.col("n"))).select("line")
+    first = features.groupBy("text_key").agg(F.min("row").alias("row")).select("row")
+    texts = features.select("row", "host_key", "line_keys", "line_marks").join(first, "row")
+    lines = texts.select("row", F.explode(F.array_distinct("line_keys")).alias("line"))
+    wide = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents)
+    held = lines.join(wide, "line").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("n", "line"))).alias("held"))
+    marked = F.transform(
+        F.arrays_zip("line_keys", "line_marks"),
+        lambda x, i: F.struct(i.alias("at"), F.array_contains("held.line", x["line_keys"]).alias("wide"), x["line_marks"].alias("marks")),
+    )
+    sharing = written(texts.join(held, "row").select("row", "host_key", "held", marked.alias("lines")), "shared-lines")
+
+    marks = sharing.select("row", "host_key", F.explode("lines").alias("l")).select("row", "host_key", "l.at", "l.wide", F.explode("l.marks").alias("mark"))
+    known = marks.filter("wide").select("host_key", "mark").distinct().withColumn("known", F.lit(True))
+    own = (
+        marks.filter("not wide")
+        .join(known, ["host_key", "mark"], "left")
+        .groupBy("row", "host_key", "at")
+        .agg(F.max("known").alias("known"), F.collect_list("mark").alias("marks"))
+        .filter("known is null")
+        .select("row", "host_key", F.explode("marks").alias("mark"))
+    )
+    own = written(own.distinct(), "own-marks")
+    # Copies with a varying line share the marks around what varies, so the most frequent mark names them all.
+    frequency = own.groupBy("host_key", "mark").agg(F.count(F.lit(1)).alias("n"))
+    named = own.join(frequency, ["host_key", "mark"]).groupBy("row").agg(F.max(F.struct("n", "mark")).alias("own"))
+    return (
+        sharing.join(named, "row", "left")
+        .select(F.coalesce("own.mark", F.col("held")[0]["line"]).alias("identity"), F.explode("held.line").alias("line"))
+        .distinct()
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("unrelated"))
+        .filter(F.col("unrelated") > max_documents)
+        .select("line")
+    )
 
 
 def judge_documents(
@@ -103,9 +143,9 @@ def judge_documents(
     )
     # Row numbers are fixed once the table is written.
     features = written(text_features(rows), "text-features")
-    lines = features.select("row", "sketch", F.explode(F.array_distinct("line_keys")).alias("line"))
+    lines = features.select("row", F.explode(F.array_distinct("line_keys")).alias("line"))
     removed = (
-        lines.join(boilerplate_lines(lines.select("line", "sketch"), max_documents), "line")
+        lines.join(boilerplate_lines(features, max_documents), "line")
         .groupBy(F.col("row").alias("at"))
         .agg(F.collect_list("line").alias("boilerplate"))
     )

@@ -50,6 +50,27 @@ def test_shared_lines_go_and_documents_of_little_else_are_rejected(spark):
     assert good[300].text == copied  # copies are one document
 
 
+def test_long_notices_and_copied_pages_do_not_hide_shared_lines(spark):
+    rng = random.Random(3)
+    notice = "\n".join(prose(rng, 60) for _ in range(3))
+    rows = [(i, "a", f"{notice}\n{prose(rng, 40)}", 0, None) for i in range(60)]
+    footer = prose(rng, 12)
+    pages = [f"{prose(rng, 50)}\n{footer}" for _ in range(60)]
+    rows += [(100 + i, "b", page, 0, None) for i, page in enumerate(pages + pages[:1] * 200)]
+    # Copies of one article, each with two words changed and its own time of printing.
+    article = [prose(rng, 30).split() for _ in range(12)]
+    for i in range(200):
+        edited = [list(line) for line in article]
+        for _ in range(2):
+            rng.choice(edited)[rng.randrange(30)] = f"edit{i}"
+        text = "\n".join(" ".join(line) for line in edited)
+        rows.append((1000 + i, "c", f"{text}\nthis page was printed for you at {i} seconds past the full hour", 0, None))
+    judged = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(len(judged[i].boilerplate) == 3 and not judged[i].kept for i in range(60))
+    assert all(len(judged[100 + i].boilerplate) == 1 and judged[100 + i].kept for i in range(260))
+    assert all(judged[1000 + i].boilerplate is None for i in range(200))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None), (1, None, "", 0, None), (2, "a", "word " * 30, 150, "clash"), (2, "a", "word " * 30, 150, "clash")]
     judged = judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
