@@ -46,6 +46,14 @@ NOT_ARTICLE = re.compile(
     |widget|toolbar|pagination|complementary|contentinfo|search)(?:$|[^a-z])""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: Whole class names, ids or roles that say so of an article element, such as a reader's comment.
+NOT_MAIN_ARTICLE = re.compile(
+    r"""(?<![^\s"'])(?:ads?|advert|advertisement|banner|sponsored|promo|comments?|comment-body|reply|replies|related|widget|sidebar|newsletter
+    |complementary)(?![^\s"'])""",
+    re.IGNORECASE | re.VERBOSE,
+)
+#: Names that say what a page has or lacks, such as no-sidebar; they describe its layout.
+LAYOUT = re.compile(r"""(?<![^\s"'])(?:[\w-]*[-_])?(?:no|has|with|without)[-_][\w-]+""", re.IGNORECASE)
 PAGE_HEADER = re.compile(r"(?:^|[^a-z])header(?:$|[^a-z])", re.IGNORECASE)
 OPEN, ARTICLE, OTHER = 0, 1, 2
 
@@ -54,12 +62,18 @@ def zone_of(tag: str, attributes: str, outer: int) -> int:
     """Where text inside this element belongs, given where the element itself lies."""
     if outer == OTHER:
         return OTHER
+    if tag in ("html", "body", "main"):
+        # Their class names describe the layout of the page.
+        return ARTICLE if tag == "main" else outer
     hints = " ".join(m[1] for m in HINT.finditer(attributes)) if attributes else ""
+    if tag == "article":
+        return OTHER if NOT_MAIN_ARTICLE.search(hints) else ARTICLE
+    hints = LAYOUT.sub("", hints)
     if tag in DROPPED or (hints and NOT_ARTICLE.search(hints)):
         return OTHER
     if outer != ARTICLE and (tag == "header" or (hints and PAGE_HEADER.search(hints))):
         return OTHER
-    return ARTICLE if tag in ("article", "main") else outer
+    return outer
 
 
 def page_blocks(page: str | None) -> list[tuple[int, str]]:

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from songlab.llm.html_extraction import extract_main_text, page_blocks
+from songlab.llm.html_extraction import OTHER, extract_main_text, page_blocks
 
 SCHEMA = "page_id long, url string, html string, text string"
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -19,6 +19,18 @@ def test_only_the_article_is_left(spark):
     assert texts(spark, [(1, "http://a.example/x", ARTICLE, "clash")]) == {1: "Title & more\nOne two three\nFish <p> it's fine\na\nb"}
 
 
+def test_class_names_of_the_layout_do_not_drop_the_page():
+    kept = lambda page: [text for zone, text in page_blocks(page) if zone != OTHER]
+    for name in ("no-sidebar", "has-navbar search", "comments-open", "sidebar"):
+        assert kept(f'<html class="{name}"><body class="{name}"><p>Story</p><div class="sidebar">Side</div></body></html>') == ["Story"]
+        assert kept(f'<body><main id="{name}"><p>Story</p></main></body>') == ["Story"]
+    assert kept('<div class="page no-sidebar"><p>Story</p></div>') == ["Story"]
+    for name in ("post category-social", "post tag-search has-comments", "page-header"):
+        assert kept(f'<article class="{name}"><p>Story</p></article>') == ["Story"]
+    for name in ("comment", "post comment even", "related"):
+        assert kept(f'<article>Story</article><article class="{name}"><p>Other</p></article>') == ["Story"]
+
+
 def test_without_an_article_blocks_that_a_host_repeats_go(spark):
     menu = "<div>home news sport weather travel money health food music video shop about</div>"
     page = lambda i: f"{menu}<div>story {i} tells of {' '.join(f'w{i}x{j}' for j in range(30))}</div>{menu}"
