@@ -2,10 +2,9 @@
 
 Markup decides where it can: text inside the article is kept, and menus, headers, footers,
 sidebars, notices, adverts, forms and comments are dropped. Where a page marks no article,
-its remaining blocks are compared with all other pages of the host. Every block's tokens are
-read as suffixes of the host's joined token stream, one suffix per RUN tokens; equal suffix
-starts meet in one group, as neighbours would in a suffix array. A block whose suffixes all
-recur on other pages is boilerplate, and unique runs are kept.
+its remaining blocks are compared with all other pages of the host. Every token starts a
+suffix of its block; equal suffix starts meet in one group, as neighbours would in a suffix
+array. Runs of tokens that recur on other pages are boilerplate, and all other tokens are kept.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from songlab.llm.common import written
 
-#: Tokens of a repeated run, and the distinct pages of a host that make it boilerplate.
+#: Tokens of a repeated run, and the different pages of a host that make it boilerplate.
 RUN = 10
 MIN_PAGES = 3
 
@@ -124,31 +123,47 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
     return blocks
 
 
-def run_keys(host: str, blocks: list[tuple[int, str]]) -> list[list[int]]:
-    """For each block, the keys of the runs that cover it, from its start to its end.
+def hashed(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) - (1 << 63)
 
-    The run of a shorter block goes on into the next blocks.
-    """
-    tokens = [text.split() for _, text in blocks]
-    stream = [t for block in tokens for t in block]
-    keys, start = [], 0
-    for block in tokens:
-        last = start + max(len(block) - RUN, 0)
-        starts = [*range(start, last, RUN), last]
-        keys.append([xxhash.xxh64_intdigest("\n".join([host, *stream[i : i + RUN]])) - (1 << 63) for i in starts])
-        start += len(block)
-    return keys
-
-
-@F.pandas_udf(T.StructType().add("open", T.BooleanType()).add("keys", T.ArrayType(T.LongType())))
+
+def run_keys(host: str, tokens: list[str]) -> list[int]:
+    """The key of the run at every token of a block; a shorter block is one run."""
+    return [hashed(host, *tokens[i : i + RUN]) for i in range(max(len(tokens) - RUN, 0) + 1)]
+
+
+def unique_text(host: str, text: str, repeated: set[int]) -> str:
+    """The block's text without the tokens that repeated runs cover."""
+    tokens = text.split()
+    kept, covered = [], 0
+    keys = run_keys(host, tokens)
+    for i, token in enumerate(tokens):
+        if i < len(keys) and keys[i] in repeated:
+            covered = i + RUN
+        if i >= covered:
+            kept.append(token)
+    return " ".join(kept)
+
+
+def shows_no_article(blocks: list[tuple[int, str]]) -> bool:
+    return all(zone != ARTICLE for zone, _ in blocks) and any(zone == OPEN for zone, _ in blocks)
+
+
+@F.pandas_udf(T.BooleanType())
+def is_open(pages: pd.Series) -> pd.Series:
+    """Whether each page has text, but no article in its markup."""
+    return pages.map(lambda page: shows_no_article(page_blocks(page))).astype(bool)
+
+
+@F.pandas_udf(T.StructType().add("open", T.BooleanType()).add("content", T.LongType()).add("keys", T.ArrayType(T.LongType())))
 def page_runs(hosts: pd.Series, pages: pd.Series) -> pd.DataFrame:
-    """The distinct run keys of each page, and whether its markup shows no article."""
+    """Whether each page's markup shows no article, a hash of its whole text, and its distinct run keys."""
     rows = []
     for host, page in zip(hosts, pages, strict=True):
         blocks = page_blocks(page)
-        is_open = all(zone != ARTICLE for zone, _ in blocks) and any(zone == OPEN for zone, _ in blocks)
-        rows.append((is_open, sorted({k for keys in run_keys(host, blocks) for k in keys})))
-    return pd.DataFrame(rows, columns=["open", "keys"])
+        keys = {k for _, text in blocks for k in run_keys(host, text.split())}
+        rows.append((shows_no_article(blocks), hashed(*[text for _, text in blocks]), sorted(keys)))
+    return pd.DataFrame(rows, columns=["open", "content", "keys"])
 
 
 @F.pandas_udf(T.StringType())
@@ -159,11 +174,11 @@ def main_text(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterat
         for host, page, known in zip(hosts, pages, repeated, strict=True):
             blocks = page_blocks(page)
             wanted = ARTICLE if any(zone == ARTICLE for zone, _ in blocks) else OPEN
-            keep = [zone == wanted for zone, _ in blocks]
+            kept = [text for zone, text in blocks if zone == wanted]
             if known is not None and wanted == OPEN:
                 seen = set(known)
-                keep = [k and not seen.issuperset(keys) for k, keys in zip(keep, run_keys(host, blocks), strict=True)]
-            texts.append("\n".join(text for (_, text), k in zip(blocks, keep, strict=True) if k))
+                kept = [rest for text in kept if (rest := unique_text(host, text, seen))]
+            texts.append("\n".join(kept))
         yield pd.Series(texts, dtype=object)
 
 
@@ -176,16 +191,22 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", mi
     """Add ``text``, the main text of every page: one line per block, empty if there is none.
 
     The whole page is read. White space within a block becomes one space. Null and empty pages
-    have an empty text. Pages without a host are compared with each other. Repeated rows count as
-    one page. An input column named ``text`` is replaced. An empty table stays empty.
+    have an empty text. Pages without a host are compared with each other. Pages of one host with
+    the same text count as one. An input column named ``text`` is replaced. An empty table stays empty.
     """
     host, source = host_of(F.col(url)), F.coalesce(F.col(page), F.lit(""))
-    identity = F.xxhash64(url, page)
+    identity = F.xxhash64(host, source)
+    # Runs only matter on hosts with pages that markup leaves open.
+    hosts = written(pages.select(host.alias("host"), is_open(source).alias("open")).filter("open").select("host").distinct(), "open-hosts")
     runs = written(
-        pages.select(identity.alias("page"), page_runs(host, source).alias("r")).select("page", "r.open", "r.keys"), "page-runs"
+        pages.select(host.alias("host"), source.alias("html"))
+        .join(hosts, "host", "left_semi")
+        .select(F.xxhash64("host", "html").alias("page"), page_runs("host", "html").alias("r"))
+        .select("page", "r.*"),
+        "page-runs",
     )
-    keyed = runs.select("page", "open", F.explode("keys").alias("key"))
-    common = keyed.groupBy("key", "page").agg(F.max("open").alias("open")).groupBy("key").agg(
+    keyed = runs.select("page", "open", "content", F.explode("keys").alias("key"))
+    common = keyed.groupBy("key", "content").agg(F.max("open").alias("open")).groupBy("key").agg(
         F.count(F.lit(1)).alias("pages"), F.max("open").alias("open")
     )
     # Only pages that markup leaves open need their repeated runs.

@@ -40,6 +40,17 @@ def test_without_an_article_blocks_that_a_host_repeats_go(spark):
     assert found[9].count("weather") == 2  # the only page of its host
 
 
+def test_without_an_article_only_repeated_runs_go(spark):
+    words = lambda name, n: " ".join(f"{name}{j}" for j in range(n))
+    copy = f"<div>{words('copy', 40)}</div>"
+    rows = [(i, f"http://a.example/?from={i}", copy, None) for i in range(5)]
+    notice = lambda i: f"{words('before', 25)} name{i} {words('after', 25)}"
+    rows += [(10 + i, f"http://b.example/{i}", f"<p>home news</p><p>{words(f'story{i}x', 30)}</p><p>{notice(i)}</p>", None) for i in range(4)]
+    found = texts(spark, rows)
+    assert all(found[i] == words("copy", 40) for i in range(5))  # one page under several addresses
+    assert all(found[10 + i] == f"{words(f'story{i}x', 30)}\nname{i}" for i in range(4))
+
+
 def test_passages_that_articles_share_stay(spark):
     body = "<article><p>the same long passage is quoted by all of the articles on this one host</p></article>"
     assert set(texts(spark, [(i, "http://a.example/", f"{body}<p>{i}</p>", None) for i in range(5)]).values()) == {
