@@ -2,14 +2,12 @@
 
 Every assistant turn becomes an example of its own: all turns before it are context, and
 only that reply is trainable. The examples of one conversation are prefixes of each other,
-so each row stores the part that its predecessor lacks and says how much context comes
-before it. The result grows with the conversations, not with the square of their length.
+so their size grows with the square of its length.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -27,10 +25,9 @@ def unescaped(text: Column) -> Column:
 def reply_examples(turns: DataFrame, trainable: str = "assistant") -> DataFrame:
     """One row per reply of ``trainable``, from rows (conv_id, turn, role, text).
 
-    Columns: conv_id; example (from 0 within the conversation); context_chars, the length of all
-    earlier examples' ``text``, which is this example's context; text, the turns since the last
-    reply and the reply itself in the template; loss_start and loss_end, the trainable characters
-    of ``text`` (end exclusive). ``with_context`` puts context and text together.
+    Columns: conv_id; example (from 0 within the conversation); text, all turns up to and including
+    the reply in the template; loss_start and loss_end, the trainable characters of ``text`` (end
+    exclusive).
 
     Turns after the last reply, and conversations without any, form a last example that has no
     trainable characters (loss_start and loss_end null). Null roles and texts are empty, and line
@@ -40,73 +37,53 @@ def reply_examples(turns: DataFrame, trainable: str = "assistant") -> DataFrame:
     """
     role = F.translate(F.coalesce(F.col("role"), F.lit("")), "\r\n", "  ")
     rows = turns.select("conv_id", "turn", role.alias("role"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    replies = (F.col("role") == trainable).cast("long")
-    before = W.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(W.unboundedPreceding, -1)
-    head = F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"))
-    body = escaped(F.col("text"))
-    parts = rows.select(
+    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("t"))
+    part = lambda t: F.concat(F.lit(START), escaped(t["role"]), F.lit("\n"), escaped(t["text"]), F.lit(END))
+    # An example ends with each reply, and with the last turn.
+    ends = F.transform("t", lambda t, i: F.when((t["role"] == trainable) | (i == F.size("t") - 1), i + 1))
+    talks = talks.select(
         "conv_id",
-        F.coalesce(F.sum(replies).over(before), F.lit(0)).alias("example"),
-        F.struct("turn", "role", "text", F.concat(head, body, F.lit(END)).alias("part"), F.length(body).alias("chars")).alias("t"),
+        F.transform("t", part).alias("parts"),
+        F.transform("t", lambda t: F.when(t["role"] == trainable, F.length(escaped(t["text"])))).alias("chars"),
+        F.filter(ends, lambda end: end.isNotNull()).alias("ends"),
     )
-    # A reply is the last turn of its example.
-    examples = parts.groupBy("conv_id", "example").agg(F.sort_array(F.collect_list("t")).alias("t"))
-    end = F.when(F.col("last.role") == trainable, F.length("text") - len(END))
-    earlier = W.partitionBy("conv_id").orderBy("example").rowsBetween(W.unboundedPreceding, -1)
-    return examples.select(
-        "conv_id", "example", F.array_join("t.part", "").alias("text"), F.element_at("t", -1).alias("last")
-    ).select(
+    # Each row joins its own text, so that no row ever holds all examples of a conversation.
+    examples = talks.select("conv_id", "parts", "chars", F.posexplode("ends").alias("example", "end")).select(
         "conv_id",
-        "example",
-        F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)).alias("context_chars"),
-        "text",
-        (end - F.col("last.chars")).cast("long").alias("loss_start"),
-        end.cast("long").alias("loss_end"),
+        F.col("example").cast("long").alias("example"),
+        F.array_join(F.slice("parts", 1, F.col("end")), "").alias("text"),
+        F.element_at("chars", F.col("end")).alias("chars"),
     )
-
-
-def with_context(examples: DataFrame) -> DataFrame:
-    """Examples with their whole ``text``, context included, and the loss range moved to match.
-
-    Its size grows with the square of a conversation's length; use it when feeding a trainer.
-    """
-    upto = W.partitionBy("conv_id").orderBy("example").rowsBetween(W.unboundedPreceding, W.currentRow)
+    loss_end = F.when(F.col("chars").isNotNull(), F.length("text") - len(END))
     return examples.select(
-        "conv_id",
-        "example",
-        F.array_join(F.collect_list("text").over(upto), "").alias("text"),
-        (F.col("context_chars") + F.col("loss_start")).alias("loss_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"),
+        "conv_id", "example", "text", (loss_end - F.col("chars")).cast("long").alias("loss_start"), loss_end.cast("long").alias("loss_end")
     )
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """What each conversation's examples say: counts and digests of its turns and trainable texts."""
-    marked = F.slice(F.split("text", r"<\|im_start\|>"), 2, 1 << 30)
-    turns = F.transform(marked, lambda part: F.concat(unescaped(F.substring_index(part, END, 1)), F.lit("\n")))
+    """What each conversation's examples say: counts and digests of its turns and trainable texts.
+
+    The last example holds all turns; every example gives its trainable text and its length.
+    """
     trained = F.when(
         F.col("loss_end").isNotNull(),
         unescaped(F.substr("text", (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int"))),
     )
-    said = examples.select(
-        "conv_id",
-        F.struct(
-            "example",
-            F.size(marked).alias("turns"),
-            F.array_join(turns, "").alias("said"),
-            F.coalesce(trained, F.lit("")).alias("trained"),
-            (F.col("context_chars") + F.length("text")).alias("chars"),
-        ).alias("e"),
+    read = examples.groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("whole"),
+        F.sort_array(F.collect_list(F.struct("example", F.coalesce(trained, F.lit("")).alias("trained")))).alias("e"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
-    total = lambda name: F.aggregate(f"e.{name}", F.lit(0).cast("long"), lambda a, x: a + x)
+    marked = F.slice(F.split("whole", r"<\|im_start\|>"), 2, 1 << 30)
+    turns = F.transform(marked, lambda part: F.concat(unescaped(F.substring_index(part, END, 1)), F.lit("\n")))
     trained_text = F.array_join("e.trained", "")
-    return said.groupBy("conv_id").agg(F.sort_array(F.collect_list("e")).alias("e")).select(
+    return read.select(
         "conv_id",
-        total("turns").alias("n_turns"),
-        F.sha2(F.array_join("e.said", "").cast("binary"), 256).alias("turns_sha256"),
+        F.size(marked).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, "").cast("binary"), 256).alias("turns_sha256"),
         F.length(trained_text).cast("long").alias("loss_chars"),
         F.sha2(trained_text.cast("binary"), 256).alias("loss_sha256"),
-        total("chars").alias("formatted_chars"),
+        "formatted_chars",
         F.size("e").alias("n_examples"),
     )
 
