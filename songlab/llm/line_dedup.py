@@ -1,9 +1,10 @@
 """Drop lines that follow a template found in many documents.
 
 Lines are parsed by a tree of fixed depth, as log messages are: first by their number of
-tokens, then by their leading tokens, then by the rest, cut into four fields of which one
-may vary. Tokens with digits always count as variable. Notices that differ in a name, a date
-or a number so end in one node, and a node that enough documents reach is a template.
+tokens, then by their leading tokens. Within such a leaf, the tokens that many lines have at
+one place are the fixed part of a template, and all others vary, wherever they are. Tokens with
+digits always count as variable. Notices that differ in names, dates or numbers so end in one
+template, and lines whose template enough documents have are dropped.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from songlab.llm.common import written
 
-LEADING, FIELDS = 3, 4
+LEADING = 3
+#: At least this share of a template's tokens is fixed.
+MIN_FIXED = 0.75
 MIN_DOCUMENTS = 10
 OUTPUTS = ("n_lines", "n_dropped")
 
 
 def parsed_lines(text: Column) -> Column:
-    """(line number, node of count and leading tokens, nodes with one field left out) of every line with a token."""
+    """(line number, leaf of count and leading tokens, token hashes) of every line with a token."""
     # Tokens with a digit become a star before the text is split.
     general = F.regexp_replace(F.lower(text), r"(?<!\S)[^\s\d]*+\d\S*+", "*")
     lines = F.transform(
@@ -28,15 +31,30 @@ def parsed_lines(text: Column) -> Column:
     return F.transform(F.filter(lines, lambda x: F.size(x["t"]) > 0), lambda x: F.struct(
         x["line"].alias("line"),
         F.xxhash64(F.size(x["t"]), F.slice(x["t"], 1, LEADING)).alias("leaf"),
-        field_hashes(x["t"]).alias("fields"),
+        F.transform(x["t"], lambda token: F.hash(token)).alias("tokens"),
     ))
 
 
-def field_hashes(tokens: Column) -> Column:
-    """A hash of each of the four fields after the leading tokens."""
-    rest = F.greatest(F.size(tokens) - LEADING, F.lit(0))
-    bound = lambda k: F.floor(rest * k / FIELDS).cast("int")
-    return F.array(*[F.xxhash64(F.slice(tokens, bound(k) + LEADING + 1, bound(k + 1) - bound(k))) for k in range(FIELDS)])
+def line_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """(key, line, template) of the lines that have enough fixed tokens, from rows (key, line, leaf, tokens).
+
+    A template's fixed tokens are at least as frequent at their places as the template itself, and its
+    varying ones are less so. So the most frequent tokens of a line, up to the share that has to be
+    fixed, set the bound for all its tokens.
+    """
+    tokens = lines.select(
+        "key", "line", F.size("tokens").alias("size"), "leaf", F.posexplode("tokens").alias("at", "token")
+    ).select("key", "line", "size", F.xxhash64("leaf", "at", "token").alias("place"))
+    counts = tokens.groupBy("place").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents)
+    needed = F.ceil(F.col("size") * MIN_FIXED).cast("int")
+    return (
+        tokens.join(counts, "place")
+        .groupBy("key", "line", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "place")), asc=False).alias("places"))
+        .filter(F.size("places") >= needed)
+        .withColumn("least", F.element_at("places.n", needed))
+        .select("key", "line", F.xxhash64(F.sort_array(F.filter("places", lambda p: p["n"] >= F.col("least")).getField("place"))).alias("template"))
+    )
 
 
 def recurring(nodes: DataFrame, node: str, min_documents: int) -> DataFrame:
@@ -49,9 +67,9 @@ def drop_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN
     """Remove from ``text`` every line whose template at least ``min_documents`` different texts have.
 
     Adds ``n_lines`` and ``n_dropped``, which replace input columns of the same names. Other lines stay as
-    they were. Copies of one text count once. Blank lines have no template and stay. Lines of fewer than
-    seven tokens have no room for a varying field: only their tokens with digits may differ. A null text
-    stays null with 0 lines; an empty one has 1. An empty table stays empty.
+    they were. Copies of one text count once. Blank lines have no template and stay. The first three tokens
+    of a template, and three quarters of all, are fixed, apart from tokens with digits. A null text stays
+    null with 0 lines; an empty one has 1. An empty table stays empty.
     """
     key = F.xxhash64(F.col(text))
     lines = written(
@@ -59,14 +77,9 @@ def drop_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN
         "parsed-lines",
     )
     frequent = lines.join(recurring(lines, "leaf", min_documents), F.col("leaf") == F.col("known"), "left_semi")
-    # One node for each field that may vary.
-    nodes = frequent.select(
-        "key",
-        "line",
-        F.explode(F.transform("fields", lambda own, i: F.xxhash64("leaf", i, F.transform("fields", lambda h, j: F.when(i != j, h))))).alias("node"),
-    )
+    nodes = written(line_templates(frequent.dropDuplicates(["key", "line"]), min_documents), "line-templates")
     dropped = (
-        nodes.join(recurring(nodes, "node", min_documents), F.col("node") == F.col("known"), "left_semi")
+        nodes.join(recurring(nodes, "template", min_documents), F.col("template") == F.col("known"), "left_semi")
         .groupBy(F.col("key").alias("__key"))
         .agg(F.collect_set("line").alias("__dropped"))
     )

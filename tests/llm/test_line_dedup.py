@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from songlab.llm.line_dedup import drop_templates
 
 SCHEMA = "doc_id long, text string, n_lines string"
@@ -17,6 +19,19 @@ def test_notices_that_differ_in_one_field_are_dropped(spark):
         assert (r.n_lines, r.n_dropped) == ((3, 1) if r.doc_id < 100 else (1, 0))
 
 
+def test_names_may_vary_in_several_places(spark):
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    # Some names are frequent themselves, and some have two words.
+    names, cities = ["Anna"] * 12 + [word() for _ in range(18)], [word() for _ in range(18)] + ["Paris"] * 12
+    written = [f"This page was written by {a} for readers in {b} and is free to share" for a, b in zip(names, cities)]
+    both = [f"All of these pictures were taken by {word()} {word()} on a long journey" for _ in range(12)]
+    short = [f"posted here by {word()}" for _ in range(12)]
+    rows = [(i, f"{word()} {word()}\n{line}", None) for i, line in enumerate(written + both + short)]
+    for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert r.text == rows[r.doc_id][1].split("\n")[0]
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     rows = [(i, "the end of the " + " ".join(chr(97 + i) * (k + 2) for k in range(10)), None) for i in range(20)]
     assert all(r.n_dropped == 0 for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect())
