@@ -27,8 +27,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-#: Base64 in one run or wrapped into lines of equal style, and runs of hex digits in either case.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{16,})*(?:\r?\n[A-Za-z0-9+/]{1,15})?={0,2}")
+#: Between lines of base64: a line break, plain or escaped, with spaces and tabs around it.
+BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
+#: Base64 in one run or wrapped into lines of equal style, not from within an escaped line break, and runs of hex digits in either case.
+BASE64 = re.compile(
+    rf"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nr])|(?<=\\n))[A-Za-z0-9+/]{{40,}}(?:{BREAK}[A-Za-z0-9+/]{{16,}})*(?:{BREAK}[A-Za-z0-9+/]{{1,15}})?={{0,2}}"
+)
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 SPAN = T.StructType().add("start", T.IntegerType()).add("kind_order", T.IntegerType()).add("end", T.IntegerType()).add("kind", T.StringType())
 
@@ -72,7 +76,7 @@ def key_structure(data: bytes) -> str | None:
 
 
 def decoded_base64(run: str) -> bytes:
-    plain = re.sub(r"[\r\n=]", "", run)
+    plain = re.sub(r"\\[rn]|[\s=]", "", run)
     plain = plain[: len(plain) - (len(plain) % 4 == 1)]
     return base64.b64decode(plain + "=" * (-len(plain) % 4))
 

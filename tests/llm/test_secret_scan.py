@@ -42,6 +42,13 @@ def test_structures_are_confirmed_and_look_alikes_are_not():
     assert der_end(der(0x30, b"\x02\x05\0") + bytes(20)) is None
 
 
+def test_keys_in_indented_and_escaped_lines():
+    lines = base64.encodebytes(KEY).decode().split()
+    for gap in ("\n    ", "\r\n\t", " \n  ", "\\n", "\\r\\n"):
+        wrapped = gap.join(lines)
+        assert kinds(f"key: |{gap}-----BEGIN-----{gap}{wrapped}{gap}-----END-----{gap}") == [(wrapped, "private_key")]
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000 + "api_key=abcdefghijklmnop"
     rows = [(None, "clash"), ("", None), (long, None), (long, None)]
