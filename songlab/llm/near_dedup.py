@@ -207,10 +207,18 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The first document of each component, and one of all rows that share an id and a text."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("__id")).distinct()
-    distinct = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("__id")), "left_semi")
-    return distinct.dropDuplicates(["doc_id", "text"])
+    """The document with the smallest doc_id of each component, and one of all rows that share an id and a text.
+
+    Rows are compared by a number of their own, so that those without a doc_id take part. They are
+    kept only where no document of the component has an id.
+    """
+    # Row numbers are fixed once the table is written.
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    components = near_duplicates(rows, doc_id="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("__row").alias("row"))
+    first = rows.select("__row", "doc_id").join(components, "__row").groupBy("component_id").agg(F.min(rank).alias("first"))
+    kept = first.select(F.col("first.row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def group_near_duplicates(spark, folder: str) -> DataFrame:

@@ -74,3 +74,10 @@ def test_odd_rows(spark):
     ]
     assert sorted(r.doc_id for r in without_near_duplicates(docs.filter("doc_id > 0")).collect()) == [4, 5, 6, 7]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_without_an_id_are_compared_too(spark):
+    text = lambda name, last: " ".join(f"{name}{i}" for i in range(200)) + f" {last}"
+    rows = [(7, text("a", "x")), (None, text("a", "y")), (3, text("a", "z")), (None, text("b", "x")), (None, text("b", "y")), (None, text("c", "x"))]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (0, "c"), (3, "a")]
