@@ -8,7 +8,7 @@ of the lookup to a row per key, and an equi-join that fetches each text once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songlab.functions.text import collapse_whitespace, strip_header_line, trim_whitespace
@@ -28,6 +28,24 @@ def select_page_ranks(hits: DataFrame, ranges=COLLECTED_RANKS) -> DataFrame:
     return hits.filter(cond)
 
 
+def song_rank_history(hits: DataFrame) -> DataFrame:
+    """The periods in which one song held a search rank, over repeated fetches of the pages.
+
+    A period is a longest run of hits of one (query_genre, rank) with the same track and artist name, in the
+    order of their fetches. Fetches that don't reach the rank neither end nor extend it.
+    """
+    fetches = Window.partitionBy("query_genre", "rank").orderBy("fetched_at", "page_id", "position")
+    song = F.struct("track_name", "artist_name")
+    before = F.lag(song).over(fetches)
+    started = hits.withColumn("starts", F.when(before.isNull() | ~song.eqNullSafe(before), 1).otherwise(0))
+    numbered = started.withColumn("period", F.sum("starts").over(fetches))
+    return numbered.groupBy("query_genre", "rank", "period", "track_name", "artist_name").agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.count(F.lit(1)).alias("n_fetches"),
+    )
+
+
 def match_key(c) -> F.Column:
     """Lookup key for titles and artists: edge whitespace trimmed, Unicode lowercase."""
     return F.lower(trim_whitespace(c))

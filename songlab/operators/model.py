@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songlab.operators.profile import document_terms
 from songlab.operators.stages import (
     LyricsNormalizer,
     RankedVocabulary,
@@ -155,6 +156,12 @@ def class_term_totals(indexed: DataFrame, vocabulary: list[str]) -> DataFrame:
         .groupBy(LABEL_COL, "term_index")
         .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
+    return weighted_genres(docs, counts, size)
+
+
+def weighted_genres(docs: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """The rows of :func:`class_term_totals`, from document counts (label, n_docs) and
+    term counts (label, term_index, n) over a vocabulary of ``size`` terms."""
     # Every (genre, term) slot, genres x vocabulary rows: bounded by the vocabulary size.
     slots = docs.select(
         LABEL_COL, "n_docs", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("term_index")
@@ -172,6 +179,48 @@ def class_term_totals(indexed: DataFrame, vocabulary: list[str]) -> DataFrame:
     return entries.select(LABEL_COL, "n_docs", array_to_vector(dense).alias(FEATURES_COL))
 
 
+def genre_term_counts(rows: DataFrame) -> DataFrame:
+    """(genre, term, n, docs): how often each genre has a term, and in how many texts.
+
+    ``rows`` has genre and terms. Under a null term, ``docs`` counts all of a genre's texts. Counts of
+    different rows can be added up, so they can be kept and extended.
+    """
+    # No term is empty, so an empty one in every text counts the texts.
+    marked = rows.select("genre", F.concat(F.array(F.lit("")), F.coalesce(TERMS_COL, F.array().cast("array<string>"))).alias(TERMS_COL))
+    counts = document_terms(marked, TERMS_COL).groupBy("genre", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
+    return counts.withColumn("term", F.when(F.col("term") != "", F.col("term")))
+
+
+def model_of_counts(counts: DataFrame, vocab_size: int, min_df: int, smoothing: float) -> PipelineModel:
+    """The model that :func:`fit_text_classifier` would fit on all rows behind ``counts``.
+
+    Rows for one genre and term may be spread over several counts.
+    """
+    counts = materialize(counts.groupBy("genre", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    genres = counts.filter("term is null").select("genre", "docs").collect()
+    labels = [g.genre for g in sorted(genres, key=lambda g: (-g.docs, g.genre))]
+    ranked = (
+        counts.filter("term is not null").groupBy("term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .filter(F.col("docs") >= min_df).orderBy(F.desc("n"), F.asc("term")).limit(vocab_size)
+    )
+    # Bounded by vocab_size, as in every fitted model.
+    vocabulary = [r.term for r in ranked.collect()]
+    if not vocabulary:
+        raise ValueError(f"empty vocabulary: no term occurs in {min_df} or more documents")
+    indexer = StringIndexerModel.from_labels(labels, inputCol="genre", outputCol=LABEL_COL, handleInvalid="keep")
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=TERMS_COL, outputCol=FEATURES_COL)
+    spark = counts.sparkSession
+    places = F.broadcast(spark.createDataFrame(pa.table({"term_index": pa.array(range(len(vocabulary)), pa.int32()), "term": pa.array(vocabulary, pa.string())})))
+    indexed = indexer.transform(counts)
+    per_genre = weighted_genres(
+        indexed.filter("term is null").select(LABEL_COL, F.col("docs").cast("double").alias("n_docs")),
+        indexed.join(places, "term").select(LABEL_COL, "term_index", F.col("n").cast("double").alias("n")),
+        len(vocabulary),
+    )
+    bayes = NaiveBayes(featuresCol=FEATURES_COL, labelCol=LABEL_COL, weightCol="n_docs", smoothing=smoothing, modelType="multinomial").fit(per_genre)
+    return PipelineModel(stages=[*text_stages(), indexer, vectorizer, bayes])
+
+
 @dataclass(frozen=True)
 class ModelParts:
     """The fitted pieces of a classifier, found by type rather than position."""

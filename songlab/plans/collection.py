@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from songlab.functions import dates
 from songlab.functions.text import strip_header_line
-from songlab.operators import catalog, corpus
+from songlab.operators import catalog, corpus, matching
 from songlab.plans.corpus import merged_corpus
 from songlab.plans.sql_text import WS, candidates_cte, hits_cte, match_key, merged_corpus_cte, release_year, sanitized
 from songlab.session import materialize, new_run_dir
@@ -52,6 +52,19 @@ def unmatched_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.unmatched_tracks(hits, _lyrics(spark, folder))
 
 
+def song_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which song held each search rank, from when to when, over repeated fetches."""
+    return catalog.song_rank_history(page_io.flatten_track_pages(_pages(spark, folder)))
+
+
+def suggest_lyrics_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Lyrics for songs of the search pages and charts that the lyrics source spells differently."""
+    names = ["track_name", "artist_name"]
+    songs = page_io.flatten_track_pages(_pages(spark, folder)).select(*names)
+    charts = read_table(spark, folder, "chart_tracks").select(*names)
+    return matching.suggest_lyrics_matches(songs.unionByName(charts), _lyrics(spark, folder))
+
+
 def strip_lyrics_header(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup lyrics without their header line."""
     return _lyrics(spark, folder).select("lyrics_id", strip_header_line("lyrics").alias("lyrics"))
@@ -219,3 +232,20 @@ SELECT 'collected', artist_name, track_name, release_date, genre, lyrics FROM (
   WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE m.track_name = f.track_name AND m.artist_name = f.artist_name)
   QUALIFY row_number() OVER (PARTITION BY genre, track_name, artist_name ORDER BY rank, page_id) = 1
 )"""
+
+
+SONG_RANK_HISTORY_SQL = f"""WITH {hits_cte()},
+ordered AS (
+  SELECT h.*, p.fetched_at, row_number() OVER w AS nth,
+         row_number() OVER (PARTITION BY h.query_genre, h.rank, h.track_name, h.artist_name ORDER BY p.fetched_at, h.page_id) AS nth_of_song
+  FROM hits h JOIN search_pages p USING (page_id)
+  WINDOW w AS (PARTITION BY h.query_genre, h.rank ORDER BY p.fetched_at, h.page_id)
+),
+periods AS (
+  SELECT query_genre, rank, track_name, artist_name, min(nth) AS start, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) AS last_fetched_at, count(*) AS n_fetches
+  FROM ordered GROUP BY query_genre, rank, track_name, artist_name, nth - nth_of_song
+)
+SELECT query_genre, rank, row_number() OVER (PARTITION BY query_genre, rank ORDER BY start) AS period, track_name, artist_name,
+       first_fetched_at, last_fetched_at, n_fetches
+FROM periods"""

@@ -153,6 +153,11 @@ def top_terms_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return profile.top_terms_by_genre(merged_corpus(spark, folder))
 
 
+def genre_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty two-word phrases most typical of each genre."""
+    return profile.genre_phrases(merged_corpus(spark, folder))
+
+
 def duplicate_lyrics_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of songs with identical normalized lyrics and the genres they carry."""
     return profile.duplicate_lyrics_groups(merged_corpus(spark, folder))
@@ -306,3 +311,22 @@ NORMALIZE_LYRICS_SQL = f"SELECT song_id, {sql.normalized('lyrics')} AS lyrics FR
 TOKENIZE_LYRICS_SQL = f"SELECT song_id, {sql.tokens('lyrics')} AS tokens FROM base_songs"
 
 REMOVE_STOP_WORDS_SQL = f"SELECT song_id, {sql.kept_tokens('lyrics')} AS tokens FROM base_songs"
+
+
+GENRE_PHRASES_SQL = f"""WITH {sql.merged_corpus_cte()},
+songs AS (SELECT doc_id, genre, {sql.tokens('lyrics')} AS w FROM merged WHERE genre IS NOT NULL AND lyrics IS NOT NULL),
+totals AS (SELECT genre, count(*)::DOUBLE AS g, sum(count(*)) OVER ()::DOUBLE AS n FROM songs GROUP BY genre),
+held AS (
+  SELECT genre, unnest(list_distinct(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))) AS phrase FROM songs
+),
+counts AS (SELECT genre, phrase, count(*)::DOUBLE AS a, sum(count(*)) OVER (PARTITION BY phrase)::DOUBLE AS p FROM held GROUP BY genre, phrase),
+cells AS (SELECT *, p - a AS b, g - a AS c, n - g - p + a AS d FROM counts JOIN totals USING (genre)),
+scored AS (
+  SELECT genre, phrase, CAST(a AS BIGINT) AS n_songs, round(2 * (
+    a * ln(a * n / (g * p)) + CASE WHEN b > 0 THEN b * ln(b * n / ((n - g) * p)) ELSE 0 END
+    + CASE WHEN c > 0 THEN c * ln(c * n / (g * (n - p))) ELSE 0 END
+    + CASE WHEN d > 0 THEN d * ln(d * n / ((n - g) * (n - p))) ELSE 0 END), 6) AS score
+  FROM cells WHERE a * (n - g) > b * g
+)
+SELECT genre, CAST(row_number() OVER w AS INTEGER) AS position, phrase, n_songs, score FROM scored
+WINDOW w AS (PARTITION BY genre ORDER BY score DESC, phrase) QUALIFY position <= 20"""

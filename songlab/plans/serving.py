@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from songlab.functions.text import has_text, strip_header_line
-from songlab.operators import scoring, tuning
+from songlab.operators import evaluation, scoring, tuning
 from songlab.operators.model import SAVED_SETTINGS, fit_text_classifier
 from songlab.plans.sql_text import WS
-from songlab.plans.training import fitted_model, train_rows
+from songlab.plans.training import fitted_model, test_rows, train_rows
 from songlab.session import materialize, new_run_dir
 from songlab.sources.csv import write_csv
 from songlab.sources.models import load_any_model, save_model
@@ -46,6 +46,14 @@ def predict_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
     return predict_batch(serving_model(spark, folder), requests_table(spark, folder))
 
 
+def calibrated_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's predicted genre with its confidence, as stated and as test songs bear it out."""
+    model = fitted_model(spark, folder)
+    curve = evaluation.confidence_curve(scoring.score_documents(model, test_rows(spark, folder)))
+    predictions = scoring.predict_requests(model, _scorable(spark, folder)).select("request_id", "predicted_genre", "confidence")
+    return evaluation.calibrate(curve, predictions)
+
+
 def drop_blank_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Request rows whose text holds something other than whitespace."""
     return scoring.drop_blank_requests(requests_table(spark, folder))

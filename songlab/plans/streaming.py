@@ -10,9 +10,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songlab.plans.serving import serving_model
+from songlab.operators.model import naive_bayes_weights
+from songlab.plans.serving import requests_table, serving_model
+from songlab.plans.training import train_rows
 from songlab.session import new_run_dir
 from songlab.streaming import requests as rs
+from songlab.streaming.labels import LABEL_SCHEMA, confirmed_predictions, latest_model, learn_from_labels, start_counts
 
 
 def _stream(spark, folder):
@@ -35,6 +38,25 @@ def stream_low_confidence_requests(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{run}/sink")
 
 
+def stream_confirmed_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed genres beside the predictions of their requests, matched as both stream in."""
+    model = serving_model(spark, folder)
+    run = new_run_dir(spark, "confirmed_genres")
+    labels = rs.read_request_stream(spark, f"{folder.rstrip('/')}/request_labels.parquet", schema=LABEL_SCHEMA)
+    rs.run_to_sink(confirmed_predictions(model, _stream(spark, folder), labels), f"{run}/sink", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/sink")
+
+
+def update_model_from_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of the genre model after it has learned from all confirmed genres as they streamed in."""
+    run = new_run_dir(spark, "learning_model")
+    start_counts(train_rows(spark, folder), run)
+    labels = rs.read_request_stream(spark, f"{folder.rstrip('/')}/request_labels.parquet", schema=LABEL_SCHEMA)
+    learn_from_labels(labels, requests_table(spark, folder), run)
+    print(f"models, one for each batch of labels: {run}/models")
+    return naive_bayes_weights(spark, latest_model(spark, run))
+
+
 def _run_to_end(spark: SparkSession, run: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run the stream that ``build`` makes from an end-of-input stream, until all its rows are final.
 

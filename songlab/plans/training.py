@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlab.functions.text import normalize_text, text_terms
-from songlab.operators import scoring, tuning
+from songlab.operators import evaluation, scoring, tuning
 from songlab.operators.model import (
     DEFAULT_SETTINGS,
     ORIGINAL_SETTINGS,
@@ -187,6 +187,14 @@ def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.confidence_calibration(_predictions(spark, folder))
 
 
+def accuracy_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy with its 95% interval, overall (null genre) and per genre."""
+    test = test_rows(spark, folder)
+    predicted = scoring.predict_genre(fitted_model(spark, folder), test.select("genre", "artist_name", "lyrics"))
+    judged = predicted.select("genre", "artist_name", F.coalesce(F.col("genre") == F.col("predicted_genre"), F.lit(False)).alias("is_right"))
+    return evaluation.accuracy_intervals(materialize(judged))
+
+
 def audit_genre_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Training songs whose genre is contradicted by a model that was not fitted on them."""
     folded = tuning.assign_folds(train_rows(spark, folder))

@@ -13,8 +13,10 @@ def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     an array at tracks.items). An empty items array is a readable page, and an
     item that is no object is a hit without fields.
     """
-    # The parser ignores text after a value. In brackets, a body must be an array of one value.
+    # The parser ignores text after a value. In brackets, a body must be an array of one value; as a
+    # field, it must not close the brackets itself.
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"b":'), F.col(body_col), F.lit("}")))
     hit = lambda v: F.struct(
         F.try_variant_get(v, "$.name", "string").alias("name"),
         F.transform(
@@ -26,7 +28,7 @@ def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     items = F.transform(F.try_variant_get(wrapped, "$[0].tracks.items", "array<variant>"), hit)
     values = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
     with_page = pages.withColumns(
-        {"parsed": F.struct(F.struct(items.alias("items")).alias("tracks")), "reason": F.coalesce(values == 1, F.lit(False))}
+        {"parsed": F.struct(F.struct(items.alias("items")).alias("tracks")), "reason": F.coalesce((values == 1) & field.isNotNull(), F.lit(False))}
     )
     reason = (
         F.when(F.col(body_col).isNull(), "null_body")

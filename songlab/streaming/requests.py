@@ -36,29 +36,28 @@ END_OF_INPUT = "9000-01-01 00:00:00"
 
 
 def read_request_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType = REQUEST_SCHEMA
 ) -> DataFrame:
-    """The request table at ``path`` as a stream with the declared request schema.
+    """The table at ``path`` as a stream with a declared schema, that of requests by default.
 
     ``path`` may be a folder of Parquet files (new files are picked up as they
     land) or a single Parquet file, which is read through its folder filtered
     to that file name, since a file stream needs a folder.
     """
     folder, pattern = _stream_location(spark, path)
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str]:
-    path = path.rstrip("/")
-    parent, _, name = path.rpartition("/")
-    parent = parent or "."
-    files = spark.read.schema(REQUEST_SCHEMA).parquet(path).inputFiles()
-    if any(f.rstrip("/").rsplit("/", 1)[-1] == name for f in files):
-        return parent, name
-    return path, "*.parquet"
+    """The folder to watch and the names to read in it, for a folder of files or one file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
+    return place.toString(), "*.parquet"
 
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ PAGE = json.dumps({"tracks": {"items": [HIT, 5, {"name": None}]}})
 
 def test_page_bodies_are_read_or_quarantined(spark):
     # Made-up bodies, most of them damaged on purpose.
-    bodies = [PAGE, '{"tracks": {"items": []}}', None, "", " ", PAGE + " x", PAGE.replace('"', "'"), PAGE[:-3], f"{PAGE},{PAGE}", "[1]", '{"tracks": {"items": 3}}']
+    bodies = [PAGE, '{"tracks": {"items": []}}', None, "", " ", PAGE + " x", PAGE.replace('"', "'"), PAGE[:-3], f"{PAGE},{PAGE}", "[1]", '{"tracks": {"items": 3}}', PAGE + "]", PAGE + "] x", PAGE + "],[", PAGE + '}, {"c": 1']
     pages = spark.createDataFrame(
         [(i, "pop", 10 * i, None, b) for i, b in enumerate(bodies)], "page_id long, query_genre string, page_offset int, fetched_at timestamp, body string"
     )
     read = [(r.page_id, r.rank, r.track_name, r.artist_name, r.release_date) for r in flatten_track_pages(pages).collect()]
     assert sorted(read, key=str) == [(0, 0, "A", "B", "1999"), (0, 1, None, None, None), (0, 2, None, None, None)]
-    assert {r.page_id: r.reason for r in malformed_pages(pages).collect()} == {2: "null_body", **dict.fromkeys(range(3, 9), "invalid_json"), 9: "no_items", 10: "no_items"}
+    assert {r.page_id: r.reason for r in malformed_pages(pages).collect()} == {2: "null_body", **dict.fromkeys(range(3, 9), "invalid_json"), 9: "no_items", 10: "no_items", **dict.fromkeys(range(11, 15), "invalid_json")}
 
 
 def test_a_genre_that_is_only_predicted_has_precision_zero(spark):

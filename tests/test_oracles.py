@@ -55,6 +55,8 @@ CASES = {
     "lookup_key_collisions": (collection.lookup_key_collisions, collection.LOOKUP_KEY_COLLISIONS_SQL),
     "request_arrival_delay": (serving.request_arrival_delay, serving.REQUEST_ARRIVAL_DELAY_SQL),
     "page_fetch_history": (collection.page_fetch_history, collection.PAGE_FETCH_HISTORY_SQL),
+    "song_rank_history": (collection.song_rank_history, collection.SONG_RANK_HISTORY_SQL),
+    "genre_phrases": (corpus.genre_phrases, corpus.GENRE_PHRASES_SQL),
     "refresh_corpus": (collection.refresh_corpus, collection.REFRESH_CORPUS_SQL),
 }
 
