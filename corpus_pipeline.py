@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songlab.llm.common import written
 from songlab.llm.decontamination import without_leaks
-from songlab.llm.mixing import mix_sources, repeated
+from songlab.llm.mixing import OUTPUTS, mix_sources, repeated
 from songlab.llm.near_dedup import without_near_duplicates
 from songlab.llm.quality import good_documents
 from songlab.llm.sharding import shard_documents
@@ -33,7 +33,10 @@ def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of the sources by target weights takes them."""
-    return repeated(mix_sources(docs)).select(*docs.columns)
+    # Columns named like the operator's results would be replaced, so they are renamed meanwhile.
+    own = {c: f"own {c}" for c in docs.columns if c.lower() in OUTPUTS}
+    mixed = repeated(mix_sources(docs.withColumnsRenamed(own)))
+    return mixed.drop(*OUTPUTS).withColumnsRenamed({new: c for c, new in own.items()}).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

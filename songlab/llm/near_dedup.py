@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlab.llm.common import written
+from songlab.llm.common import packed, unpacked, written
 from songlab.llm.components import connected_components
 from songlab.llm.shingles import key_changes, mixed, runs, shingle_hashes, slices
 
@@ -209,16 +209,19 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each component, and one of all rows that share an id and a text.
 
-    Rows are compared by a number of their own, so that those without a doc_id take part. They are
-    kept only where no document of the component has an id.
+    Rows are compared by a hash of id and text, so that those without a doc_id take part. They are
+    kept only where no document of the component has an id. Texts without words are kept. An empty
+    table stays empty.
     """
-    # Row numbers are fixed once the table is written.
-    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    components = near_duplicates(rows, doc_id="__row").select(F.col("doc_id").alias("__row"), "component_id")
-    rank = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("__row").alias("row"))
-    first = rows.select("__row", "doc_id").join(components, "__row").groupBy("component_id").agg(F.min(rank).alias("first"))
-    kept = first.select(F.col("first.row").alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    name = F.xxhash64("doc_id", "text")
+    components = near_duplicates(docs.select(name.alias("name"), "text"), doc_id="name").select(F.col("doc_id").alias("name"), "component_id")
+    ids = docs.select(name.alias("name"), F.col("doc_id").alias("id")).dropDuplicates(["name"])
+    rank = F.struct(F.col("id").isNull().alias("missing"), "id", "name")
+    first = components.dropDuplicates(["name"]).join(ids, "name").groupBy("component_id").agg(F.min(rank).alias("first"))
+    kept = written(first.select(F.col("first.name").alias("kept")), "kept-documents")
+    # Repeated rows have one name, so they meet in the partition of the join.
+    rows = docs.select(packed(docs), name.alias("name")).join(kept, F.col("name") == F.col("kept"), "left_semi").dropDuplicates(["name"])
+    return rows.select(*unpacked(docs))
 
 
 def group_near_duplicates(spark, folder: str) -> DataFrame:

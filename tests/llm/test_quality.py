@@ -71,6 +71,19 @@ def test_long_notices_and_copied_pages_do_not_hide_shared_lines(spark):
     assert all(judged[1000 + i].boilerplate is None for i in range(200))
 
 
+def test_common_phrases_do_not_make_pages_copies(spark):
+    rng = random.Random(4)
+    footer = prose(rng, 12)
+    phrase = "at the end of the day"
+    rows = [(i, "a", f"{prose(rng, 25)} {phrase} {prose(rng, 25)}\n{footer}", 0, None) for i in range(60)]
+    # Copies of one page, each with its own date.
+    page = "\n".join(prose(rng, 20) for _ in range(8))
+    rows += [(100 + i, "b", f"{page}\nday {i}", 0, None) for i in range(60)]
+    judged = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(len(judged[i].boilerplate) == 1 for i in range(60))
+    assert all(judged[100 + i].boilerplate is None for i in range(60))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None), (1, None, "", 0, None), (2, "a", "word " * 30, 150, "clash"), (2, "a", "word " * 30, 150, "clash")]
     judged = judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
