@@ -2,8 +2,9 @@
 
 Patterns find assigned passwords and tokens, cloud access keys and long hex runs. Beyond
 those, base64 and hex runs are decoded and reported if their bytes have the structure of a
-key: nested ASN.1 lengths that add up, the length-prefixed fields of an SSH key, or a signed
-token whose header names its algorithm.
+private key: nested ASN.1 lengths that add up after a version number, or the private SSH format.
+Signed tokens are reported if their header names an algorithm. Public keys, certificates and
+keys that are themselves encrypted are no secrets.
 """
 
 from __future__ import annotations
@@ -61,16 +62,13 @@ def der_end(data: bytes, at: int = 0, limit: int | None = None, depth: int = 0)
 
 
 def key_structure(data: bytes) -> str | None:
-    """The kind of key that the bytes encode, if any."""
+    """The kind of private key that the bytes encode, if any."""
     if data.startswith(b"openssh-key-v1\0"):
         return "ssh_key"
-    if data[:3] == b"\0\0\0" and len(data) > 8 and data[4 : 4 + data[3]].startswith((b"ssh-", b"ecdsa-")):
-        return "ssh_key"
-    # A key is a sequence of at least two elements, the first an integer or a sequence.
-    if data[:1] == b"\x30" and len(data) >= 24 and der_end(data) is not None:
+    if data[:1] == b"\x30" and len(data) >= 24 and (end := der_end(data)) is not None:
         start = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
-        first = der_end(data, start)
-        if data[start] in (0x02, 0x30) and first is not None and first < der_end(data):
+        # A public key begins with its algorithm or its modulus, a certificate with a sequence.
+        if data[start : start + 3] in (b"\x02\x01\0", b"\x02\x01\x01") and start + 3 < end:
             return "private_key"
     return None
 
