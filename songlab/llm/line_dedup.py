@@ -3,8 +3,9 @@
 Lines are parsed by a tree of fixed depth, as log messages are: first by their number of
 tokens, then by their leading tokens. Within such a leaf, the tokens that many lines have at
 one place are the fixed part of a template, and all others vary, wherever they are. Tokens with
-digits always count as variable. Notices that differ in names, dates or numbers so end in one
-template, and lines whose template enough documents have are dropped.
+digits always vary. Notices that differ in names, dates or numbers so end in one template, and
+lines whose template enough documents have are dropped. A template needs several fixed words, so
+that rows of numbers and short lines of code stay.
 """
 
 from __future__ import annotations
@@ -15,14 +16,24 @@ from pyspark.sql import functions as F
 from songlab.llm.common import written
 
 LEADING = 3
-#: At least this share of a template's tokens is fixed.
+#: At least this share of a template's tokens without digits is fixed, and at least so many of them are words.
 MIN_FIXED = 0.75
+MIN_WORDS = 3
+#: Words have two characters beside punctuation, and none that code puts between and around names.
+PUNCTUATION = "!\"'(),-.:;?"
+CODE = "#$%&*+/<=>@[\\]^_`{|}~()"
 MIN_DOCUMENTS = 10
 OUTPUTS = ("n_lines", "n_dropped")
 
 
+def token_key(token: Column) -> Column:
+    """A hash that is odd for words, and 0 for tokens with digits, which come as a star."""
+    word = (F.translate(token, CODE, "") == token) & (F.length(F.translate(token, PUNCTUATION, "")) >= 2)
+    return F.when(token == "*", 0).otherwise(F.hash(token).bitwiseAND(-4).bitwiseOR(F.when(word, 3).otherwise(2)))
+
+
 def parsed_lines(text: Column) -> Column:
-    """(line number, leaf of count and leading tokens, token hashes) of every line with a token."""
+    """(line number, leaf of count and leading tokens, token keys) of every line with a token."""
     # Tokens with a digit become a star before the text is split.
     general = F.regexp_replace(F.lower(text), r"(?<!\S)[^\s\d]*+\d\S*+", "*")
     lines = F.transform(
@@ -31,7 +42,7 @@ def parsed_lines(text: Column) -> Column:
     return F.transform(F.filter(lines, lambda x: F.size(x["t"]) > 0), lambda x: F.struct(
         x["line"].alias("line"),
         F.xxhash64(F.size(x["t"]), F.slice(x["t"], 1, LEADING)).alias("leaf"),
-        F.transform(x["t"], lambda token: F.hash(token)).alias("tokens"),
+        F.transform(x["t"], token_key).alias("tokens"),
     ))
 
 
@@ -42,9 +53,13 @@ def line_templates(lines: DataFrame, min_documents: int) -> DataFrame:
     varying ones are less so. So the most frequent tokens of a line, up to the share that has to be
     fixed, set the bound for all its tokens.
     """
-    tokens = lines.select(
-        "key", "line", F.size("tokens").alias("size"), "leaf", F.posexplode("tokens").alias("at", "token")
-    ).select("key", "line", "size", F.xxhash64("leaf", "at", "token").alias("place"))
+    size = F.size(F.filter("tokens", lambda t: t != 0))
+    place = F.xxhash64("leaf", "at", "token").bitwiseAND(-2).bitwiseOR(F.col("token").bitwiseAND(1))
+    tokens = (
+        lines.select("key", "line", size.alias("size"), "leaf", F.posexplode("tokens").alias("at", "token"))
+        .filter("token <> 0")
+        .select("key", "line", "size", place.alias("place"))
+    )
     counts = tokens.groupBy("place").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents)
     needed = F.ceil(F.col("size") * MIN_FIXED).cast("int")
     return (
@@ -53,7 +68,9 @@ def line_templates(lines: DataFrame, min_documents: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("n", "place")), asc=False).alias("places"))
         .filter(F.size("places") >= needed)
         .withColumn("least", F.element_at("places.n", needed))
-        .select("key", "line", F.xxhash64(F.sort_array(F.filter("places", lambda p: p["n"] >= F.col("least")).getField("place"))).alias("template"))
+        .withColumn("fixed", F.filter("places", lambda p: p["n"] >= F.col("least")).getField("place"))
+        .filter(F.size(F.filter("fixed", lambda p: p.bitwiseAND(1) == 1)) >= MIN_WORDS)
+        .select("key", "line", F.xxhash64(F.sort_array("fixed")).alias("template"))
     )
 
 
@@ -68,29 +85,31 @@ def drop_templates(docs: DataFrame, text: str = "text", min_documents: int = MIN
 
     Adds ``n_lines`` and ``n_dropped``, which replace input columns of the same names. Other lines stay as
     they were. Copies of one text count once. Blank lines have no template and stay. The first three tokens
-    of a template, and three quarters of all, are fixed, apart from tokens with digits. A null text stays
-    null with 0 lines; an empty one has 1. An empty table stays empty.
+    of a template, and three quarters of all, are fixed, apart from tokens with digits, and three of the fixed
+    ones are words. A null text stays null with 0 lines; an empty one has 1. An empty table stays empty.
     """
-    key = F.xxhash64(F.col(text))
+    # Numbered names can't clash with those of working columns.
+    names = {c: f"in{i}" for i, c in enumerate(docs.columns)}
+    body = F.col(names[text])
+    rows = docs.toDF(*names.values()).withColumn("key", F.xxhash64(body))
     lines = written(
-        docs.filter(F.col(text).isNotNull()).select(key.alias("key"), F.explode(parsed_lines(F.col(text))).alias("l")).select("key", "l.*"),
+        rows.filter(body.isNotNull()).select("key", F.explode(parsed_lines(body)).alias("l")).select("key", "l.*"),
         "parsed-lines",
     )
     frequent = lines.join(recurring(lines, "leaf", min_documents), F.col("leaf") == F.col("known"), "left_semi")
     nodes = written(line_templates(frequent.dropDuplicates(["key", "line"]), min_documents), "line-templates")
     dropped = (
         nodes.join(recurring(nodes, "template", min_documents), F.col("template") == F.col("known"), "left_semi")
-        .groupBy(F.col("key").alias("__key"))
-        .agg(F.collect_set("line").alias("__dropped"))
+        .groupBy(F.col("key").alias("of"))
+        .agg(F.collect_set("line").alias("dropped"))
     )
-    own = F.split(F.col(text), "\n")
-    kept = F.array_join(F.filter(own, lambda _, i: ~F.array_contains("__dropped", i)), "\n")
-    changed = F.col("__dropped").isNotNull()
-    return docs.join(dropped, key == F.col("__key"), "left").withColumns({
-        "n_lines": F.coalesce(F.size(own), F.lit(0)),
-        "n_dropped": F.when(changed, F.size("__dropped")).otherwise(0),
-        text: F.when(changed, kept).otherwise(F.col(text)),
-    }).drop("__key", "__dropped")
+    own = F.split(body, "\n")
+    kept = F.array_join(F.filter(own, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    changed = F.col("dropped").isNotNull()
+    results = {"n_lines": F.coalesce(F.size(own), F.lit(0)), "n_dropped": F.when(changed, F.size("dropped")).otherwise(0)}
+    columns = {c: F.col(name) for c, name in names.items() if c.lower() not in OUTPUTS}
+    columns[text] = F.when(changed, kept).otherwise(body)
+    return rows.join(dropped, F.col("key") == F.col("of"), "left").select(*[value.alias(c) for c, value in (columns | results).items()])
 
 
 def drop_repeated_lines(spark, folder: str) -> DataFrame:

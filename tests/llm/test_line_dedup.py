@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 from songlab.llm.line_dedup import drop_templates
 
@@ -37,6 +39,51 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert all(r.n_dropped == 0 for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
+def test_numbers_and_short_code_stay(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(15):
+        numbers = "\n".join(" ".join(str(rng.randint(1, 999) / rng.choice((1, 1000))) for _ in range(1 + k % 4)) for k in range(8))
+        rows.append((i, f"{numbers}\nReturns:\n    }}\n    else:\n        for i in range(n):\n| --- | --- | --- |\n* * * * *", None))
+    assert all((r.n_dropped, r.text) == (0, rows[r.doc_id][1]) for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def dropped_lines(texts: list[str], least: int) -> set[tuple[int, int]]:
+    """The template rule applied to every line in turn."""
+    lines = {}
+    for i, text in enumerate(texts):
+        for k, line in enumerate(text.split("\n")):
+            tokens = ["*" if re.search(r"\d", t) else t for t in line.lower().split()]
+            if tokens:
+                lines[i, k] = tokens
+    leaf = lambda t: (len(t), *t[:3])
+    wide = Counter(x for x in {(leaf(t), i) for (i, _), t in lines.items()} for x in [x[0]])
+    lines = {at: t for at, t in lines.items() if wide[leaf(t)] >= least}
+    count = Counter((leaf(t), j, w) for t in lines.values() for j, w in enumerate(t))
+    templates = {}
+    for at, t in lines.items():
+        places = [(leaf(t), j, w) for j, w in enumerate(t) if w != "*"]
+        needed = -(-3 * len(places) // 4)
+        bound = max(sorted((count[p] for p in places), reverse=True)[needed - 1], least) if places else 0
+        fixed = tuple(p for p in places if count[p] >= bound)
+        if places and len(fixed) >= needed and sum(w.isalpha() and len(w) > 1 for *_, w in fixed) >= 3:
+            templates[at] = fixed
+    holders = Counter(t for t, _ in {(t, at[0]) for at, t in templates.items()})
+    return {at for at, t in templates.items() if holders[t] >= least}
+
+
+def test_templates_match_a_plain_version(spark):
+    rng = random.Random(3)
+    frames = ["seen by {} in {} at {} with {}", "seen by {} of {} at {}", "{} wrote the {} on day {}", "a b {} c", "{} {} {} {}"]
+    fill = lambda: rng.choice(["anna", "ben", "cy", "dora", str(rng.randint(0, 99)), "x" * rng.randint(3, 9)])
+    texts = list({"\n".join(f.format(*[fill() for _ in range(4)]) for f in rng.choices(frames, k=4)) + f"\nid{i}" for i in range(150)})
+    found = drop_templates(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    gone = dropped_lines(texts, 10)
+    assert 0 < len(gone) < 600
+    for r in found:
+        assert r.text == "\n".join(line for k, line in enumerate(texts[r.doc_id].split("\n")) if (r.doc_id, k) not in gone)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "", None), (2, "a" * 200_000, None), (2, "a" * 200_000, None), (3, "\n \n", None)]
     found = [(r.text, r.n_lines, r.n_dropped) for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect()]
