@@ -1,17 +1,18 @@
 """Extract the main text of web pages from their markup and from what a host's pages share.
 
 Markup decides where it can: text inside the article is kept, and menus, headers, footers,
-sidebars, notices, adverts, forms and comments are dropped. Where a page marks no article,
-its remaining blocks are compared with all other pages of the host. Every token starts a
-suffix of its block; equal suffix starts meet in one group, as neighbours would in a suffix
-array. Runs of tokens that recur on other pages are boilerplate, and all other tokens are kept.
+sidebars, notices, adverts, forms and comments are dropped. What markup leaves in doubt, such
+as all text of a page without an article, is compared with the other pages of the host. Every
+token starts a suffix of its block; equal suffix starts meet in one group, as neighbours would
+in a suffix array. Runs of tokens that recur on other pages are boilerplate, and all other
+tokens are kept.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlab.llm.common import written
+from songlab.llm.common import packed, quoted, unpacked, written
 
 #: Tokens of a repeated run, and the different pages of a host that make it boilerplate.
 RUN = 10
@@ -28,7 +29,6 @@ MIN_PAGES = 3
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'=]++|=\s*+"[^"]*"|=\s*+'[^']*'|["'=])*+)>""", re.DOTALL
 )
-HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "object"}
 CONTAINERS = {"article", "main", "div", "section", "nav", "header", "footer", "aside", "form", "dialog", "menu", "fieldset", "button"}
@@ -37,41 +37,57 @@ BLOCKS = CONTAINERS | {
     "h6", "head", "hr", "html", "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul", "caption",
 }
 SPACES = {"br", "td", "th", "img", "wbr"}
-DROPPED = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "fieldset"}
-#: Words in class, id or role that mark a part as something else than the article.
+#: Elements that never hold the article, and those that may wrap a whole page.
+DROPPED = {"nav", "footer", "aside", "dialog", "menu", "button"}
+FORMS = {"form", "fieldset"}
+#: Elements whose class, id and role say what they hold. Those of headings and links name their subject.
+NAMED = CONTAINERS | {"ul", "ol", "dl", "table", "p", "figure"}
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Words in such names that mark a part as something else than the article.
 NOT_ARTICLE = re.compile(
-    r"""(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|newsletter|subscribe|popup|modal
-    |sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|replies|social|share|sharing|related
-    |widget|toolbar|pagination|complementary|contentinfo|search)(?:$|[^a-z])""",
+    r"""ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|newsletter|subscribe|popup|modal|sidebar|menu|nav
+    |navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|reply|replies|social|share|sharing|related|widget|toolbar|pagination
+    |complementary|contentinfo|search""",
     re.IGNORECASE | re.VERBOSE,
 )
-#: Whole class names, ids or roles that say so of an article element, such as a reader's comment.
-NOT_MAIN_ARTICLE = re.compile(
-    r"""(?<![^\s"'])(?:ads?|advert|advertisement|banner|sponsored|promo|comments?|comment-body|reply|replies|related|widget|sidebar|newsletter
-    |complementary)(?![^\s"'])""",
+#: Names of parts that list other articles, or comments that are marked as articles.
+OTHER_ARTICLES = re.compile(
+    r"""ads?|advert|advertisement|banner|sponsored|promo|comments?|comment[-_](?:body|list)|reply|replies|related|related[-_](?:posts|articles)
+    |widget|side[-_]?bar|newsletter|complementary""",
     re.IGNORECASE | re.VERBOSE,
 )
 #: Names that say what a page has or lacks, such as no-sidebar; they describe its layout.
-LAYOUT = re.compile(r"""(?<![^\s"'])(?:[\w-]*[-_])?(?:no|has|with|without)[-_][\w-]+""", re.IGNORECASE)
-PAGE_HEADER = re.compile(r"(?:^|[^a-z])header(?:$|[^a-z])", re.IGNORECASE)
-OPEN, ARTICLE, OTHER = 0, 1, 2
+LAYOUT = re.compile(r"(?:[\w-]*[-_])?(?:no|has|with|without)[-_][\w-]+", re.IGNORECASE)
+#: Where text lies. ARTICLE: in the article. DOUBT: there, in a part whose name hints at something else. OPEN: nothing says.
+#: WRAPPER: in a form or a part with such a hint; text of the page if it has no other. MENU: never text, but an article inside counts.
+#: OTHER: never text.
+ARTICLE, DOUBT, OPEN, WRAPPER, MENU, OTHER = range(6)
 
 
 def zone_of(tag: str, attributes: str, outer: int) -> int:
     """Where text inside this element belongs, given where the element itself lies."""
-    if outer == OTHER:
+    if outer == OTHER or tag in ("html", "body"):
+        return outer
+    if tag == "main":
+        # Its class names describe the layout of the page.
+        return ARTICLE
+    if tag in DROPPED:
         return OTHER
-    if tag in ("html", "body", "main"):
-        # Their class names describe the layout of the page.
-        return ARTICLE if tag == "main" else outer
-    hints = " ".join(m[1] for m in HINT.finditer(attributes)) if attributes else ""
-    if tag == "article":
-        return OTHER if NOT_MAIN_ARTICLE.search(hints) else ARTICLE
-    hints = LAYOUT.sub("", hints)
-    if tag in DROPPED or (hints and NOT_ARTICLE.search(hints)):
-        return OTHER
-    if outer != ARTICLE and (tag == "header" or (hints and PAGE_HEADER.search(hints))):
+    inside = outer in (ARTICLE, DOUBT)
+    names = [name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()] if attributes and tag in NAMED else []
+    if any(OTHER_ARTICLES.fullmatch(name) for name in names):
         return OTHER
+    if tag == "article":
+        return outer if inside else ARTICLE
+    if tag in FORMS:
+        return OTHER if inside else max(outer, WRAPPER)
+    hints = [[bool(NOT_ARTICLE.fullmatch(word)) for word in re.split("[-_]", name)] for name in names if not LAYOUT.fullmatch(name)]
+    if any(all(words) for words in hints):
+        return OTHER if inside else MENU
+    if not inside and (tag == "header" or any("header" in re.split("[-_]", name.lower()) for name in names)):
+        return MENU
+    if any(any(words) for words in hints):
+        return DOUBT if inside else max(outer, WRAPPER)
     return outer
 
 
@@ -83,24 +99,25 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
 
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append((block_zone, text))
+            blocks.append((zone, text))
         pieces.clear()
 
-    block_zone = zone
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
-        if text and (zone == block_zone or zone != OTHER):
+        if text:
             pieces.append(html.unescape(text) if "&" in text else text)
         if not tag:
             break
         at = tag.end()
         if not tag[2]:
             continue
-        closing, name = tag[1], tag[2].lower()
+        closing, name, closed = tag[1], tag[2].lower(), tag[3].endswith("/")
         if name in RAW and not closing:
-            close = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = close.end() if close else len(page)
+            if name != "svg" or not closed:
+                close = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(page, at)
+                # Browsers read a script or style without an end up to the end of the page.
+                at = close.end() if close else len(page) if name in ("script", "style") else at
             continue
         if name in SPACES:
             pieces.append(" ")
@@ -112,13 +129,12 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
             names = [x for x, _ in stack]
             if name in names:
                 del stack[len(names) - 1 - names[::-1].index(name) :]
-        elif not tag[3].endswith("/"):
-            inner = zone_of(name, tag[3], stack[-1][1] if stack else OPEN)
-            if name in CONTAINERS or inner != (stack[-1][1] if stack else OPEN):
+        elif not closed:
+            outer = stack[-1][1] if stack else OPEN
+            inner = zone_of(name, tag[3], outer)
+            if name in CONTAINERS or inner != outer:
                 stack.append((name, inner))
         zone = stack[-1][1] if stack else OPEN
-        if name in BLOCKS:
-            block_zone = zone
     end_block()
     return blocks
 
@@ -145,41 +161,51 @@ def unique_text(host: str, text: str, repeated: set[int]) -> str:
     return " ".join(kept)
 
 
-def shows_no_article(blocks: list[tuple[int, str]]) -> bool:
-    return all(zone != ARTICLE for zone, _ in blocks) and any(zone == OPEN for zone, _ in blocks)
+def candidate_blocks(blocks: list[tuple[int, str]]) -> list[tuple[bool, str]]:
+    """(in doubt, text) of the blocks that may be text of the page.
+
+    Those are its article, or else the larger part of what nothing, or only a form or a hint, marks as something else.
+    """
+    if any(zone in (ARTICLE, DOUBT) for zone, _ in blocks):
+        return [(zone == DOUBT, text) for zone, text in blocks if zone in (ARTICLE, DOUBT)]
+    size = {part: sum(len(text) for zone, text in blocks if zone == part) for part in (OPEN, WRAPPER)}
+    return [(True, text) for zone, text in blocks if zone == max(size, key=size.get)]
 
 
-@F.pandas_udf(T.BooleanType())
-def is_open(pages: pd.Series) -> pd.Series:
-    """Whether each page has text, but no article in its markup."""
-    return pages.map(lambda page: shows_no_article(page_blocks(page))).astype(bool)
+PARSED = T.StructType([
+    T.StructField("texts", T.ArrayType(T.StringType())), T.StructField("doubts", T.ArrayType(T.BooleanType())), T.StructField("content", T.LongType()),
+    T.StructField("own_runs", T.ArrayType(T.LongType())), T.StructField("other_runs", T.ArrayType(T.LongType())),
+])
 
 
-@F.pandas_udf(T.StructType().add("open", T.BooleanType()).add("content", T.LongType()).add("keys", T.ArrayType(T.LongType())))
-def page_runs(hosts: pd.Series, pages: pd.Series) -> pd.DataFrame:
-    """Whether each page's markup shows no article, a hash of its whole text, and its distinct run keys."""
+@F.pandas_udf(PARSED)
+def parsed_page(hosts: pd.Series, pages: pd.Series) -> pd.DataFrame:
+    """The candidate blocks of each page, a hash of all its text, and the keys of all runs outside its article.
+
+    ``own_runs`` are those of candidates in doubt. Candidates next to each other that are not in doubt come as one.
+    """
     rows = []
     for host, page in zip(hosts, pages, strict=True):
         blocks = page_blocks(page)
-        keys = {k for _, text in blocks for k in run_keys(host, text.split())}
-        rows.append((shows_no_article(blocks), hashed(*[text for _, text in blocks]), sorted(keys)))
-    return pd.DataFrame(rows, columns=["open", "content", "keys"])
+        candidates: list[tuple[bool, str]] = []
+        for doubt, group in groupby(candidate_blocks(blocks), lambda b: b[0]):
+            texts = [text for _, text in group]
+            candidates += [(doubt, text) for text in (texts if doubt else ["\n".join(texts)])]
+        own = {k for doubt, text in candidates if doubt for k in run_keys(host, text.split())}
+        others = {k for zone, text in blocks if zone != ARTICLE for k in run_keys(host, text.split())} - own
+        rows.append(([t for _, t in candidates], [d for d, _ in candidates], hashed(host, *[text for _, text in blocks]), sorted(own), sorted(others)))
+    return pd.DataFrame(rows, columns=PARSED.names)
 
 
 @F.pandas_udf(T.StringType())
-def main_text(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The main text of each page, given the keys of its runs that recur on other pages."""
-    for hosts, pages, repeated in parts:
-        texts = []
-        for host, page, known in zip(hosts, pages, repeated, strict=True):
-            blocks = page_blocks(page)
-            wanted = ARTICLE if any(zone == ARTICLE for zone, _ in blocks) else OPEN
-            kept = [text for zone, text in blocks if zone == wanted]
-            if known is not None and wanted == OPEN:
-                seen = set(known)
-                kept = [rest for text in kept if (rest := unique_text(host, text, seen))]
-            texts.append("\n".join(kept))
-        yield pd.Series(texts, dtype=object)
+def unique_blocks(hosts: pd.Series, texts: pd.Series, doubts: pd.Series, repeated: pd.Series) -> pd.Series:
+    """The blocks of each page as lines, without the repeated runs in those that are in doubt."""
+    rows = []
+    for host, blocks, doubtful, known in zip(hosts, texts, doubts, repeated, strict=True):
+        seen = set(known) if known is not None else set()
+        kept = [unique_text(host, text, seen) if doubt else text for text, doubt in zip(blocks, doubtful, strict=True)]
+        rows.append("\n".join(text for text in kept if text))
+    return pd.Series(rows, dtype=object)
 
 
 def host_of(url: Column) -> Column:
@@ -187,43 +213,38 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
-    """Add ``text``, the main text of every page: one line per block, empty if there is none.
+def extract_main_text(
+    pages: DataFrame, url: str = "url", page: str = "html", min_pages: int = MIN_PAGES, carry: list[str] | None = None
+) -> DataFrame:
+    """The input columns ``carry``, all by default, and ``text``, the main text of every page: one line per block, empty if there is none.
 
     The whole page is read. White space within a block becomes one space. Null and empty pages
     have an empty text. Pages without a host are compared with each other. Pages of one host with
     the same text count as one. An input column named ``text`` is replaced. An empty table stays empty.
     """
+    carried = pages.select(*[quoted(c) for c in (pages.columns if carry is None else carry)])
     host, source = host_of(F.col(url)), F.coalesce(F.col(page), F.lit(""))
-    identity = F.xxhash64(host, source)
-    # Runs only matter on hosts with pages that markup leaves open.
-    hosts = written(pages.select(host.alias("host"), is_open(source).alias("open")).filter("open").select("host").distinct(), "open-hosts")
-    runs = written(
-        pages.select(host.alias("host"), source.alias("html"))
-        .join(hosts, "host", "left_semi")
-        .select(F.xxhash64("host", "html").alias("page"), page_runs("host", "html").alias("r"))
-        .select("page", "r.*"),
-        "page-runs",
+    parsed = written(
+        pages.select(packed(carried, "row"), host.alias("host"), parsed_page(host, source).alias("page")).select("row", "host", "page.*"), "parsed-pages"
     )
-    keyed = runs.select("page", "open", "content", F.explode("keys").alias("key"))
-    common = keyed.groupBy("key", "content").agg(F.max("open").alias("open")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("pages"), F.max("open").alias("open")
-    )
-    # Only pages that markup leaves open need their repeated runs.
+    of_kind = lambda column, doubt: F.transform(column, lambda key: F.struct(key.alias("key"), F.lit(doubt).alias("doubt")))
+    keyed = parsed.select("content", F.explode(F.concat(of_kind("own_runs", True), of_kind("other_runs", False))).alias("run")).select("content", "run.*")
+    runs = keyed.groupBy("key", "content").agg(F.max("doubt").alias("doubt"))
+    common = runs.groupBy("key").agg(F.count(F.lit(1)).alias("pages"), F.max("doubt").alias("doubt"))
+    # Only parts in doubt need their repeated runs.
     repeated = written(
-        keyed.filter("open").join(common.filter(F.col("open") & (F.col("pages") >= min_pages)).select("key"), "key")
-        .groupBy(F.col("page").alias("__page"))
-        .agg(F.collect_set("key").alias("__keys")),
+        runs.filter("doubt").join(common.filter(F.col("doubt") & (F.col("pages") >= min_pages)).select("key"), "key")
+        .groupBy(F.col("content").alias("of")).agg(F.collect_list("key").alias("repeated")),
         "repeated-runs",
     )
-    return (
-        pages.join(repeated, identity == F.col("__page"), "left")
-        .withColumn("text", main_text(host, source, F.col("__keys")))
-        .drop("__page", "__keys")
-    )
+    doubtful = F.array_contains("doubts", True)
+    columns = unpacked(carried, ["text"], "row")
+    sure = parsed.filter(~doubtful).select(*columns, F.array_join("texts", "\n").alias("text"))
+    judged = parsed.filter(doubtful).join(repeated, F.col("content") == F.col("of"), "left")
+    return sure.unionAll(judged.select(*columns, unique_blocks("host", "texts", "doubts", "repeated").alias("text")))
 
 
 def extract_pages(spark, folder: str) -> DataFrame:
     """The main text of every stored page and its length in code points."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
-    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extract_main_text(pages, carry=["page_id", "url"]).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -31,6 +31,25 @@ def test_class_names_of_the_layout_do_not_drop_the_page():
         assert kept(f'<article>Story</article><article class="{name}"><p>Other</p></article>') == ["Story"]
 
 
+def test_wrappers_do_not_hide_an_article(spark):
+    story = "<article><h1>Title</h1><p>Story</p></article>"
+    pages = [
+        f'<form id="aspnetForm"><div>{story}</div></form>', f'<div class="content search-page">{story}</div>', f'<div class="social-theme">{story}</div>',
+        f'<div id="search"><nav>Menu</nav>{story}</div>', f"<svg/>{story}", f'<svg class="icon" />{story}<svg><text>drawn</text></svg>',
+    ]
+    found = texts(spark, [(i, f"http://a.example/{i}", page, None) for i, page in enumerate(pages)])
+    assert set(found.values()) == {"Title\nStory"}
+    open_pages = ['Skip<form id="aspnetForm"><p>A longer story</p></form>', '<div class="social-theme"><p>A longer story</p></div>']
+    assert set(texts(spark, [(i, None, page, None) for i, page in enumerate(open_pages)]).values()) == {"A longer story"}
+
+
+def test_names_inside_an_article_count_only_where_they_say_what_a_part_is(spark):
+    part = lambda i: f"""<article><h2 id="search">Search</h2><section id="related-work">Work of {i}</section><p>See <a class="related">this</a>.</p>
+        <div class="share-buttons">send this story to all of your friends and to all of their friends</div><div class="share">Send</div></article>"""
+    found = texts(spark, [(i, f"http://a.example/{i}", part(i), None) for i in range(4)])
+    assert found == {i: f"Search\nWork of {i}\nSee this." for i in range(4)}  # a part in doubt goes where the host repeats it
+
+
 def test_without_an_article_blocks_that_a_host_repeats_go(spark):
     menu = "<div>home news sport weather travel money health food music video shop about</div>"
     page = lambda i: f"{menu}<div>story {i} tells of {' '.join(f'w{i}x{j}' for j in range(30))}</div>{menu}"
