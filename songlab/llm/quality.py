@@ -27,6 +27,8 @@ MAX_DOCUMENTS = 20
 MIN_LEFT = 0.25
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 OUTPUTS = (*FEATURES, "base_failed", "left_share", "kept", "boilerplate")
+# Tables with a row per text are joined by merging ("merge" hints): they grow with the corpus, so none is
+# broadcast, and small runs show the shuffles of large ones.
 
 
 def next_to(values: Column, distance: int) -> Column:
@@ -106,7 +108,10 @@ def copy_weights(features: DataFrame, held: DataFrame) -> DataFrame:
     edited form of those; an edited line shares marks with the original. Texts without own lines are
     copies, and are counted by the rarest line they hold.
     """
-    sketch = features.select("text_key", F.explode(smallest(F.flatten("line_marks"))).alias("mark")).distinct()
+    # Copies of a text hold its lines, so they are looked for among the texts with such lines only.
+    sketches = features.select("text_key", smallest(F.flatten("line_marks")).alias("marks"))
+    holding = sketches.join(held.select("text_key").hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    sketch = holding.select("text_key", F.explode("marks").alias("mark"))
     suspects = written(
         holders(sketch).filter("alike > 1").join(held, "text_key")
         .groupBy("text_key").agg(F.min("n").alias("rarest"), F.collect_list("line").alias("held")),
@@ -116,7 +121,7 @@ def copy_weights(features: DataFrame, held: DataFrame) -> DataFrame:
         F.arrays_zip("line_keys", "line_marks", "line_chars"),
         lambda x, i: F.struct(i.alias("at"), F.array_contains("held", x["line_keys"]).alias("wide"), x["line_marks"].alias("marks"), x["line_chars"].alias("chars")),
     )
-    texts = features.select("text_key", "line_keys", "line_marks", "line_chars").join(suspects, "text_key").dropDuplicates(["text_key"])
+    texts = features.select("text_key", "line_keys", "line_marks", "line_chars").join(suspects.hint("merge"), "text_key").dropDuplicates(["text_key"])
     lines = written(texts.select("text_key", F.explode(marked).alias("l")).select("text_key", "l.*"), "suspected-lines")
     known = written(lines.filter("wide").select(F.explode("marks").alias("mark")).distinct(), "known-marks")
     probes = lines.filter("not wide").select("text_key", "at", F.explode("marks").alias("mark"))
@@ -139,7 +144,10 @@ def boilerplate_lines(features: DataFrame, max_documents: int) -> DataFrame:
 
     Equal texts count once, and near copies count as one text together. Texts without such lines are left out.
     """
-    lines = features.select("text_key", F.explode("line_keys").alias("line")).distinct()
+    lines = features.select("text_key", F.explode(F.array_distinct("line_keys")).alias("line"))
+    # Copies count here, so that most lines are out before texts are told apart.
+    frequent = written(lines.groupBy("line").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > max_documents).select("line"), "frequent-lines")
+    lines = written(lines.join(frequent, "line").select("text_key", "line").distinct(), "lines-of-texts")
     wide = written(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents), "wide-lines")
     held = written(lines.join(wide, "line"), "held-lines")
     unrelated = F.sum(F.coalesce("weight", F.lit(1.0)))
@@ -161,7 +169,7 @@ def judged(docs: DataFrame, carry: list[str], host: str, text: str, max_document
     chars = F.aggregate("line_chars", F.lit(0).cast("long"), lambda total, n: total + n)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.when(F.col("boilerplate").isNull(), 1.0).otherwise(1 - cut / chars)
-    return features.select("doc", "text_key", "line_keys", "line_chars", *FEATURES).join(removed, "text_key", "left").select(
+    return features.select("doc", "text_key", "line_keys", "line_chars", *FEATURES).join(removed.hint("merge"), "text_key", "left").select(
         "doc",
         "text_key",
         *FEATURES,
@@ -208,7 +216,7 @@ def good_documents(docs: DataFrame, host: str = "source", text: str = "text") ->
     verdicts = judged(docs, [host], host, text, MAX_DOCUMENTS, MIN_LEFT).filter("not kept or boilerplate is not null")
     changes = written(verdicts.select("text_key", "kept", "boilerplate").dropDuplicates(["text_key"]), "changed-texts")
     rows = docs.select(packed(docs), F.xxhash64(F.col(host), F.coalesce(F.col(text), F.lit(""))).alias("key"))
-    good = rows.join(changes, F.col("key") == F.col("text_key"), "left").filter("kept is null or kept")
+    good = rows.join(changes.hint("merge"), F.col("key") == F.col("text_key"), "left").filter("kept is null or kept")
     own = {c: F.col(f"doc.{quoted(c)}") for c in docs.columns}
     own[text] = without_boilerplate(own[text], own[host], F.col("boilerplate"))
     if "n_chars" in own:
