@@ -242,24 +242,30 @@ def _grid_accuracies(pairs: DataFrame, grid: Grid, k: int, held: list[DataFrame]
             cols.append(F.log(total).alias(f"den{i}_{j}"))
     params = _keep(params.select("held", "md", "c", *cols), held)
 
-    # Weights per (fold, min_df, term): for each class that has the term, the logarithm of
-    # its smoothed count under every smoothing.
+    # Weights per (fold, term): its rank under every min_df and, for each class that has the term,
+    # the logarithm of its smoothed count under every smoothing. Folds, vocabulary sizes and genres
+    # bound their number, whatever the corpus, so they are broadcast and no document row moves.
     logs = F.array(*[F.log(F.col("T") + s) for s in grid.smoothings])
-    weights = ranked_counts.groupBy("held", "md", "term", "rank").agg(
-        F.map_from_entries(F.collect_list(F.struct("c", logs.alias("logs")))).alias("class_logs")
+    term_ranks = ranks.groupBy("held", "term").agg(F.map_from_entries(F.collect_list(F.struct("md", "rank"))).alias("ranks"))
+    term_logs = (
+        train_counts.join(labels.select("held", "genre", "c"), ["held", "genre"])
+        .join(term_ranks, ["held", "term"])
+        .groupBy("held", "term")
+        .agg(F.first("ranks").alias("ranks"), F.map_from_entries(F.collect_list(F.struct("c", logs.alias("logs")))).alias("class_logs"))
     )
+    weights = F.broadcast(term_logs.withColumnRenamed("held", "fold"))
 
     # Score held-out rows: every (doc, min_df, class) gets its prior plus, per
     # grid point, the count-weighted log likelihood of its vocabulary terms.
     genre_counts = F.array(*[F.lit(n_genres.get(h, 0)) for h in range(k)])
     rows = (
-        pairs.select("doc_id", "fold", "genre", "term", "n", F.explode(min_df_values).alias("md"))
-        .join(
-            weights.withColumnRenamed("held", "fold"), ["fold", "md", "term"], "left"
-        )
+        pairs.join(weights, ["fold", "term"], "left")
+        .filter(F.col("ranks").isNotNull() | F.col("term").isNull())
+        .withColumn("md", F.explode(min_df_values))
+        .withColumn("rank", F.try_element_at("ranks", F.col("md")))
         .filter(F.col("rank").isNotNull() | F.col("term").isNull())
         .withColumn("c", F.explode(F.sequence(F.lit(0), F.element_at(genre_counts, F.col("fold") + 1) - 1)))
-        .join(params.withColumnRenamed("held", "fold"), ["fold", "md", "c"])
+        .join(F.broadcast(params.withColumnRenamed("held", "fold")), ["fold", "md", "c"])
     )
     unseen = F.array(*[F.log(F.lit(float(s))) for s in grid.smoothings])
     rows = rows.withColumn("logs", F.coalesce(F.try_element_at("class_logs", F.col("c")), unseen))

@@ -41,6 +41,17 @@ def predict_batch(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return scoring.predict_requests(model, scoring.scorable_requests(requests))
 
 
+def predict_text(spark: SparkSession, text: str, model_path: str) -> DataFrame:
+    """One row with the genre of a single text, its confidence and the full distribution.
+
+    Raises ValueError if the text is blank.
+    """
+    if not text.strip():
+        raise ValueError("the text is blank")
+    request = spark.createDataFrame([(0, text)], "request_id long, lyrics string")
+    return scoring.predict_requests(load_any_model(spark, model_path), request).drop("request_id")
+
+
 def predict_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Genre, confidence and full distribution for every non-blank request, from the saved model."""
     return predict_batch(serving_model(spark, folder), requests_table(spark, folder))

@@ -3,8 +3,8 @@
 Quotes are escaped by doubling them, edge spaces are written as they are, and
 null and empty strings are both written as an empty field, which reads back as
 null. Fields may hold line breaks, so readers parse multi-line records by
-default; a multi-line file is read by one task, so parallelism comes from the
-number of files. Tables whose fields hold no line breaks (the merged corpus,
+default; a multi-line file is read by one task, so writers start a new file after
+a fixed number of rows. Tables whose fields hold no line breaks (the merged corpus,
 whose text fields are sanitized) can be read with ``multi_line=False``, which
 lets Spark split large files.
 """
@@ -37,7 +37,11 @@ PREDICTION_COLUMNS = (
     "probability_str",
 )
 
+#: Rows of one file: a few hundred MB of lyrics at most, which one task reads in seconds.
+ROWS_PER_FILE = 50_000
+
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "header": "true",
     "escape": '"',
     "quote": '"',

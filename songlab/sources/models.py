@@ -21,12 +21,12 @@ def load_model(path: str) -> PipelineModel:
 def plain_model(model: object) -> PipelineModel:
     """The classifier itself: the best model of a tuned one, a plain one as it is.
 
-    Raises TypeError for anything else.
+    Raises ValueError for anything else.
     """
     if isinstance(model, (CrossValidatorModel, TrainValidationSplitModel)):
         model = model.bestModel
     if not isinstance(model, PipelineModel):
-        raise TypeError(f"expected a fitted or tuned PipelineModel, got {type(model).__name__}")
+        raise ValueError(f"expected a fitted or tuned PipelineModel, got {type(model).__name__}")
     return model
 
 
