@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from songlab.llm.common import packed, unpacked, written
 
-BITS = 5
+#: Two cells for each doubling of a count take 6 bits for the longest text there can be.
+BITS = 6
 #: A cell is numbered in so many parts, so that one full cell isn't sorted by one task.
 PARTS = 4096
 OUTPUTS = ("curve_index", "shard", "slot")
@@ -146,8 +147,11 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order, so that file statistics prune every dimension."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder per shard, so that file statistics prune every dimension.
+
+    Several tasks share a large shard. Each of its files holds a run of slots, in order.
+    """
+    sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_corpus(spark, folder: str) -> DataFrame:

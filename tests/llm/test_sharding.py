@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from songlab.llm.sharding import hilbert_index, shard_documents, write_shards
+from songlab.llm.sharding import BITS, hilbert_index, log_cell, shard_documents, write_shards
 
 SCHEMA = "doc_id long, source string, lang string, text string, slot string"
 
@@ -37,6 +37,29 @@ def test_files_of_a_shard_cover_few_sources(spark, tmp_path):
     assert covered.agg(F.avg("n")).first()[0] < 8
 
 
+def test_very_long_texts_lie_apart_by_length(spark):
+    lengths = [50_000, 100_000, 1_000_000, 100_000_000, 2**31 - 1]
+    cells = [r[0] for r in spark.createDataFrame([(n,) for n in lengths], "n long").select(log_cell(F.col("n"))).collect()]
+    assert cells == sorted(set(cells))
+    assert cells[-1] < 1 << BITS
+
+
+def test_files_hold_runs_of_slots(spark, tmp_path):
+    rows = [(i, "a", "en", "word " * (i % 64), None) for i in range(3000)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # else Spark would merge these few rows into one task
+    spark.conf.set(merging, "false")
+    try:
+        write_shards(shard_documents(spark.createDataFrame(rows, SCHEMA), shards=2), str(tmp_path / "shards"))
+    finally:
+        spark.conf.unset(merging)
+    files = spark.read.parquet(str(tmp_path / "shards")).groupBy("shard", F.input_file_name().alias("file")).agg(
+        F.min("slot").alias("first"), F.max("slot").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    found = files.collect()
+    assert len(found) > 2
+    assert all(f.last - f.first + 1 == f.n for f in found)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None, None)] * 3 + [(1, "a", "en", "", None), (1, "a", "en", "x" * 200_000, None)]
     assert sorted((r.shard, r.slot) for r in shard_documents(spark.createDataFrame(rows, SCHEMA), shards=2).collect()) == [
