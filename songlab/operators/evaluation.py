@@ -1,13 +1,21 @@
-"""How far test results can be trusted: calibrated confidence and intervals of accuracy."""
+"""How far test results can be trusted, and what more songs would add to them."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songlab.operators.model import SAVED_SETTINGS, TERMS_COL, genre_term_counts, model_of_counts, prepare_terms
+from songlab.operators.scoring import score_terms
+from songlab.session import materialize
+
+#: Buckets below which rows train a model of the learning curve.
+CURVE_LIMITS = (10, 20, 30, 40, 50, 60, 70, 80)
 #: Resamples behind an interval. The share of them below its 2.5% point is then within 0.25% of that, usually.
 RESAMPLES = 4000
 
@@ -68,3 +76,36 @@ def accuracy_intervals(judged: DataFrame, resamples: int = RESAMPLES) -> DataFra
         .join(intervals, F.col("genre").eqNullSafe(F.col("of")))
         .select("genre", "total", (F.col("correct") / F.col("total")).alias("accuracy"), F.col("points")[0].alias("low"), F.col("points")[1].alias("high"))
     )
+
+
+def learning_curve(
+    train: DataFrame, test: DataFrame, limits: Sequence[int] = CURVE_LIMITS, vocab_size: int = SAVED_SETTINGS["vocab_size"],
+    min_df: int = SAVED_SETTINGS["min_df"], smoothing: float = SAVED_SETTINGS["smoothing"],
+) -> DataFrame:
+    """Accuracy on all ``test`` rows of models fitted on the ``train`` rows in buckets below each limit.
+
+    Columns: bucket_limit, n_train, n_terms (vocabulary size), total, correct, accuracy (null without test
+    rows). A genre that a model doesn't know counts as wrong. Without vocabulary terms the most frequent
+    genre is predicted, and without training rows nothing is right.
+
+    Texts are stemmed once. Each limit adds the term counts of its own rows to those of the limits before.
+    """
+    spark = train.sparkSession
+    limits = sorted(limits)
+    terms = materialize(prepare_terms(train).select("bucket", "genre", TERMS_COL))
+    asked = materialize(prepare_terms(test).select("genre", TERMS_COL))
+    total = asked.count()
+    parts, rows = [], []
+    for below, limit in zip([0, *limits], limits, strict=False):
+        parts.append(materialize(genre_term_counts(terms.filter((F.col("bucket") >= below) & (F.col("bucket") < limit)))))
+        counts = reduce(DataFrame.unionByName, parts)
+        genres = counts.filter("term is null").groupBy("genre").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "genre").collect()
+        in_use = counts.filter("term is not null").groupBy("term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_df)
+        n_terms = in_use.limit(vocab_size).count()
+        if n_terms:
+            scored = score_terms(model_of_counts(counts, vocab_size, min_df, smoothing), asked)
+            correct = scored.filter("prediction = label_index").count()
+        else:
+            correct = asked.filter(F.col("genre") == genres[0].genre).count() if genres else 0
+        rows.append((limit, sum(g.docs for g in genres), n_terms, total, correct, correct / total if total else None))
+    return spark.createDataFrame(rows, "bucket_limit int, n_train long, n_terms int, total long, correct long, accuracy double")

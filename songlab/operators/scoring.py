@@ -138,14 +138,23 @@ def distinctive_terms_by_genre(weights: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def on_terms(model: PipelineModel) -> PipelineModel:
+    """The model without its text stages, for rows that have their terms already."""
+    return PipelineModel(stages=[s for s in model.stages if not isinstance(s, TextColumnStage)])
+
+
+def score_terms(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(label_index, prediction) of rows (genre, terms); label_index is K for a genre that the model doesn't know."""
+    return scored_columns(on_terms(model), rows).select(F.col("label").cast("int").alias("label_index"), F.col("prediction_idx").alias("prediction"))
+
+
 def contradicted_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows whose genre the model contradicts, with the margin between both raw scores.
 
     ``rows`` (doc_id, fold, genre, terms) must not have taken part in the model's fit.
     The margin is null for a genre that the model does not know.
     """
-    fitted = PipelineModel(stages=[s for s in model.stages if not isinstance(s, TextColumnStage)])
-    scored = scored_columns(fitted, rows)
+    scored = scored_columns(on_terms(model), rows)
     margin = F.get("raw_score", F.col("prediction_idx")) - F.get("raw_score", F.col("label").cast("int"))
     return scored.select(
         "doc_id", "fold", "genre",

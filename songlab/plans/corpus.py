@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from songlab.functions import text
-from songlab.operators import corpus, profile
+from songlab.operators import corpus, profile, versions
 from songlab.plans import sql_text as sql
-from songlab.session import new_run_dir, spread
+from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
 from songlab.sources.tables import read_table
 
@@ -128,6 +128,15 @@ def artist_genre_spread(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.artist_genre_spread(merged_corpus(spark, folder))
 
 
+def resolve_song_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per song of the merged corpus, however often it occurs, also written as CSV for training."""
+    resolved = materialize(versions.resolve_song_versions(merged_corpus(spark, folder)))
+    path = new_run_dir(spark, "song_versions") + "/songs"
+    csv_io.write_corpus_csv(resolved.withColumnRenamed("song_id", "doc_id").select(*csv_io.CORPUS_SCHEMA.names), path)
+    print(f"songs: {path}")
+    return resolved.select("song_id", "n_rows", "genre", "genres", "artist_name", "track_name", "release_date", "lyrics")
+
+
 def corpus_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged corpus as header CSV and read it back with its declared types."""
     path = new_run_dir(spark, "corpus_csv") + "/merged"

@@ -195,6 +195,11 @@ def accuracy_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_intervals(materialize(judged))
 
 
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of the saved-settings model by the share of songs that it learns from."""
+    return evaluation.learning_curve(train_rows(spark, folder), test_rows(spark, folder))
+
+
 def audit_genre_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Training songs whose genre is contradicted by a model that was not fitted on them."""
     folded = tuning.assign_folds(train_rows(spark, folder))
