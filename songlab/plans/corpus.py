@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from songlab.functions import text
-from songlab.operators import corpus, profile, versions
+from songlab.operators import corpus, profile, similarity, versions
 from songlab.plans import sql_text as sql
 from songlab.session import materialize, new_run_dir, spread
 from songlab.sources import csv as csv_io
@@ -137,6 +137,11 @@ def resolve_song_versions(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.select("song_id", "n_rows", "genre", "genres", "artist_name", "track_name", "release_date", "lyrics")
 
 
+def similar_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every song of the merged corpus, the ten others whose words are most alike."""
+    return similarity.similar_songs(merged_corpus(spark, folder))
+
+
 def corpus_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged corpus as header CSV and read it back with its declared types."""
     path = new_run_dir(spark, "corpus_csv") + "/merged"
