@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -50,3 +51,16 @@ def test_frequent_terms_are_left_out_without_loss(spark, monkeypatch):
     songs = spark.createDataFrame(rows, "doc_id long, lyrics string")
     assert found(similarity.similar_songs(songs, most=3)) == all_pairs(songs, most=3)
     assert similarity.similar_songs(songs.limit(0)).count() == 0
+
+
+def test_songs_are_compared_in_blocks_and_pairs_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "FOR_SONGS", 20, raising=False)
+    monkeypatch.setattr(similarity, "AMONG_SONGS", 50, raising=False)
+    monkeypatch.setattr(similarity, "CELLS", 300, raising=False)
+    draw = random.Random(2)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5)) % 90}" for _ in range(draw.randint(1, 30))) for _ in range(160)]
+    songs = spark.createDataFrame([*enumerate(texts), (900, "the " + texts[7])], "doc_id long, lyrics string")
+    closest = similarity.similar_songs(songs, most=3)
+    assert found(closest) == all_pairs(songs, most=3)
+    plan = closest._jdf.queryExecution().toString()
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, other", plan)
