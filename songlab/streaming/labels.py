@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,50 +28,55 @@ LATENESS = "1 hour"
 TIE_LETTERS = 100
 
 CONFIRMED = "request_id long, labelled_at timestamp, genre string, predicted_genre string, confidence double"
-#: The first delivery with its prediction, whether its row is out, and labels that wait for their request.
-MATCH_STATE = (
-    "received long, submitted long, tie string, predicted_genre string, confidence double, done boolean, "
-    "waiting_at array<long>, waiting_genres array<string>"
+#: Requests share states, as each state costs more time than the few rows of one request. Running streams fix their number.
+SHARED_STATES = 256
+#: What a state keeps: first deliveries with their prediction and whether their row is out, and labels that wait for their request.
+KEPT_ROWS = pa.schema(
+    {
+        "request_id": pa.int64(), "micros": pa.int64(), "submitted": pa.float64(), "tie": pa.string(), "predicted_genre": pa.string(),
+        "confidence": pa.float64(), "genre": pa.string(), "done": pa.bool_(),
+    }
 )
+MATCH_STATE = "rows binary"
 _DAY = 86_400_000_000
 
 
 def match_labels(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The row of one request once both its first delivery and a label in time are known.
+    """The rows of requests for which both the first delivery and a label in time are known.
 
-    ``frames`` has the request's new deliveries and labels. Times are in microseconds.
+    ``frames`` has new deliveries and labels of all requests that share the state. Times are in microseconds.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    received, submitted, tie, predicted, confidence, done, at, genres = state.get if state.exists else (None, None, None, None, None, False, [], [])
-    waiting = list(zip(at, genres, strict=True))
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            if row.genre is not None:
-                waiting.append((int(row.micros), row.genre))
-                continue
-            order = (int(row.micros), int(row.submitted), row.tie is not None, row.tie or "")
-            if received is None or order < (received, submitted, tie is not None, tie or ""):
-                received, submitted, tie = order[0], order[1], row.tie
-                predicted = row.predicted_genre
-                confidence = None if predicted is None else float(row.confidence)
-    if received is not None:
-        in_time = sorted(w for w in waiting if 0 <= w[0] - received <= LABEL_DAYS * _DAY)
-        if in_time and not done and predicted is not None:
-            done = True
-            labelled_at = pd.Timestamp(in_time[0][0], unit="us", tz="UTC")
-            yield pd.DataFrame(
-                {"request_id": [key[0]], "labelled_at": [labelled_at], "genre": [in_time[0][1]], "predicted_genre": [predicted], "confidence": [confidence]}
-            )
-        waiting = []
+    kept = [pa.ipc.open_stream(pa.py_buffer(state.get[0])).read_pandas()] if state.exists else []
+    rows = pd.concat([*kept, *(frame[KEPT_ROWS.names] for frame in frames)], ignore_index=True)
+    is_label = rows["genre"].notna()
+    labels, deliveries = rows[is_label], rows[~is_label]
+    first = deliveries.sort_values(["micros", "submitted", "tie"], na_position="first").drop_duplicates("request_id")
+    first = first.assign(done=first["request_id"].isin(deliveries.loc[deliveries["done"], "request_id"]))
+
+    open_requests = first[~first["done"] & first["predicted_genre"].notna()].drop(columns="genre")
+    pairs = open_requests.merge(labels[["request_id", "micros", "genre"]].rename(columns={"micros": "labelled"}), on="request_id")
+    in_time = pairs[(pairs["labelled"] - pairs["micros"]).between(0, LABEL_DAYS * _DAY)]
+    matched = in_time.sort_values(["labelled", "genre"]).drop_duplicates("request_id")
+    if len(matched):
+        labelled_at = pd.to_datetime(matched["labelled"], unit="us", utc=True)
+        yield matched.assign(labelled_at=labelled_at)[["request_id", "labelled_at", "genre", "predicted_genre", "confidence"]]
+
     # A request is kept while labels can match it; a label, until all requests that came before it are read.
-    until = received + LABEL_DAYS * _DAY if received is not None else max(w[0] for w in waiting)
-    if until // 1000 + 1 <= state.getCurrentWatermarkMs():
+    first = first.assign(done=first["done"] | first["request_id"].isin(matched["request_id"]))
+    rows = pd.concat([first, labels[~labels["request_id"].isin(first["request_id"])]])
+    until = (rows["micros"] + rows["genre"].isna() * LABEL_DAYS * _DAY) // 1000 + 1
+    alive = until > state.getCurrentWatermarkMs()
+    if not alive.any():
         state.remove()
         return
-    state.update((received, submitted, tie, predicted, confidence, done, [w[0] for w in waiting], [w[1] for w in waiting]))
-    state.setTimeoutTimestamp(until // 1000 + 1)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, KEPT_ROWS) as out:
+        out.write_table(pa.Table.from_pandas(rows[alive], KEPT_ROWS, preserve_index=False))
+    state.update((sink.getvalue().to_pybytes(),))
+    state.setTimeoutTimestamp(int(until.max()))
 
 
 def confirmed_predictions(model: PipelineModel, requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,14 +92,15 @@ def confirmed_predictions(model: PipelineModel, requests: DataFrame, labels: Dat
     )
     served = predict_genre(model, deliveries).select(
         "request_id", F.col("received_at").alias("at"), F.unix_micros("received_at").alias("micros"), F.unix_micros("submitted_at").alias("submitted"), "tie",
-        F.when(~F.col("blank"), F.col("predicted_genre")).alias("predicted_genre"), "confidence", F.lit(None).cast("string").alias("genre"),
+        F.when(~F.col("blank"), F.col("predicted_genre")).alias("predicted_genre"), "confidence", F.lit(None).cast("string").alias("genre"), F.lit(False).alias("done"),
     )
     nothing = lambda kind: F.lit(None).cast(kind)
     confirmed = labels.filter("request_id is not null and genre is not null").withWatermark("labelled_at", LATENESS).select(
         "request_id", F.col("labelled_at").alias("at"), F.unix_micros("labelled_at").alias("micros"), nothing("long").alias("submitted"),
-        nothing("string").alias("tie"), nothing("string").alias("predicted_genre"), nothing("double").alias("confidence"), "genre",
+        nothing("string").alias("tie"), nothing("string").alias("predicted_genre"), nothing("double").alias("confidence"), "genre", F.lit(False).alias("done"),
     )
-    matched = served.union(confirmed).groupBy("request_id").applyInPandasWithState(
+    shared = F.pmod(F.xxhash64("request_id"), F.lit(SHARED_STATES))
+    matched = served.union(confirmed).withColumn("shared", shared).groupBy("shared").applyInPandasWithState(
         match_labels, CONFIRMED, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return matched.withColumn("is_correct", F.col("genre") == F.col("predicted_genre"))
