@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,7 +95,7 @@ def join_terms(terms: Column | str) -> Column:
 
 # Stems are cached per Python worker: corpora repeat a small set of distinct
 # tokens, so most lookups hit. The cache is cleared when it reaches this size.
-_STEM_CACHE_LIMIT = 500_000
+_STEM_CACHE_LIMIT = 100_000
 _stem_cache: dict[str, str] = {}
 
 
@@ -108,18 +109,25 @@ def _stem_cached(token: str) -> str:
     return hit
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _stem_arrays(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for tokens in batches:
-        yield tokens.map(
-            lambda arr: None if arr is None else [_stem_cached(t) for t in arr]
-        )
+def stem_lists(lists: pa.ListArray) -> pa.ListArray:
+    """Stem every token of the lists. Only different tokens become Python strings."""
+    tokens = lists.flatten().dictionary_encode()
+    stems = pa.array([_stem_cached(t) for t in tokens.dictionary.to_pylist()], pa.string())
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int32)
+    offsets = pa.array(np.concatenate([np.zeros(1, np.int32), ends]))
+    return pa.ListArray.from_arrays(offsets, stems.take(tokens.indices), mask=lists.is_null())
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _stem_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lists in batches:
+        yield stem_lists(lists)
 
 
 def stem_terms(tokens: Column | str) -> Column:
     """Replace every token by its English Snowball (Porter2) stem; null stays null.
 
-    Runs as an Arrow-batched pandas UDF with a per-worker stem cache.
+    Runs as an Arrow UDF with a per-worker stem cache.
     """
     return _stem_arrays(_col(tokens))
 

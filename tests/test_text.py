@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -80,3 +83,13 @@ def test_release_year_and_precision(spark):
     precision = one_col(spark, values, date_precision)
     assert precision[:4] == ["year", "month", "day", "invalid"]
     assert precision[10] == "null"
+
+
+def test_stemming_holds_each_different_token_once():
+    lists = pa.array([["skip"], *[["running", "songs"] * 500] * 400, None, [], ["songs"]])[1:]
+    tracemalloc.start()
+    stemmed = text.stem_lists(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert stemmed.to_pylist() == [*[["run", "song"] * 500] * 400, None, [], ["song"]]
+    assert peak < 1_000_000
