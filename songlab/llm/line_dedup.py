@@ -20,28 +20,34 @@ LEADING = 3
 MIN_FIXED = 0.75
 MIN_WORDS = 3
 #: Words have two characters beside punctuation, and none that code puts between and around names.
-PUNCTUATION = "!\"'(),-.:;?"
-CODE = "#$%&*+/<=>@[\\]^_`{|}~()"
+PUNCTUATION = r"!\"',\-.:;?"
+CODE = r"#$%&*+/<=>@\[\\\]\^_`{|}~()"
+WORD = rf"\A(?:[{PUNCTUATION}]*+[^{PUNCTUATION}{CODE}]){{2}}[^{CODE}]*+\z"
 MIN_DOCUMENTS = 10
 OUTPUTS = ("n_lines", "n_dropped")
 
 
+def varies(token: Column) -> Column:
+    """Whether a token had a digit, from which on it is a zero; a lone star counts as one."""
+    return token.endswith("0") | (token == "*")
+
+
 def token_key(token: Column) -> Column:
-    """A hash that is odd for words, and 0 for tokens with digits, which come as a star."""
-    word = (F.translate(token, CODE, "") == token) & (F.length(F.translate(token, PUNCTUATION, "")) >= 2)
-    return F.when(token == "*", 0).otherwise(F.hash(token).bitwiseAND(-4).bitwiseOR(F.when(word, 3).otherwise(2)))
+    """A hash that is odd for words, and 0 for tokens with digits."""
+    return F.when(varies(token), 0).otherwise(F.hash(token).bitwiseAND(-4).bitwiseOR(F.when(token.rlike(WORD), 3).otherwise(2)))
 
 
 def parsed_lines(text: Column) -> Column:
     """(line number, leaf of count and leading tokens, token keys) of every line with a token."""
-    # Tokens with a digit become a star before the text is split.
-    general = F.regexp_replace(F.lower(text), r"(?<!\S)[^\s\d]*+\d\S*+", "*")
+    # A search for digits passes over all other text at once; one for whole tokens would try each of its characters.
+    general = F.regexp_replace(F.lower(text), r"\d\S*+", "0")
     lines = F.transform(
         F.split(general, "\n"), lambda line, i: F.struct(i.alias("line"), F.array_remove(F.split(line, r"\s+"), "").alias("t"))
     )
+    leading = lambda tokens: F.transform(F.slice(tokens, 1, LEADING), lambda t: F.when(varies(t), "*").otherwise(t))
     return F.transform(F.filter(lines, lambda x: F.size(x["t"]) > 0), lambda x: F.struct(
         x["line"].alias("line"),
-        F.xxhash64(F.size(x["t"]), F.slice(x["t"], 1, LEADING)).alias("leaf"),
+        F.xxhash64(F.size(x["t"]), leading(x["t"])).alias("leaf"),
         F.transform(x["t"], token_key).alias("tokens"),
     ))
 

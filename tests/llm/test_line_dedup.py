@@ -2,9 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
-from songlab.llm.line_dedup import drop_templates
+from pyspark.sql import functions as F
+
+from songlab.llm.common import words
+from songlab.llm.line_dedup import drop_templates, parsed_lines
 
 SCHEMA = "doc_id long, text string, n_lines string"
 
@@ -84,6 +88,30 @@ def test_templates_match_a_plain_version(spark):
         assert r.text == "\n".join(line for k, line in enumerate(texts[r.doc_id].split("\n")) if (r.doc_id, k) not in gone)
 
 
+def test_tokens_with_a_digit_anywhere_vary(spark):
+    tokens = "7 a7 7a a7b a-7/b2 * a* (ab) a'b a- it's é1é éé".split()
+    rows = spark.createDataFrame([(" ".join(tokens),)], "text string").select(F.explode(parsed_lines(F.col("text"))).alias("l"))
+    keys = dict(zip(tokens, rows.first().l.tokens))
+    assert [t for t, key in keys.items() if key == 0] == ["7", "a7", "7a", "a7b", "a-7/b2", "*", "é1é"]
+    assert [t for t, key in keys.items() if key % 2] == ["a'b", "it's", "éé"]
+
+
+def test_parsing_takes_little_more_time_than_splitting(spark):
+    text = F.concat(F.col("id").cast("string"), F.lit("\n".join([" " * 95 + "a"] * 800)))
+    docs = spark.range(0, 400, 1, 4).select(text.alias("text")).cache()
+    docs.count()
+
+    def seconds(column) -> float:
+        def once() -> float:
+            start = time.perf_counter()
+            docs.select(column).write.format("noop").mode("overwrite").save()
+            return time.perf_counter() - start
+
+        return min(once() for _ in range(4))
+
+    assert seconds(parsed_lines(F.col("text"))) < 6 * seconds(words(F.col("text")))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "", None), (2, "a" * 200_000, None), (2, "a" * 200_000, None), (3, "\n \n", None)]
     found = [(r.text, r.n_lines, r.n_dropped) for r in drop_templates(spark.createDataFrame(rows, SCHEMA)).collect()]
