split_leakage: normalize and digest each song's lyrics once

Symptom: split_leakage spent most of its CPU time normalizing the same lyrics again and again.
Evidence: the plan read the corpus once for each side of the join, and every pushed-down filter repeated the text expressions before the digest was computed.
Fix: store the digests without the texts once, and run the filters, the grouping and the join on them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 242 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 67 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6977 -> 1057 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.51 GB, longest task 191 -> 45 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 1151 -> 380 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -125,9 +125,12 @@ def split_leakage(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows whose normalized lyrics also occur among training rows."""
     labelled = tuning.split_train_test(tuning.labelled_rows(merged_corpus(spark, folder)))
     norm = normalize_text("lyrics")
-    keyed = labelled.select(
-        "doc_id", "genre", "split", F.sha2(norm, 256).alias("digest"), F.length(norm).alias("len")
-    ).filter(F.col("len") > 0)
+    # Both sides of the join and their filters need the digests. Stored without the texts, they are
+    # computed once; otherwise every filter and both sides normalize the lyrics again.
+    digests = materialize(
+        labelled.select("doc_id", "genre", "split", F.sha2(norm, 256).alias("digest"), F.length(norm).alias("len"))
+    )
+    keyed = digests.filter(F.col("len") > 0)
     train = (
         keyed.filter(F.col("split") == "train")
         .groupBy("digest", "len")
