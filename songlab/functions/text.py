duplicate_lyrics_groups: normalize texts with a predefined character class

Symptom: the CPU time of duplicate_lyrics_groups, like that of every job that normalizes texts, grew faster than the data.
Evidence: on the same songs, normalizing took 25 CPU seconds with one task at a time and 53 with six, because Java matches the written-out class [^A-Za-z0-9_] slowly, and more so when tasks share a JVM.
Fix: use \W, which in Java is the same set of characters; a test compares the result for every Unicode character.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 611 -> 209 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2871 -> 575 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 116 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 623 -> 213 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -64,7 +64,9 @@ def normalize_text(c: Column | str) -> Column:
     Every run of other characters (accented letters and apostrophes included)
     becomes one space; the result is lowercased and trimmed.
     """
-    return F.trim(F.lower(F.regexp_replace(_col(c), "[^A-Za-z0-9_]+", " ")))
+    # In Java, \W is [^A-Za-z0-9_]. Written out, that class is matched through a chain of
+    # small objects, several times slower and slower still when many tasks share a JVM.
+    return F.trim(F.lower(F.regexp_replace(_col(c), r"\W+", " ")))
 
 
 def tokenize(normalized: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -46,6 +47,11 @@ def test_normalize_tokenize_and_stop_words(spark):
     assert kept == [["ll", "love", "love"], ["caf", "_42", "d"], ["hey"], [], ["stop"], None]
 
 
+def test_every_character_but_ascii_words_separates(spark):
+    value = "x".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    assert one_col(spark, [value], text.normalize_text) == [re.sub("[^A-Za-z0-9_]+", " ", value).lower().strip(" ")]
+
+
 def test_has_text(spark):
     values = [" \n ", None, "a", "?!", ""]
     assert one_col(spark, values, text.has_text) == [False, None, True, True, False]
