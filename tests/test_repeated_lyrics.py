@@ -40,3 +40,16 @@ def test_leaks_are_found_among_odd_rows(spark, songs):
 def test_leaks_are_compared_without_normalizing_the_lyrics_again(spark, songs):
     plan = training.split_leakage(spark, songs[0])._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "regexp_replace" not in plan
+
+
+def test_groups_are_found_among_odd_rows(spark, songs):
+    path, rows = songs
+    found = {r.first_doc_id: (r.n_docs, r.n_genres, r.genres) for r in corpus.duplicate_lyrics_groups(spark, path).collect()}
+    counts = Counter(text for _, _, text in rows)
+    assert found == {0: (counts["la la la"], 2, ["pop", "rock"]), 3: (counts["other words"], 2, ["pop", "rock"])}
+
+
+def test_no_filter_normalizes_the_lyrics_to_group_them(spark, songs):
+    plan = corpus.duplicate_lyrics_groups(spark, songs[0])._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_replace" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
